@@ -114,5 +114,5 @@ def month_grid(spark, first: int, last: int) -> DataFrame:
     """Months ``first``..``last`` (``yyyyMM``) as rows, generated by Spark."""
     start = F.to_date(F.lit(str(first)), "yyyyMM")
     stop = F.to_date(F.lit(str(last)), "yyyyMM")
-    months = F.explode(F.sequence(start, stop, F.expr("interval 1 month")))
-    return spark.range(1).select(F.date_format(months, "yyyyMM").cast("int").alias("month"))
+    days = spark.range(1).select(F.explode(F.sequence(start, stop, F.expr("interval 1 month"))).alias("d"))
+    return days.select(F.date_format("d", "yyyyMM").cast("int").alias("month"))
