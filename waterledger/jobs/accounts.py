@@ -10,6 +10,7 @@ from waterledger.operators.links import follow_links
 from waterledger.plans import accounts
 from waterledger.plans.masters import mailing_addresses as _mailing_addresses
 from waterledger.sources.tables import Tables
+from waterledger.jobs import reference_sql as _sql
 
 
 def bills_from_headers(headers: DataFrame) -> DataFrame:
@@ -56,3 +57,40 @@ def mailing_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer account and mailing-address dimension of the current system."""
     t = Tables(spark, base_dir)
     return _mailing_addresses(t.uprmaddr, t.fwacmas)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_REVENUE_CTE = f"""
+WITH revenue AS (
+  SELECT cihis_cust AS customernumber, CAST(sum(cihis_curr_amt) AS DECIMAL(28,2)) AS total_profit_month,
+         min({_sql.key_to_date('cihis_date')}) AS first_bill, max({_sql.key_to_date('cihis_date')}) AS last_bill
+  FROM fcihistf GROUP BY cihis_cust
+)"""
+
+CUSTOMER_REVENUE_SQL = _REVENUE_CTE + "\nSELECT * FROM revenue"
+
+TOP_CUSTOMERS_SQL = _REVENUE_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total_profit_month DESC NULLS FIRST, customernumber) AS INTEGER) AS rank,
+       customernumber, total_profit_month
+FROM revenue ORDER BY total_profit_month DESC NULLS FIRST, customernumber LIMIT 10
+"""
+
+PREMISE_START_DATES_SQL = f"""
+SELECT {_sql.text_id('prm')} AS prm, init_srv_dt, {_sql.key_to_date('init_srv_dt')} AS start_date,
+       strftime({_sql.key_to_date('init_srv_dt')}, '%B %d, %Y') AS long_date
+FROM uprm
+"""
+
+CURRENT_PREMISE_MAPPING_SQL = f"""
+WITH m AS (
+  SELECT wacm_cust, wacm_premise_no, CAST(wacm_premise_no / 10000 AS DECIMAL(20,4)) AS legacy_prm FROM fwacmas
+), k AS (
+  SELECT *, CASE WHEN wacm_premise_no % 10000 = 0 THEN CAST(wacm_premise_no // 10000 AS BIGINT) END AS legacy_prm_long
+  FROM m
+)
+SELECT wacm_cust, wacm_premise_no, legacy_prm, legacy_prm_long,
+       coalesce(legacy_prm_long IN (SELECT {_sql.text_id('prm')} FROM uprm WHERE {_sql.text_id('prm')} IS NOT NULL), false)
+         AS in_master
+FROM k
+"""

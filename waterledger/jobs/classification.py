@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from waterledger.jobs.chain import InventoryChain
 from waterledger.operators.quality import split_counts
 from waterledger.plans import classification, inventory, retrofit
 from waterledger.sources.tables import Tables
+from waterledger.jobs import reference_sql as _sql
 
 
 def residential_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,3 +92,56 @@ def inventory_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("n_text", F.format_number(F.col("n"), 0))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLASSIFIED = _sql.classified_cte()
+
+RESIDENTIAL_SPLIT_SQL = _sql.chain_cte() + """
+SELECT prm, service_id, prm_typ, CASE WHEN prm_typ IN ('RES', '') THEN 'residential' ELSE 'other' END AS grp
+FROM retro WHERE prm_typ IS NOT NULL
+"""
+
+ARCHIVE_PRESENCE_STATUS_SQL = _CLASSIFIED + """
+SELECT CASE WHEN scis IS NULL THEN 'no lead' ELSE 'unknown' END AS status, count(*) AS n FROM res GROUP BY 1
+"""
+
+DATE_HISTORY_STATUS_SQL = _CLASSIFIED + """
+SELECT prm, service_id, date_history_min, date_history_status FROM classified
+"""
+
+RETROFIT_STATUS_SQL = _CLASSIFIED + "\nSELECT prm, service_id, retrofit_status FROM classified"
+
+LEAD_INVENTORY_SQL = _CLASSIFIED + "\nSELECT * FROM classified"
+
+LEAD_INVENTORY_DOCUMENTED_SQL = _sql.classified_cte(documented=True) + "\nSELECT * FROM classified"
+
+LEAD_STATUS_COUNTS_SQL = _CLASSIFIED + """
+SELECT lead_status, count(*) AS n, count(*) / (SELECT count(*) FROM classified)::DOUBLE AS share
+FROM classified GROUP BY lead_status
+"""
+
+CLASSIFICATION_RECONCILIATION_SQL = _sql.chain_cte() + f""",
+parts AS (
+  SELECT 'active_retired' AS split, service_id IS NOT NULL AND physical_disconnect_date IS NULL AS c FROM inv
+  UNION ALL SELECT 'residential', prm_typ IN ('RES', '') FROM retro
+  UNION ALL SELECT 'flat_metered', rclass IN {_sql.METERED_LIST} FROM ledger
+)
+SELECT split, count(*) FILTER (WHERE c) AS n_true, count(*) FILTER (WHERE NOT c) AS n_false,
+       count(*) FILTER (WHERE c IS NULL) AS n_null, count(*) AS n_total
+FROM parts GROUP BY split
+"""
+
+INVENTORY_STAGE_COUNTS_SQL = _CLASSIFIED + """,
+c AS (
+  SELECT 'premises' AS stage, (SELECT count(*) FROM uprm) AS n
+  UNION ALL SELECT 'eligible', (SELECT count(*) FROM eligible)
+  UNION ALL SELECT 'inventory', (SELECT count(*) FROM inv)
+  UNION ALL SELECT 'active', (SELECT count(*) FROM active)
+  UNION ALL SELECT 'retired', (SELECT count(*) FROM retired)
+  UNION ALL SELECT 'residential', (SELECT count(*) FROM res)
+  UNION ALL SELECT 'classified', (SELECT count(*) FROM classified)
+)
+SELECT stage, n, format('{:,}', n) AS n_text FROM c
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from waterledger.plans.masters import validate_premise_keys
 from waterledger.operators.quality import join_fanout
 from waterledger.sources.tables import Tables
 from waterledger.sources.workspace import Workspace
+from waterledger.jobs import reference_sql as _sql
 
 
 def eligible_premises(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,3 +139,135 @@ def join_fanout_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .unionByName(join_fanout(addressed, lines, F.col("prm"), F.col("_svc_prm"), "service"))
         .unionByName(join_fanout(t.bhall, t.scisban, F.col("scis_an"), F.col("scis_an"), "archive"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ELIGIBLE_PREMISES_SQL = "WITH" + _sql.ELIGIBLE_CTE + "\nSELECT * FROM eligible"
+
+PREMISE_ADDRESSES_SQL = "WITH" + _sql.ELIGIBLE_CTE + "\nSELECT * FROM addressed"
+
+SERVICE_INVENTORY_SQL = "WITH" + _sql.INVENTORY_CTE + "\nSELECT * EXCLUDE (split) FROM inv"
+
+BASE_INVENTORY_SQL = "WITH" + _sql.INVENTORY_CTE + "\nSELECT * FROM inv"
+
+ARCHIVE_MIN_DATES_SQL = "WITH" + _sql.INVENTORY_CTE + """,
+per_premise AS (
+  SELECT x.premid,
+         CASE WHEN count(*) = count(b.dteinst) THEN min(b.dteinst) END AS min_dteinst,
+         CASE WHEN count(*) = count(b.ssdat) THEN min(b.ssdat) END AS min_ssdat
+  FROM bhall b JOIN scisban x ON b.scis_an = x.scis_an
+  GROUP BY x.premid
+)
+SELECT a.prm, a.service_id, p.min_dteinst, p.min_ssdat
+FROM active a LEFT JOIN per_premise p ON a.prm = p.premid
+"""
+
+DATE_HISTORY_SQL = "WITH" + _sql.HISTORY_CTE + """
+SELECT CAST(prm AS BIGINT) AS prm, scis, min_billyr, max_billyr,
+       CAST(min_srv_date AS INTEGER) AS min_srv_date, CAST(max_srv_date AS INTEGER) AS max_srv_date
+FROM hist
+"""
+
+ARCHIVE_DATE_REPAIR_SQL = f"""
+SELECT scis_an, dteinst, ssdat,
+       CAST({_sql.repair_ymd6('dteinst')} AS INTEGER) AS dteinst_key,
+       CAST({_sql.repair_ymd6('ssdat')} AS INTEGER) AS ssdat_key
+FROM bhall
+"""
+
+_SCREEN_CTE = "WITH" + _sql.INVENTORY_CTE + """,
+sized AS (
+  SELECT *, TRY_CAST(NULLIF(regexp_replace(regexp_replace(service_size_type, '[TF]', '', 'g'),
+            '^\\s+|\\s+$', '', 'g'), '') AS DECIMAL(38,6)) AS size_dec
+  FROM active
+),
+screen AS (
+  SELECT prm, service_id,
+         CASE WHEN init_srv_dt >= 19900101 THEN 1 WHEN init_srv_dt <= 19891231 THEN 0 END AS bltaftr_1990,
+         CASE WHEN physical_connect_date >= DATE '1990-01-01' THEN 1 ELSE 0 END AS connect_aftr_1990,
+         CASE WHEN trunc(size_dec) >= 200 THEN 1 ELSE 0 END AS bigger_than_2in
+  FROM sized
+)"""
+
+EARLY_LEAD_SCREEN_SQL = _SCREEN_CTE + """
+SELECT prm, service_id, bltaftr_1990, connect_aftr_1990, bigger_than_2in,
+       CASE WHEN bltaftr_1990 + 0 = 0 THEN 'lead' WHEN bltaftr_1990 + 0 > 0 THEN 'non-lead' END AS label
+FROM screen
+"""
+
+EARLY_LEAD_COUNTS_SQL = _SCREEN_CTE + """
+SELECT CASE WHEN bltaftr_1990 + 0 = 0 THEN 'lead' WHEN bltaftr_1990 + 0 > 0 THEN 'non-lead' END AS label,
+       count(*) AS n, count(*) FILTER (WHERE bltaftr_1990 = 1) AS built_after
+FROM screen GROUP BY 1
+"""
+
+EARLY_FLAG_TOTALS_SQL = _SCREEN_CTE + """,
+flags AS (
+  SELECT 'bltaftr_1990' AS flag, bltaftr_1990 AS v FROM screen
+  UNION ALL SELECT 'connect_aftr_1990', connect_aftr_1990 FROM screen
+  UNION ALL SELECT 'bigger_than_2in', bigger_than_2in FROM screen
+)
+SELECT flag,
+       CASE WHEN count(v) = count(*) THEN count(*) FILTER (WHERE v = 1) END AS ones,
+       CASE WHEN count(v) = count(*) THEN count(*) FILTER (WHERE v <> 1) END AS others,
+       CASE WHEN count(v) = count(*) THEN count(*) END AS total
+FROM flags GROUP BY flag
+"""
+
+OLDEST_KNOWN_START_SQL = "WITH" + _sql.INVENTORY_CTE + "," + _sql.HISTORY_CTE + f""",
+cands AS (
+  SELECT a.prm, a.service_id,
+         CASE WHEN a.init_srv_dt > 0 THEN a.init_srv_dt END AS p,
+         {_sql.day_key('a.physical_connect_date')} AS c,
+         CAST(h.min_srv_date AS INTEGER) AS h
+  FROM active a LEFT JOIN hist h ON a.prm = h.prm
+)
+SELECT prm, service_id, CAST(least(p, c, h) AS INTEGER) AS oldest_start,
+       CASE WHEN least(p, c, h) IS NULL THEN NULL
+            WHEN p = least(p, c, h) THEN 'premise'
+            WHEN c = least(p, c, h) THEN 'connect'
+            ELSE 'archive' END AS source
+FROM cands
+"""
+
+PREMISE_KEY_VALIDATION_SQL = """
+WITH parsed AS (
+  SELECT CASE WHEN regexp_matches(regexp_replace(prm, '^\\s+|\\s+$', '', 'g'), '^[0-9]+$')
+              THEN TRY_CAST(regexp_replace(prm, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS id,
+         prm AS raw_prm, init_srv_dt, discont_dt, prm_status, prm_typ
+  FROM uprm
+)
+SELECT id AS prm, raw_prm, init_srv_dt, discont_dt, prm_status, prm_typ
+FROM parsed
+WHERE id IS NOT NULL AND id IN (SELECT id FROM parsed WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1)
+"""
+
+LARGE_PIPE_FLAGS_SQL = """
+WITH s AS (
+  SELECT service_id, service_size_type,
+         CAST(trunc(TRY_CAST(NULLIF(regexp_replace(regexp_replace(service_size_type, '[TF]', '', 'g'),
+              '^\\s+|\\s+$', '', 'g'), '') AS DECIMAL(38,6))) AS INTEGER) AS size_hundredths
+  FROM uservice
+)
+SELECT service_id, service_size_type, size_hundredths,
+       CASE WHEN size_hundredths >= 200 THEN 1 ELSE 0 END AS bigger_than_2in
+FROM s
+"""
+
+JOIN_FANOUT_REPORT_SQL = "WITH" + _sql.INVENTORY_CTE + """,
+pa_r AS (SELECT link_prm AS k, count(*) AS r FROM links WHERE link_prm IS NOT NULL GROUP BY 1),
+sv_r AS (SELECT svc_prm AS k, count(*) AS r FROM svc WHERE svc_prm IS NOT NULL GROUP BY 1),
+ar_r AS (SELECT scis_an AS k, count(*) AS r FROM scisban WHERE scis_an IS NOT NULL GROUP BY 1),
+pa AS (SELECT e.prm AS k, r.r FROM eligible e LEFT JOIN pa_r r ON e.prm = r.k),
+sv AS (SELECT a.prm AS k, r.r FROM addressed a LEFT JOIN sv_r r ON a.prm = r.k),
+ar AS (SELECT b.scis_an AS k, r.r FROM bhall b LEFT JOIN ar_r r ON b.scis_an = r.k),
+parts AS (
+  SELECT 'premise_address' AS join_name, * FROM pa
+  UNION ALL SELECT 'service', * FROM sv
+  UNION ALL SELECT 'archive', * FROM ar
+)
+SELECT join_name, count(*) AS n_left, CAST(sum(greatest(coalesce(r, 0), 1)) AS BIGINT) AS n_out,
+       count(DISTINCT k) FILTER (WHERE r > 1) AS n_fan_keys, coalesce(max(r), 0) AS max_matches
+FROM parts GROUP BY join_name
+"""

@@ -15,6 +15,7 @@ from waterledger.sources.schemas import SCHEMAS
 from waterledger.sources.tables import Tables
 from waterledger.sources.workspace import Workspace
 from waterledger.streaming.ledger_usage import run_monthly_usage_stream
+from waterledger.jobs import reference_sql as _sql
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["ledger"].fields]
 
@@ -122,3 +123,15 @@ def unified_ledger(spark: SparkSession, base_dir: str, cutover: int = CUTOVER_MO
         t.fcihistf, t.fcihistv, t.fwacmas, t.ratemaster, t.ciconsumptionhist, t.ciconsumptionhistblock, cutover
     )
     return legacy.select(*UNIFIED_COLUMNS).unionByName(current.select(*UNIFIED_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LEDGER_MONTH_LOAD_SQL = f"""
+SELECT DISTINCT * FROM ledger WHERE {_sql.valid_month('rym')} AND rym <= 202103
+"""
+
+LEDGER_STREAM_MONTHLY_USAGE_SQL = """
+SELECT rym, utl, count(*) AS n_rows, CAST(sum(tot_use) AS DECIMAL(28,3)) AS use
+FROM (SELECT DISTINCT * FROM ledger) GROUP BY rym, utl
+"""

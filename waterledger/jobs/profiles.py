@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waterledger.plans import profiles, usage
 from waterledger.sources.tables import Tables
+from waterledger.jobs import reference_sql as _sql
 
 
 def rclass_domain(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,3 +89,91 @@ def approx_usage_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_period(spark: SparkSession, base_dir: str, first: int = 202101, last: int = 202103) -> DataFrame:
     """Legacy ledger rows of a month range."""
     return usage.ledger_period(Tables(spark, base_dir).ledger, first, last)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RCLASS_DOMAIN_SQL = f"""
+SELECT rclass, count(*) AS n, rclass IN {_sql.METERED_LIST} AS metered FROM ledger GROUP BY rclass
+"""
+
+LEDGER_DUPLICATES_SQL = """
+SELECT prm, srvcid, rym, bld, count(*) AS copies FROM ledger GROUP BY ALL HAVING count(*) > 1
+""".replace("GROUP BY ALL", "GROUP BY prm, srvcid, act, cus, mtr, utl, ssize, rclass, rate_sch, rym, bld, dys, "
+            "units, tot_use, tot_rev, t1_use, t2_use, t3_use")
+
+HEADER_CIS_FREQUENCY_SQL = "SELECT cihis_cis, count(cihis_cis) AS n FROM fcihistf GROUP BY cihis_cis"
+
+_HEADER_COLUMNS = ("acc_rn", "cihis_cust", "cihis_cis", "cihis_date", "cihis_reference", "cihis_seq",
+                   "cihis_cycle", "cihis_addr_seq", "cihis_curr_amt", "cihis_code")
+
+HEADER_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count({c}) AS n_non_null, "
+    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_distinct FROM fcihistf"
+    for c in _HEADER_COLUMNS
+)
+
+_KEY_CHECKS = (
+    ("uprm", ("prm",)), ("uservice", ("service_id",)), ("scisban", ("scis_an",)), ("fwacmas", ("wacm_cust",)),
+    ("fcihistf", ("acc_rn",)), ("ciconsumptionhist", ("consumptionhistid",)), ("ledger", ("srvcid", "rym")),
+    ("ciconsumptionhistblock", ("consumptionhistid", "readsequence", "blocknumber")),
+)
+
+TABLE_KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}({','.join(k)})' AS key_name, CAST(coalesce(sum(c), 0) AS BIGINT) AS n_rows, count(*) AS n_keys, "
+    f"count(*) FILTER (WHERE c > 1) AS n_dup_keys, count(*) FILTER (WHERE c > 1) = 0 AS \"unique\" "
+    f"FROM (SELECT count(*) AS c FROM {t} GROUP BY {', '.join(k)})"
+    for t, k in _KEY_CHECKS
+)
+
+SKEWED_KEY_REPORT_SQL = """
+SELECT 'ledger.prm' AS source, prm AS key_value, count(*) AS n, count(*) / (SELECT count(*) FROM ledger)::DOUBLE AS share
+FROM ledger WHERE prm IS NOT NULL GROUP BY prm HAVING count(*) > 0.01 * (SELECT count(*) FROM ledger)
+UNION ALL
+SELECT 'fcihistf.cihis_cis', cihis_cis, count(*), count(*) / (SELECT count(*) FROM fcihistf)::DOUBLE
+FROM fcihistf WHERE cihis_cis IS NOT NULL GROUP BY cihis_cis HAVING count(*) > 0.01 * (SELECT count(*) FROM fcihistf)
+"""
+
+CYCLE_BILLING_TOTALS_SQL = f"""
+SELECT cihis_cycle, CAST(cihis_date // 100 AS INTEGER) AS month, count(*) AS n_bills,
+       count(DISTINCT cihis_cust) AS n_customers, CAST(sum(cihis_curr_amt) AS DECIMAL(28,2)) AS amount
+FROM fcihistf WHERE cihis_code = 99 AND {_sql.key_to_date('cihis_date')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SYSTEM_OVERLAP_MONTHS_SQL = """
+WITH months AS (SELECT CAST(m AS INTEGER) AS month FROM (VALUES (202101), (202102), (202103), (202104), (202105),
+  (202106), (202107), (202108), (202109), (202110), (202111), (202112)) v(m)),
+l AS (SELECT rym AS month, count(*) AS n FROM ledger GROUP BY rym),
+c AS (SELECT cihis_date // 100 AS month, count(*) AS n FROM fcihistf WHERE cihis_code = 99 GROUP BY 1)
+SELECT m.month, coalesce(l.n, 0) AS legacy_rows, coalesce(c.n, 0) AS current_bills,
+       coalesce(l.n, 0) > 0 AND coalesce(c.n, 0) > 0 AS overlap,
+       CASE WHEN m.month < 202103 THEN 'legacy' ELSE 'current' END AS side
+FROM months m LEFT JOIN l ON m.month = l.month LEFT JOIN c ON m.month = c.month
+"""
+
+CLASS_USAGE_TREND_SQL = f"""
+SELECT CAST(rym // 100 AS INTEGER) AS year, utl, rclass, count(*) AS n_rows, count(DISTINCT srvcid) AS n_services,
+       CAST(sum(tot_use) AS DECIMAL(28,3)) AS use, CAST(sum(tot_rev) AS DECIMAL(28,2)) AS revenue
+FROM (SELECT DISTINCT * FROM ledger WHERE {_sql.valid_month('rym')})
+GROUP BY 1, 2, 3
+"""
+
+PREMISE_MONTHLY_USAGE_SQL = f"""
+SELECT prm, rym, count(*) AS n_rows, count(DISTINCT mtr) AS n_meters, CAST(sum(tot_use) AS DECIMAL(28,3)) AS use
+FROM ledger WHERE rym BETWEEN 201601 AND 202012 AND {_sql.valid_month('rym')}
+GROUP BY prm, rym
+"""
+
+LEDGER_DISTINCT_COUNTS_SQL = """
+SELECT rym, count(*) AS n_rows, count(DISTINCT prm) AS n_prm, count(DISTINCT srvcid) AS n_srvcid,
+       count(DISTINCT mtr) + max(CASE WHEN mtr IS NULL THEN 1 ELSE 0 END) AS n_mtr
+FROM ledger GROUP BY rym
+"""
+
+APPROX_BILLED_PREMISES_SQL = """
+SELECT rym, CAST(count(DISTINCT prm) AS DOUBLE) AS est_prm, CAST(count(DISTINCT srvcid) AS DOUBLE) AS est_srvcid
+FROM ledger GROUP BY rym
+"""
+
+LEDGER_PERIOD_SQL = "SELECT * FROM ledger WHERE rym BETWEEN 202101 AND 202103"

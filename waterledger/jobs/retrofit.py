@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from waterledger.operators.quality import duplicate_groups
 from waterledger.plans import retrofit
 from waterledger.plans.retrofit import FLAT_COLUMNS, HISTORY_COLUMNS, METERED_COLUMNS
 from waterledger.sources.tables import Tables
+from waterledger.jobs import reference_sql as _sql
 
 
 def _spans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,3 +85,85 @@ def inventory_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Services that appear more than once in the retrofit history."""
     chain = InventoryChain(spark, base_dir, job="inventory_duplicates")
     return duplicate_groups(chain.retrofit(), ["prm", "service_id"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FLAT_RATE_SPANS_SQL = "WITH" + _sql.SPANS_CTE + """
+SELECT prm AS prm_f, srvcid AS srvcid_f, utl AS utl_f, ssize AS ssize_f, rclass AS rclass_f,
+       rate_sch AS rate_sch_f, min_rym AS min_rym_f, max_rym AS max_rym_f, rcnt AS rcnt_rym_f, 1 AS loadrec
+FROM flat
+"""
+
+METERED_SPANS_SQL = "WITH" + _sql.SPANS_CTE + """
+SELECT prm AS prm_m, srvcid AS srvcid_m, utl AS utl_m, ssize AS ssize_m, rclass AS rclass_m,
+       rate_sch AS rate_sch_m, min_rym AS min_rym_m, max_rym AS max_rym_m, rcnt AS rcnt_rym_m
+FROM met
+"""
+
+PREMISE_BILLING_RANGE_SQL = """
+SELECT prm, min(rym) AS prm_minrym, max(rym) AS prm_maxrym, count(*) AS prm_cntrym FROM ledger GROUP BY prm
+"""
+
+_PICK_CTE = _sql.chain_cte()
+
+LAST_FLAT_RATE_SQL = _PICK_CTE + """
+SELECT a.prm, a.service_id, f.rclass AS rclass_f, f.min_rym AS min_rym_f, f.max_rym AS max_rym_f
+FROM active a LEFT JOIN flat_pick f ON a.prm = f.prm AND a.service_id = f.srvcid
+"""
+
+FIRST_METERED_RATE_SQL = _PICK_CTE + """
+SELECT a.prm, a.service_id, m.rclass AS rclass_m, m.min_rym AS min_rym_m, m.max_rym AS max_rym_m
+FROM active a LEFT JOIN met_pick m ON a.prm = m.prm AND a.service_id = m.srvcid
+"""
+
+LAST_UNMETERED_CLASS_SQL = _PICK_CTE + "\nSELECT srvcid, rclass, ssize, max_rym_day FROM unm_last"
+
+LATEST_RETIRED_SERVICE_SQL = _PICK_CTE + """
+SELECT prm, service_id, service_type, physical_connect_date, physical_disconnect_date, rclass, ssize, max_rym_day
+FROM ret_pick
+"""
+
+RETROFIT_HISTORY_SQL = _PICK_CTE + """
+SELECT prm, service_id, scis, min_billyr, max_billyr, CAST(min_srv_date AS INTEGER) AS min_srv_date,
+       CAST(max_srv_date AS INTEGER) AS max_srv_date, rclass_f, min_rym_f, max_rym_f,
+       rclass_m, min_rym_m, max_rym_m
+FROM retro
+"""
+
+INVENTORY_DUPLICATES_SQL = _PICK_CTE + """
+SELECT prm, service_id, count(*) AS n FROM retro GROUP BY prm, service_id HAVING count(*) > 1
+"""
+
+SERVICE_RETROFIT_MONTH_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT srvcid, rym, rclass IN {_sql.METERED_LIST} AS metered
+  FROM ledger WHERE rclass IS NOT NULL AND {_sql.valid_month('rym')}
+),
+s AS (
+  SELECT srvcid, max(rym) FILTER (WHERE NOT metered) AS last_flat_rym,
+         min(rym) FILTER (WHERE NOT metered) AS first_flat,
+         min(rym) FILTER (WHERE metered) AS first_metered_rym
+  FROM m GROUP BY srvcid
+),
+r AS (
+  SELECT s.srvcid, min(m.rym) AS retrofit_rym
+  FROM s JOIN m ON s.srvcid = m.srvcid AND m.metered AND m.rym > s.first_flat
+  GROUP BY s.srvcid
+)
+SELECT s.srvcid, s.last_flat_rym, s.first_metered_rym, r.retrofit_rym,
+       CASE WHEN s.first_metered_rym IS NULL THEN 'flat_only'
+            WHEN s.last_flat_rym IS NULL THEN 'metered_only'
+            WHEN r.retrofit_rym IS NOT NULL THEN 'retrofit'
+            ELSE 'metered_first' END AS status
+FROM s LEFT JOIN r ON s.srvcid = r.srvcid
+"""
+
+METER_HISTORY_SQL = f"""
+WITH g AS (
+  SELECT srvcid, mtr, min(rym) AS first_rym, max(rym) AS last_rym, count(DISTINCT rym) AS n_months
+  FROM ledger WHERE mtr IS NOT NULL AND mtr <> '' AND {_sql.valid_month('rym')}
+  GROUP BY srvcid, mtr
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY srvcid ORDER BY first_rym, mtr) AS INTEGER) AS seq FROM g
+"""

@@ -280,3 +280,15 @@ def work_order_charges(lines: DataFrame, headers: DataFrame, accounts: DataFrame
         "left_semi",
     )
     return own.select("cihis_cust", "cihis_wo_num", "cihis_amt", "cihis_type_code").distinct()
+
+
+def premise_coordinates(gis: DataFrame) -> DataFrame:
+    """Premise id with north and east map coordinates, one row per premise
+    (the smallest pair when a premise has several)."""
+    return gis.groupBy("premiseid").agg(
+        F.min(F.struct("mapcoordinatesnorth_cmtr", "mapcoordinateseast_cmtr")).alias("_c")
+    ).select(
+        "premiseid",
+        F.col("_c.mapcoordinatesnorth_cmtr").alias("north"),
+        F.col("_c.mapcoordinateseast_cmtr").alias("east"),
+    )
