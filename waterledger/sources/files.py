@@ -33,9 +33,12 @@ def csv_write(df: DataFrame, path: str) -> None:
 
 
 def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a header under a declared schema; ``NA`` reads as null."""
+    """Read CSV with a header under a declared schema; ``NA`` reads as null.
+    Quoted fields may hold line breaks, so a file is read whole by one task
+    (a folder written by Spark holds one file per task)."""
     return (
         spark.read.schema(schema)
+        .option("multiLine", True)
         .option("header", True)
         .option("nullValue", NULL_TEXT)
         .option("emptyValue", "")
