@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterledger.config import AS_WRITTEN, RESIDENTIAL_TYPES, ClassificationRules, EarlyScreenRules
@@ -195,5 +195,6 @@ def classify(residential: DataFrame, rules: ClassificationRules = AS_WRITTEN) ->
 def lead_status_counts(classified: DataFrame) -> DataFrame:
     """Rows per lead status and their share of all rows."""
     per_status = classified.groupBy("lead_status").agg(F.count(F.lit(1)).alias("n"))
-    total = classified.agg(F.count(F.lit(1))).scalar()
+    # At most a handful of statuses: the total over them needs no second pass.
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
     return per_status.withColumn("share", F.col("n").cast("double") / total.cast("double"))

@@ -50,30 +50,20 @@ def load_ledger_months(
     table_path: str,
     quarantine_path: str,
     cutover: int = CUTOVER_MONTH,
-    files_per_month: int = 1,
 ) -> None:
     """Load extracts into the month table and the quarantine.
 
-    One shuffle does both jobs: rows are clustered by (month, bucket),
-    where the bucket is a hash of the whole row, so exact repeats meet in
-    the same task and are dropped there, and each task writes whole
-    (month, bucket) slices - ``files_per_month`` files per month rather
-    than one file per task and month.  Raise ``files_per_month`` for large
-    months (about month size / 512 MB)."""
-    rows = union_extracts(extracts)
-    columns = rows.columns
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(files_per_month))
-    distinct_rows = (
-        rows.withColumn("_bucket", bucket)
-        .repartition("rym", "_bucket")
-        .dropDuplicates()
-        .withColumn("_reason", load_reason(cutover))
-    )
-    write_month_partitions(
-        distinct_rows.where(F.col("_reason").isNull()).select(*columns), table_path, ["rym"]
-    )
-    write_month_partitions(
-        distinct_rows.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason")),
-        quarantine_path,
-        ["reason", "rym"],
-    )
+    Loadable rows are deduplicated across all extracts (one shuffle on the
+    full row), then rebalanced by month: adaptive execution splits a large
+    month into several files of the advisory size and packs small months
+    together, so files stay well sized from a laptop extract to a
+    cluster-sized ledger.  Rows of bad or post-cutover months go to the
+    quarantine as delivered, with their reason; the month filter reaches
+    the scan, so that write reads only those rows.
+    """
+    rows = union_extracts(extracts).withColumn("_reason", load_reason(cutover))
+    columns = [c for c in rows.columns if c != "_reason"]
+    loadable = rows.where(F.col("_reason").isNull()).select(*columns).distinct().hint("rebalance", "rym")
+    write_month_partitions(loadable, table_path, ["rym"])
+    rejected = rows.where(F.col("_reason").isNotNull()).select(*columns, F.col("_reason").alias("reason"))
+    write_month_partitions(rejected.hint("rebalance", "reason", "rym"), quarantine_path, ["reason", "rym"])
