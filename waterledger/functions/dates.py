@@ -86,3 +86,15 @@ def repair_archive_date(ymd6: Column | str, century_pivot: str = "00", check_cal
 def long_date(date: Column | str) -> Column:
     """Date as English month name, two-digit day and year, e.g. ``July 01, 1962``."""
     return F.date_format(col_of(date), "MMMM dd, yyyy")
+
+
+def iso_to_day_key(text: Column | str) -> Column:
+    """``yyyy-MM-dd`` text as a day key; anything else is null."""
+    parsed = F.try_to_date(col_of(text), "yyyy-MM-dd")
+    return F.when(col_of(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_to_day_key(parsed))
+
+
+def month_key_to_date(month_key: Column | str) -> Column:
+    """``yyyyMM`` as the first day of the month; null for an invalid month."""
+    key = col_of(month_key)
+    return F.when(month_is_valid(key), F.try_to_date(key.cast("string"), "yyyyMM"))

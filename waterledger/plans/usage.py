@@ -11,6 +11,7 @@ from waterledger.config import METERED_CLASSES, USAGE_YEARS
 from waterledger.functions.dates import month_is_valid, month_year
 from waterledger.functions.numbers import current_to_legacy_premise, exact_long
 from waterledger.operators.aggregates import count_distinct_with_null
+from waterledger.operators.relational import normalize_names
 
 COHORT_COLUMNS = ("enquesta_p", "prm", "study_group")
 
@@ -18,9 +19,7 @@ COHORT_COLUMNS = ("enquesta_p", "prm", "study_group")
 def prepare_cohort(raw: DataFrame) -> DataFrame:
     """A study cohort as delivered (any column case) with lower-case names
     and the legacy premise ``prm = enquesta_p / 10000`` as an exact decimal."""
-    lowered = raw.toDF(*[c.lower() for c in raw.columns])
-    if len(set(lowered.columns)) != len(lowered.columns):
-        raise ValueError(f"column names collide after lower-casing: {raw.columns}")
+    lowered = normalize_names(raw, "lower")
     others = [c for c in lowered.columns if c not in ("enquesta_p", "prm")]
     return lowered.select(
         F.col("enquesta_p").cast("long").alias("enquesta_p"),

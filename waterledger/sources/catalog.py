@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waterledger.operators.relational import normalize_names
+
 
 def upper_case_columns(df: DataFrame) -> DataFrame:
     """``df`` with upper-case column names; two names that become equal fail."""
-    upper = [c.upper() for c in df.columns]
-    if len(set(upper)) != len(upper):
-        raise ValueError(f"column names collide after upper-casing: {df.columns}")
-    return df.toDF(*upper)
+    return normalize_names(df, "upper")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str, location: str) -> DataFrame:
