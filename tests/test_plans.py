@@ -6,7 +6,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of
 from waterledger.jobs import accounts, billing, classification, inventory, profiles, retrofit

@@ -10,7 +10,6 @@ from waterledger.config import AS_DOCUMENTED, AS_WRITTEN
 from waterledger.jobs.chain import InventoryChain
 from waterledger.operators.quality import split_counts
 from waterledger.plans import classification, inventory, retrofit
-from waterledger.sources.tables import Tables
 from waterledger.jobs import reference_sql as _sql
 
 

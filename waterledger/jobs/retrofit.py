@@ -4,7 +4,6 @@ from __future__ import annotations
 
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waterledger.jobs.chain import InventoryChain
 from waterledger.operators.quality import duplicate_groups
