@@ -23,6 +23,7 @@ CASES = [
     (inventory.premise_key_validation, inventory.PREMISE_KEY_VALIDATION_SQL),
     (inventory.large_pipe_flags, inventory.LARGE_PIPE_FLAGS_SQL),
     (inventory.join_fanout_report, inventory.JOIN_FANOUT_REPORT_SQL),
+    (inventory.service_address_dimension, inventory.SERVICE_ADDRESS_DIMENSION_SQL),
     (retrofit.flat_rate_spans, retrofit.FLAT_RATE_SPANS_SQL),
     (retrofit.metered_spans, retrofit.METERED_SPANS_SQL),
     (retrofit.premise_billing_range, retrofit.PREMISE_BILLING_RANGE_SQL),

@@ -13,8 +13,9 @@ def col_of(c: Column | str) -> Column:
 
 
 def trim_space(text: Column | str) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks and the
+    other Unicode white-space characters)."""
+    return F.regexp_replace(col_of(text), r"(?U)^\s+|\s+$", "")
 
 
 def text_to_long(text: Column | str, signed: bool = True) -> Column:

@@ -10,7 +10,7 @@ from waterledger.functions.numbers import col_of, trim_space
 
 def squeeze_space(text: Column | str) -> Column:
     """Surrounding white space removed, inner runs of white space made one space."""
-    return trim_space(F.regexp_replace(col_of(text), r"\s+", " "))
+    return trim_space(F.regexp_replace(col_of(text), r"(?U)\s+", " "))
 
 
 def upper_trimmed(text: Column | str) -> Column:

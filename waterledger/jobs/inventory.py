@@ -271,3 +271,12 @@ SELECT join_name, count(*) AS n_left, CAST(sum(greatest(coalesce(r, 0), 1)) AS B
        count(DISTINCT k) FILTER (WHERE r > 1) AS n_fan_keys, coalesce(max(r), 0) AS max_matches
 FROM parts GROUP BY join_name
 """
+
+SERVICE_ADDRESS_DIMENSION_SQL = f"""
+SELECT {_sql.text_id('premises_id')} AS prm, address_id,
+       regexp_replace(regexp_replace(address_line_1, '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g') AS address_line_1,
+       upper(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS city,
+       upper(regexp_replace(state, '^\\s+|\\s+$', '', 'g')) AS state,
+       substr(postal_code, 1, 5) AS zip5
+FROM uprmaddr WHERE end_date IS NULL AND premises_address = 1
+"""
