@@ -142,3 +142,17 @@ def test_stream_counts_repeats_once_across_restarts(spark, small_dir, scratch):
     expected = ledger.distinct().groupBy("rym", "utl").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("tot_use").alias("use"))
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_inventory_chain_resumes_from_snapshots(spark, small_dir):
+    from waterledger.jobs import classification
+    from waterledger.jobs.chain import InventoryChain
+
+    first = classification.lead_inventory(spark, small_dir, run_id="resume-test")
+    chain = InventoryChain(spark, small_dir, job="lead_inventory", run_id="resume-test")
+    for stage in ("base_inventory", "date_history", "ledger_spans", "retrofit_history", "lead_inventory"):
+        assert chain.workspace.has(stage)
+    again = classification.lead_inventory(spark, small_dir, run_id="resume-test")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+    counts = chain.workspace.read("lead_inventory_status_counts")
+    assert counts.agg({"n": "sum"}).first()[0] == first.count()
