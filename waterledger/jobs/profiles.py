@@ -177,3 +177,26 @@ FROM ledger GROUP BY rym
 """
 
 LEDGER_PERIOD_SQL = "SELECT * FROM ledger WHERE rym BETWEEN 202101 AND 202103"
+
+
+def premise_usage_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Premise months whose use departs from the premise's median of the
+    previous twelve months."""
+    return usage.premise_usage_anomalies(usage.premise_monthly_usage(Tables(spark, base_dir).ledger))
+
+
+PREMISE_USAGE_ANOMALIES_SQL = f"""
+WITH s AS (
+  SELECT prm, rym, use, CAST((rym // 100) * 12 + rym % 100 - 1 AS INTEGER) AS m
+  FROM ({PREMISE_MONTHLY_USAGE_SQL})
+),
+b AS (
+  SELECT prm, rym, use,
+         CAST(quantile_cont(CAST(use AS DOUBLE), 0.5) OVER w AS DOUBLE) AS baseline, count(use) OVER w AS n_history
+  FROM s WINDOW w AS (PARTITION BY prm ORDER BY m RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING)
+)
+SELECT prm, rym, use, baseline, n_history,
+       CASE WHEN baseline > 0 THEN CAST(use AS DOUBLE) / baseline END AS ratio,
+       coalesce(n_history >= 6 AND (use > baseline * 3 OR use * 3 < baseline), false) AS anomaly
+FROM b
+"""

@@ -166,3 +166,19 @@ WITH g AS (
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY srvcid ORDER BY first_rym, mtr) AS INTEGER) AS seq FROM g
 """
+
+
+def service_meter_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of meter on a service, with its month."""
+    return retrofit.service_meter_changes(retrofit.meter_history(Tables(spark, base_dir).ledger))
+
+
+SERVICE_METER_CHANGES_SQL = f"""
+WITH h AS ({METER_HISTORY_SQL}),
+l AS (
+  SELECT srvcid, lag(mtr) OVER (PARTITION BY srvcid ORDER BY seq) AS from_mtr, mtr AS to_mtr,
+         first_rym AS change_rym, lag(last_rym) OVER (PARTITION BY srvcid ORDER BY seq) AS prev_last
+  FROM h
+)
+SELECT srvcid, from_mtr, to_mtr, change_rym, prev_last >= change_rym AS overlap FROM l WHERE from_mtr IS NOT NULL
+"""

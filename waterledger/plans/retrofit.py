@@ -265,3 +265,19 @@ def meter_history(ledger: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("srvcid").orderBy(F.col("first_rym").asc(), F.col("mtr").asc())
     return meters.withColumn("seq", F.row_number().over(order))
+
+
+def service_meter_changes(meters: DataFrame) -> DataFrame:
+    """Each change of meter on a service: the meter taken out, the meter put
+    in, the month the new meter was first billed, and whether the two were
+    billed in overlapping months.  ``meters`` is the ordered meter history
+    (``meter_history``); consecutive meters of a service form one change."""
+    order = Window.partitionBy("srvcid").orderBy("seq")
+    prev = meters.withColumns({
+        "from_mtr": F.lag("mtr").over(order),
+        "_prev_last": F.lag("last_rym").over(order),
+    })
+    return prev.where(F.col("from_mtr").isNotNull()).select(
+        "srvcid", "from_mtr", F.col("mtr").alias("to_mtr"), F.col("first_rym").alias("change_rym"),
+        (F.col("_prev_last") >= F.col("first_rym")).alias("overlap"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterledger.config import METERED_CLASSES, USAGE_YEARS
@@ -152,3 +152,39 @@ def approx_usage_quantiles(
 def ledger_period(ledger: DataFrame, first: int = 202101, last: int = 202103) -> DataFrame:
     """Ledger rows of months ``first`` to ``last``, all columns, repeats kept."""
     return ledger.where(F.col("rym").between(first, last))
+
+
+def premise_usage_anomalies(
+    monthly: DataFrame,
+    lookback_months: int = 12,
+    min_history: int = 6,
+    factor: float = 3.0,
+) -> DataFrame:
+    """Months where a premise's use departs from its own recent past.
+
+    ``monthly`` is the monthly series per premise (``premise_monthly_usage``).
+    For each premise month, the baseline is the exact median use (as a
+    double, the middle two values averaged) of the
+    premise's months in the ``lookback_months`` calendar months before it;
+    a month is an anomaly when at least ``min_history`` such months exist
+    and its use is above ``factor`` times the baseline or below the baseline
+    divided by ``factor``.  The window runs over the already aggregated
+    series (at most one row per premise and month), so even the largest
+    premise contributes a few dozen rows per window partition.
+    """
+    index = (F.floor(F.col("rym") / 100) * 12 + F.col("rym") % 100 - 1).cast("int")
+    series = monthly.select("prm", "rym", "use", index.alias("_m"))
+    past = Window.partitionBy("prm").orderBy("_m").rangeBetween(-lookback_months, -1)
+    with_base = series.withColumns({
+        "baseline": F.percentile(F.col("use"), F.lit(0.5)).over(past),
+        "n_history": F.count("use").over(past),
+    })
+    ratio = F.when(F.col("baseline") > 0, F.col("use").cast("double") / F.col("baseline"))
+    anomaly = (
+        (F.col("n_history") >= min_history)
+        & ((F.col("use") > F.col("baseline") * factor) | (F.col("use") * factor < F.col("baseline")))
+    )
+    return with_base.select(
+        "prm", "rym", "use", "baseline", "n_history", ratio.alias("ratio"),
+        F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
+    )
