@@ -220,28 +220,27 @@ def service_retrofit_month(ledger: DataFrame, metered: Sequence[str] = METERED_C
     Per service (rows with a null class or an invalid month ignored):
     last flat month, first metered month, the first metered month after the
     first flat month (the retrofit), and a status: ``flat_only``,
-    ``metered_only``, ``retrofit`` or ``metered_first``.  The ledger is
-    first reduced to one row per (service, month, kind), so repeated rows
-    change nothing and the window below sees at most one row per month.
+    ``metered_only``, ``retrofit`` or ``metered_first``.
+
+    The ledger is first reduced to one row per (service, month, kind) with
+    partial aggregation, so repeated rows change nothing and a service
+    carries at most two rows per calendar month.  One shuffle by service
+    then serves both the window that spreads the first flat month over the
+    service's rows and the final aggregation.
     """
     months = (
         ledger.where(F.col("rclass").isNotNull() & month_is_valid("rym"))
         .select("srvcid", "rym", is_metered(metered=metered).alias("metered"))
         .distinct()
     )
-    per_service = months.groupBy("srvcid").agg(
+    service = Window.partitionBy("srvcid")
+    with_first_flat = months.withColumn("_first_flat", F.min(F.when(~F.col("metered"), F.col("rym"))).over(service))
+    metered_rym = F.when(F.col("metered"), F.col("rym"))
+    out = with_first_flat.groupBy("srvcid").agg(
         F.max(F.when(~F.col("metered"), F.col("rym"))).alias("last_flat_rym"),
-        F.min(F.when(~F.col("metered"), F.col("rym"))).alias("_first_flat"),
-        F.min(F.when(F.col("metered"), F.col("rym"))).alias("first_metered_rym"),
-    )
-    after_flat = (
-        months.where("metered")
-        .join(per_service.select("srvcid", "_first_flat"), "srvcid")
-        .where(F.col("rym") > F.col("_first_flat"))
-        .groupBy("srvcid")
-        .agg(F.min("rym").alias("retrofit_rym"))
+        F.min(metered_rym).alias("first_metered_rym"),
+        F.min(F.when(F.col("rym") > F.col("_first_flat"), metered_rym)).alias("retrofit_rym"),
     )
-    out = per_service.join(after_flat, "srvcid", "left")
     status = (
         F.when(F.col("first_metered_rym").isNull(), "flat_only")
         .when(F.col("last_flat_rym").isNull(), "metered_only")
@@ -255,13 +254,21 @@ def meter_history(ledger: DataFrame) -> DataFrame:
     """Every meter of a service with its first and last billed month, the
     number of distinct months, and its order among the service's meters
     (earliest first month first; ties to the smaller meter text)."""
-    rows = ledger.where(
-        F.col("mtr").isNotNull() & (F.col("mtr") != "") & month_is_valid("rym")
-    ).select("srvcid", "mtr", "rym")
+    # Distinct (service, meter, month) rows, reduced partially before the
+    # shuffle, are then laid out by service once: the per-meter aggregate and
+    # the ordering window both reuse that partitioning.  A service holds at
+    # most one row per meter and month here, so no partition grows with the
+    # ledger's raw row count.
+    rows = (
+        ledger.where(F.col("mtr").isNotNull() & (F.col("mtr") != "") & month_is_valid("rym"))
+        .select("srvcid", "mtr", "rym")
+        .distinct()
+        .repartition("srvcid")
+    )
     meters = rows.groupBy("srvcid", "mtr").agg(
         F.min("rym").alias("first_rym"),
         F.max("rym").alias("last_rym"),
-        F.count_distinct("rym").alias("n_months"),
+        F.count(F.lit(1)).alias("n_months"),
     )
     order = Window.partitionBy("srvcid").orderBy(F.col("first_rym").asc(), F.col("mtr").asc())
     return meters.withColumn("seq", F.row_number().over(order))
