@@ -1,12 +1,14 @@
 """Monthly billed use per utility, kept current as ledger extracts arrive.
 
-Extract files are read as a file stream.  Every row is fingerprinted with a
-SHA-256 of its full content, and the stream drops fingerprints it has seen
+Extract files are read as a file stream.  Every row is fingerprinted (128
+bits over its full content) and the stream drops fingerprints it has seen
 before, so a row loaded twice - in the same extract or in a later one -
-counts once.  The fingerprint keeps the deduplication state at 32 bytes per
-distinct row instead of the whole row; for very large ledgers use the
-RocksDB state store so that state lives on local disk, not in executor
-memory.  Months need no watermark: a late month simply updates its group.
+counts once.  Exact deduplication across all time needs one state entry per
+distinct row; the fingerprint keeps it at 16 bytes instead of the whole
+row, spread over the state-store partitions of all executors.  For very
+large ledgers use the RocksDB state store so that state lives on local
+disk, not in executor memory, and backfill history with the month load
+rather than the stream.  Months need no watermark: a late month simply updates its group.
 
 The aggregate is small (months x utilities), so every micro-batch writes
 it whole with ``foreachBatch``; a batch replayed after a restart rewrites
@@ -21,11 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def row_fingerprint(columns: list[str]) -> F.Column:
-    """SHA-256 of the row's JSON text; null fields are written explicitly so
-    a null and an empty string differ."""
-    as_json = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-    return F.sha2(as_json, 256)
+def row_fingerprint(columns: list[str]) -> list[F.Column]:
+    """A 128-bit fingerprint of the row: two differently seeded 64-bit
+    xxHash values of all columns and a mask of which columns are null
+    (hashing skips nulls, so the mask keeps a null from trading places with
+    a value).  For 10^12 distinct rows the chance of any collision is about
+    10^-15; hashing stays inside generated code."""
+    cols = [F.col(c) for c in columns]
+    mask = None
+    for i, c in enumerate(cols):
+        bit = F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        mask = bit if mask is None else mask + bit
+    return [
+        F.xxhash64(F.lit(1), *cols).alias("_fp1"),
+        F.xxhash64(F.lit(2), mask, *cols).alias("_fp2"),
+    ]
 
 
 def monthly_usage(rows: DataFrame) -> DataFrame:
@@ -55,9 +67,9 @@ def run_monthly_usage_stream(
     stream = reader.parquet(source_dir)
     columns = [f.name for f in schema.fields]
     distinct_rows = (
-        stream.withColumn("_fp", row_fingerprint(columns))
-        .dropDuplicates(["_fp"])
-        .drop("_fp")
+        stream.select("*", *row_fingerprint(columns))
+        .dropDuplicates(["_fp1", "_fp2"])
+        .drop("_fp1", "_fp2")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
