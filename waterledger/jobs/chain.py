@@ -8,6 +8,7 @@ restarts from the last finished snapshot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,20 @@ class InventoryChain:
     def spans(self) -> DataFrame:
         return self.workspace.snapshot("ledger_spans", lambda: retrofit.ledger_spans(self.tables.ledger))
 
+    def prepare(self) -> None:
+        """Materialise the three independent first stages (inventory,
+        archive history, ledger spans) as concurrent Spark jobs: they read
+        different tables, so their scans and shuffles overlap instead of
+        queueing one after another."""
+        stages = (lambda: self.inventory, lambda: self.history, lambda: self.spans)
+        with ThreadPoolExecutor(max_workers=len(stages)) as pool:
+            for future in [pool.submit(stage) for stage in stages]:
+                future.result()
+
     def retrofit(self, overlay_fills_only: bool = False) -> DataFrame:
         name = "retrofit_history_filled" if overlay_fills_only else "retrofit_history"
+        if not self.workspace.has(name):
+            self.prepare()
         return self.workspace.snapshot(
             name,
             lambda: retrofit.retrofit_history(
