@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from waterledger.operators.quality import duplicate_groups
+from waterledger.operators.relational import normalize_names
 from waterledger.plans import usage
 from waterledger.sources.catalog import replace_table
 from waterledger.sources.files import csv_read, csv_write
@@ -33,11 +34,13 @@ def cohort_usage_report(
     ledger: DataFrame,
     run_id: str | None = None,
     strict_cohort_key: bool = False,
+    cohort_table: str = "study_cohort",
 ) -> DataFrame:
     """The cohort usage job.
 
-    1. prepare the cohort and upload it next to the ledger as a table,
-       replacing any earlier upload;
+    1. prepare the cohort and upload it next to the ledger as catalog table
+       ``cohort_table`` (upper-case column names), replacing any earlier
+       upload, and read it back from the catalog;
     2. check that the cohort's premise key is unique (duplicates would
        multiply usage); a duplicated key is logged, or raises with
        ``strict_cohort_key``;
@@ -47,7 +50,8 @@ def cohort_usage_report(
        for null).
     """
     ws = Workspace.for_job(spark, "usage_report", run_id)
-    cohort = ws.write(usage.prepare_cohort(raw_cohort), "study_cohort")
+    uploaded = replace_table(spark, usage.prepare_cohort(raw_cohort), cohort_table, ws.path(cohort_table))
+    cohort = normalize_names(uploaded, "lower")
     dup_keys = duplicate_groups(cohort.select("prm"), ["prm"]).count()
     if dup_keys:
         if strict_cohort_key:
