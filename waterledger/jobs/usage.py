@@ -34,7 +34,7 @@ def cohort_usage_report(
     ledger: DataFrame,
     run_id: str | None = None,
     strict_cohort_key: bool = False,
-    cohort_table: str = "study_cohort",
+    cohort_table: str = "usage_report_cohort",
 ) -> DataFrame:
     """The cohort usage job.
 
