@@ -128,3 +128,19 @@ def test_top_customers_rank_nulls_first(spark, odd_dir):
     assert totals[: len(nulls)] == nulls
     rest = totals[len(nulls):]
     assert rest == sorted(rest, reverse=True)
+
+
+def test_retrofit_stage_plan_has_no_pairs_or_python(spark, small_dir):
+    from waterledger.plans import archive, inventory as inv_plans, retrofit as retro_plans
+    from waterledger.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    inv = inv_plans.build_inventory(t.uprm, t.uprmaddr, t.uservice)
+    history = retro_plans.retrofit_history(
+        inv_plans.active_part(inv), archive.date_history(t.scisban, t.bhall),
+        retro_plans.ledger_spans(t.ledger), inv_plans.retired_part(inv),
+    )
+    text = plan_text(history)
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in text
+    assert "Window" in text and "ReadSchema: struct<prm:bigint,srvcid:bigint,utl:string" in text
