@@ -127,3 +127,21 @@ def test_annual_usage_years_and_nulls(spark):
     got = {r["prm"]: r for r in annual_usage(cohort, ledger).collect()}
     assert (float(got[1]["use_2016"]), float(got[1]["use_2017"])) == (7.0, 0.0)
     assert got[2]["use_2016"] is None and float(got[2]["use_2018"]) == 0.0
+
+
+def test_billing_join_by_premise_or_service(spark):
+    from waterledger.plans.billing import billing_transactions
+
+    summary = spark.createDataFrame(
+        [(1, 7, 20210315, 1, 20, "F", None, None), (2, 7, 20210315, 2, 20, "F", None, None)],
+        "acc_rn bigint, prm bigint, cihis_date int, service_seq int, rate int, utl_typ string, "
+        "t0_amt_24 decimal(28,2), t_use decimal(28,3)",
+    )
+    reads = spark.createDataFrame(
+        [(10, 7, 20210315, 1, None, None), (11, 7, 20210315, 2, None, None)],
+        "consumptionhistid bigint, premiseid bigint, billdate int, servicenumbersequence int, "
+        "tot_use decimal(28,3), tot_amt decimal(28,2)",
+    )
+    assert billing_transactions(summary, reads).count() == 4
+    by_service = billing_transactions(summary, reads, match="service").collect()
+    assert sorted((r["service_seq"], r["servicenumbersequence"]) for r in by_service) == [(1, 1), (2, 2)]

@@ -227,20 +227,24 @@ TRANSACTION_COLUMNS = (
 )
 
 
-def billing_transactions(summary: DataFrame, usage: DataFrame) -> DataFrame:
+def billing_transactions(summary: DataFrame, usage: DataFrame, match: str = "premise") -> DataFrame:
     """Charge summary rows with the meter reads of the same premise and bill
-    date: one row per matching read, or one with null read columns."""
+    date: one row per matching read, or one with null read columns.
+
+    ``match="premise"`` pairs every service of a bill with every read of the
+    premise that day; ``match="service"`` also requires the read's service
+    sequence to equal the charge's, so each service meets its own reads."""
+    if match not in ("premise", "service"):
+        raise ValueError("match is 'premise' or 'service'")
     reads = usage.select(
         F.col("premiseid").alias("_r_prm"), F.col("billdate").alias("_r_date"),
         "consumptionhistid", "servicenumbersequence",
         F.col("tot_use").alias("read_use"), F.col("tot_amt").alias("read_amt"),
     )
-    joined = summary.join(
-        reads,
-        (summary["prm"] == reads["_r_prm"]) & (summary["cihis_date"] == reads["_r_date"]),
-        "left",
-    )
-    return joined.select(*TRANSACTION_COLUMNS)
+    cond = (summary["prm"] == reads["_r_prm"]) & (summary["cihis_date"] == reads["_r_date"])
+    if match == "service":
+        cond = cond & (summary["service_seq"] == reads["servicenumbersequence"])
+    return summary.join(reads, cond, "left").select(*TRANSACTION_COLUMNS)
 
 
 def charge_line_dates(lines: DataFrame) -> DataFrame:
