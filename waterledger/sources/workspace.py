@@ -26,22 +26,28 @@ PACKAGE_FOLDER = "waterledger"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a local session without the setting, a private folder is created and
-    set as the checkpoint folder; a cluster session must name one, since a
-    folder on the driver's disk is not visible to executors.
+    Without the setting, the context's checkpoint folder is used if one was
+    set; a local session without either gets a private folder.  A cluster
+    session must name one, since a folder on the driver's disk is not
+    visible to executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="waterledger-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    # The setting is fixed once the session starts, so a local session
+    # without it gets a private checkpoint folder on its context instead.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="waterledger-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def source_key(*parts: str) -> str:
