@@ -156,3 +156,19 @@ def test_inventory_chain_resumes_from_snapshots(spark, small_dir):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
     counts = chain.workspace.read("lead_inventory_status_counts")
     assert counts.agg({"n": "sum"}).first()[0] == first.count()
+
+
+def test_repeats_collapse_within_batches_before_dedupe(spark):
+    from waterledger.streaming.ledger_usage import FINGERPRINT, drop_repeats_within_batches, row_fingerprint
+
+    hot = [(201801, "W", Decimal("1.500"))] * 30000
+    odd = [(None, "W", None), (201801, None, Decimal("1.500")), (None, "W", None), (201802, "S", Decimal("0"))]
+    rows = spark.createDataFrame(hot + odd, "rym int, utl string, tot_use decimal(12,3)").coalesce(1)
+    fingerprinted = rows.select("*", *row_fingerprint(rows.columns))
+    thinned = drop_repeats_within_batches(fingerprinted, FINGERPRINT)
+    # One partition: at most one copy of the hot row per Arrow batch.
+    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    batches = -(-(len(hot) + len(odd)) // per_batch)
+    assert thinned.where(F.col("rym") == 201801).where(F.col("utl") == "W").count() <= batches
+    result = thinned.dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(set(hot + odd), key=str)

@@ -10,6 +10,13 @@ large ledgers use the RocksDB state store so that state lives on local
 disk, not in executor memory, and backfill history with the month load
 rather than the stream.  Months need no watermark: a late month simply updates its group.
 
+Copies of one row all hash to the same state partition.  So that a row
+repeated a billion times does not land whole in one task, each partition
+first drops repeated fingerprints within each of its Arrow batches (a
+stateless pass, no shuffle): the stateful step then sees at most one copy
+per batch.  Only the fingerprint and the columns the aggregate needs cross
+the shuffle.
+
 The aggregate is small (months x utilities), so every micro-batch writes
 it whole with ``foreachBatch``; a batch replayed after a restart rewrites
 the same table, and the checkpoint makes the source and the state resume
@@ -18,10 +25,13 @@ exactly where they stopped.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FINGERPRINT = ["_fp1", "_fp2"]
+
 
 def row_fingerprint(columns: list[str]) -> list[F.Column]:
     """A 128-bit fingerprint of the row: two differently seeded 64-bit
@@ -40,6 +50,26 @@ def row_fingerprint(columns: list[str]) -> list[F.Column]:
     ]
 
 
+def _first_of_each_key(batches, keys: list[str]):
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if table.num_rows < 2:
+            yield batch
+            continue
+        index = table.append_column("_i", pa.array(range(table.num_rows), pa.int64()))
+        firsts = index.group_by(keys, use_threads=False).aggregate([("_i", "min")])
+        for out in table.take(firsts["_i_min"]).to_batches():
+            yield out
+
+
+def drop_repeats_within_batches(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row of each ``keys`` value within every Arrow batch of
+    every partition.  Stateless and shuffle-free, it is a combiner for a
+    later exact deduplication: repeats in different batches or partitions
+    remain for it to drop."""
+    return rows.mapInArrow(lambda batches: _first_of_each_key(batches, keys), rows.schema)
+
+
 def monthly_usage(rows: DataFrame) -> DataFrame:
     """Rows and use per (month, utility); nulls are group values."""
     return rows.groupBy("rym", "utl").agg(
@@ -66,10 +96,11 @@ def run_monthly_usage_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
     columns = [f.name for f in schema.fields]
+    fingerprinted = stream.select("rym", "utl", "tot_use", *row_fingerprint(columns))
     distinct_rows = (
-        stream.select("*", *row_fingerprint(columns))
-        .dropDuplicates(["_fp1", "_fp2"])
-        .drop("_fp1", "_fp2")
+        drop_repeats_within_batches(fingerprinted, FINGERPRINT)
+        .dropDuplicates(FINGERPRINT)
+        .drop(*FINGERPRINT)
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
