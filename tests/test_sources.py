@@ -172,3 +172,17 @@ def test_repeats_collapse_within_batches_before_dedupe(spark):
     assert thinned.where(F.col("rym") == 201801).where(F.col("utl") == "W").count() <= batches
     result = thinned.dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)
     assert sorted(map(tuple, result.collect()), key=str) == sorted(set(hot + odd), key=str)
+
+
+def test_file_listing_matches_shell_globs(scratch):
+    from waterledger.sources.dbf import list_files
+
+    for name in ["a.dbf", "b.dbf", ".hidden.dbf", "c.txt", "sub/d.dbf", "sub/deeper/e.dbf"]:
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        open(f"{scratch}/{name}", "wb").close()
+    assert list_files(f"{scratch}/*.dbf") == [f"{scratch}/a.dbf", f"{scratch}/b.dbf"]
+    assert list_files(f"{scratch}/.*.dbf") == [f"{scratch}/.hidden.dbf"]
+    assert list_files(f"{scratch}/*/*.dbf") == [f"{scratch}/sub/d.dbf"]
+    assert list_files(f"file://{scratch}/?.dbf") == [f"file://{scratch}/a.dbf", f"file://{scratch}/b.dbf"]
+    assert list_files(f"file:{scratch}/sub/d.dbf") == [f"file:{scratch}/sub/d.dbf"]
+    assert list_files(f"{scratch}/missing/*.dbf") == []

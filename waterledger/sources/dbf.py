@@ -16,21 +16,25 @@ Options: ``encoding`` of text fields (default ``cp1252``),
 ``recordsPerPartition`` (default 100000).  Field names match schema
 columns case-insensitively; a schema column missing from a file is null.
 Blank text fields read as null, as dBase has no null marker.  Paths are
-listed with Python's ``glob``, so files must sit on a file system mounted
-on the driver and every executor.
+local paths or URIs of any file system Arrow reaches (``file://``,
+``hdfs://``, ``s3://``, ``gs://``); glob characters match within one path
+component, as in a shell.  The driver lists files and reads headers; each
+executor reads only its own byte range.
 """
 
 from __future__ import annotations
 
 import datetime
 import decimal
-import glob
+import fnmatch
+import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import (
@@ -57,12 +61,55 @@ class DbfHeader:
     fields: tuple[DbfField, ...]
 
 
+GLOB_CHARS = frozenset("*?[")
+
+
+def resolve(path: str) -> tuple[pafs.FileSystem, str, str]:
+    """The file system of ``path``, the path within it, and the prefix that
+    turns such an inner path back into the form ``path`` was given in."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return pafs.LocalFileSystem(), os.path.abspath(path[len("file:"):]), "file:"
+    if "://" not in path:
+        return pafs.LocalFileSystem(), os.path.abspath(path), ""
+    # Only the glob-free head is parsed as a URI: in a URI "?" would start a query.
+    first = min((path.find(c) for c in GLOB_CHARS if c in path), default=-1)
+    split = len(path) if first < 0 else path.rfind("/", 0, first)
+    head, tail = path[:split], path[split:]
+    fs, inner = pafs.FileSystem.from_uri(head)
+    cut = head.rfind(inner) if inner else len(head)
+    return fs, inner + tail, head[:cut]
+
+
+def list_files(pattern: str) -> list[str]:
+    """Files matching ``pattern``, sorted, in the form the pattern was given.
+    Names starting with a dot match only a pattern component that does."""
+    fs, inner, prefix = resolve(pattern)
+    parts = inner.split("/")
+    first = next((i for i, part in enumerate(parts) if GLOB_CHARS & set(part)), None)
+    if first is None:
+        return [pattern] if fs.get_file_info(inner).type == pafs.FileType.File else []
+    base, rest = "/".join(parts[:first]) or "/", parts[first:]
+    selector = pafs.FileSelector(base, recursive=len(rest) > 1, allow_not_found=True)
+    found = []
+    for info in fs.get_file_info(selector):
+        if info.type != pafs.FileType.File:
+            continue
+        names = info.path[len(base):].lstrip("/").split("/")
+        if len(names) == len(rest) and all(
+            fnmatch.fnmatchcase(name, part) and (part.startswith(".") or not name.startswith("."))
+            for name, part in zip(names, rest)
+        ):
+            found.append(prefix + info.path)
+    return sorted(found)
+
+
 def read_header(path: str) -> DbfHeader:
     """Parse the file header and field descriptors of a dBase file."""
-    with open(path, "rb") as f:
-        head = f.read(HEADER_SIZE)
+    fs, inner, _ = resolve(path)
+    with fs.open_input_file(inner) as f:
+        head = f.read_at(HEADER_SIZE, 0)
         n_records, header_length, record_length = struct.unpack("<IHH", head[4:12])
-        raw = f.read(header_length - HEADER_SIZE)
+        raw = f.read_at(header_length - HEADER_SIZE, HEADER_SIZE)
     fields = []
     for i in range(0, len(raw) - 1, DESCRIPTOR_SIZE):
         desc = raw[i:i + DESCRIPTOR_SIZE]
@@ -141,7 +188,7 @@ class DbfReader(DataSourceReader):
 
     def partitions(self) -> list[DbfRange]:
         ranges = []
-        for path in sorted(glob.glob(self.path)):
+        for path in list_files(self.path):
             n = read_header(path).n_records
             for start in range(0, n, self.per_partition):
                 ranges.append(DbfRange(path, start, min(self.per_partition, n - start)))
@@ -153,9 +200,10 @@ class DbfReader(DataSourceReader):
         record = np.dtype(layout)
         if record.itemsize != header.record_length:
             raise ValueError(f"{partition.path}: record length {header.record_length} does not match its fields")
-        with open(partition.path, "rb") as f:
-            f.seek(header.header_length + partition.start * header.record_length)
-            block = f.read(partition.count * header.record_length)
+        fs, inner, _ = resolve(partition.path)
+        with fs.open_input_file(inner) as f:
+            offset = header.header_length + partition.start * header.record_length
+            block = f.read_at(partition.count * header.record_length, offset)
         records = np.frombuffer(block, dtype=record, count=len(block) // header.record_length)
         records = records[records["_deleted"] != b"*"]
         by_name = {fld.name.lower(): i for i, fld in enumerate(header.fields)}
@@ -177,7 +225,7 @@ class DbfDataSource(DataSource):
         return "dbf"
 
     def schema(self) -> StructType:
-        files = sorted(glob.glob(self.options.get("path", "")))
+        files = list_files(self.options.get("path", ""))
         if not files:
             raise FileNotFoundError(f"no dBase file matches {self.options.get('path')!r}")
         return infer_schema(read_header(files[0]))
