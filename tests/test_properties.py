@@ -91,3 +91,57 @@ def test_archive_repair_matches_python(spark, data):
     df = spark.createDataFrame([(v,) for v in data], "t string")
     got = [r[0] for r in df.select(repair_archive_date("t")).collect()]
     assert got == [_repair(v) for v in data]
+
+
+_number_texts = st.one_of(
+    st.integers(-10**20, 10**20).map(str),
+    st.decimals(min_value=-10**6, max_value=10**6, places=4, allow_nan=False).map(str),
+    st.from_regex(r"\A[+-]?[0-9]{0,12}(\.[0-9]{0,6})?([eE][+-]?[0-9])?\Z"),
+    st.just(""),
+)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(_number_texts, min_size=1, max_size=20))
+def test_vectorised_dbf_numbers_match_exact_decoding(texts):
+    import decimal
+
+    import pyarrow as pa
+    from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
+
+    from waterledger.sources.dbf import _cast_numbers, _decode_values
+
+    blank = [t == "" for t in texts]
+    for dtype in (IntegerType(), LongType(), DecimalType(18, 2), DoubleType()):
+        try:
+            fast = _cast_numbers(pa.array(texts, pa.string(), mask=blank), dtype)
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+            continue
+        try:
+            exact = _decode_values([None if b else t for t, b in zip(texts, blank)], dtype)
+        except (ValueError, ArithmeticError, OverflowError, decimal.InvalidOperation, pa.ArrowInvalid):
+            raise AssertionError(f"{dtype}: fast path accepted {texts} that exact decoding rejects")
+        assert fast.to_pylist() == exact.to_pylist(), dtype
+
+
+CP1252_UNDEFINED = bytes.maketrans(b"\x81\x8d\x8f\x90\x9d", b"     ")
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.binary(max_size=6).map(lambda b: b.translate(CP1252_UNDEFINED)), min_size=1, max_size=20),
+       st.sampled_from([b" ", b"\t", b"\x00", b"\x1f", b"a", b"\xe9"]))
+def test_dbf_text_fields_match_python_decoding(values, pad):
+    import numpy as np
+    from pyspark.sql.types import StringType
+
+    from waterledger.sources.dbf import _decode_column
+
+    # Generated field bytes avoid the five byte values cp1252 leaves undefined.
+    fields = [v + pad for v in values]
+    raw = np.array(fields, dtype=f"S{max(map(len, fields))}")
+
+    def expected(b: bytes):
+        text = b.replace(b"\x00", b" ").decode("cp1252")
+        return None if text.strip() == "" else text.rstrip()
+
+    assert _decode_column(raw, StringType(), "cp1252").to_pylist() == [expected(b) for b in fields]

@@ -5,7 +5,7 @@ field, then fixed-width records.  Because every record has the same
 width, a file splits into record ranges that executors read
 independently; each partition is one range of one file, so a single large
 archive is read in parallel.  Records are decoded column by column with
-numpy and handed to Spark as Arrow batches.
+numpy and Arrow casts and handed to Spark as Arrow batches.
 
 Usage::
 
@@ -15,7 +15,8 @@ Usage::
 Options: ``encoding`` of text fields (default ``cp1252``),
 ``recordsPerPartition`` (default 100000).  Field names match schema
 columns case-insensitively; a schema column missing from a file is null.
-Blank text fields read as null, as dBase has no null marker.  Paths are
+Blank fields (spaces or NUL bytes) read as null, as dBase has no null
+marker.  Paths are
 local paths or URIs of any file system Arrow reaches (``file://``,
 ``hdfs://``, ``s3://``, ``gs://``); glob characters match within one path
 component, as in a shell.  The driver lists files and reads headers; each
@@ -34,6 +35,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -145,37 +147,107 @@ class DbfRange(InputPartition):
     count: int
 
 
-def _decode_column(raw: np.ndarray, dtype, encoding: str) -> pa.Array:
-    """Decode one fixed-width field for a batch of records."""
-    text = np.char.strip(np.char.decode(raw, encoding))
-    blank = text == ""
-    values = text.tolist()
-    if isinstance(dtype, StringType):
-        # Text keeps leading spaces; only the right padding is removed.
-        kept = np.char.rstrip(np.char.decode(raw, encoding)).tolist()
-        return pa.array([None if b else v for v, b in zip(kept, blank)], pa.string())
+# The characters Python's str.strip removes, within ASCII.
+ASCII_WHITESPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
+ASCII = "".join(map(chr, range(128)))
+
+
+def _ascii_compatible(encoding: str) -> bool:
+    return bytes(range(128)).decode(encoding, errors="replace") == ASCII
+
+
+def _nul_as_space(raw: np.ndarray) -> np.ndarray:
+    """A copy of fixed-width fields with NUL bytes, which some writers pad
+    with, turned into spaces."""
+    fields = np.array(raw, copy=True)
+    buf = fields.view(np.uint8)
+    buf[buf == 0] = 0x20
+    return fields
+
+
+def _ascii_texts(raw: np.ndarray) -> pa.Array | None:
+    """Fixed-width fields as Arrow strings, or None when a byte lies
+    outside ASCII."""
+    buf = raw.view(np.uint8)
+    if buf.size and buf.max() >= 0x80:
+        return None
+    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(raw.dtype.itemsize), len(raw), [None, pa.py_buffer(buf)])
+    return fixed.cast(pa.binary()).cast(pa.string())
+
+
+def _null_where_empty(texts: pa.Array) -> pa.Array:
+    """Empty strings become null (dBase writes a missing value as blanks)."""
+    present = pc.not_equal(texts, "")
+    if texts.offset or present.offset or texts.null_count:
+        return pc.if_else(present, texts, pa.scalar(None, texts.type))
+    return pa.Array.from_buffers(texts.type, len(texts), [present.buffers()[1], *texts.buffers()[1:]])
+
+
+def _decode_values(values: list, dtype) -> pa.Array:
+    """Decode stripped field texts (None for blank) one by one: the exact
+    path, used where Arrow's casts refuse a batch (too many digits,
+    overflow)."""
     if isinstance(dtype, (IntegerType, LongType)):
         arrow = pa.int32() if isinstance(dtype, IntegerType) else pa.int64()
-        return pa.array([None if b else int(decimal.Decimal(v)) for v, b in zip(values, blank)], arrow)
+        return pa.array([None if v is None else int(decimal.Decimal(v)) for v in values], arrow)
     if isinstance(dtype, DecimalType):
         arrow = pa.decimal128(dtype.precision, dtype.scale)
         q = decimal.Decimal(1).scaleb(-dtype.scale)
-        return pa.array([None if b else decimal.Decimal(v).quantize(q) for v, b in zip(values, blank)], arrow)
-    if isinstance(dtype, DoubleType):
-        return pa.array([None if b else float(v) for v, b in zip(values, blank)], pa.float64())
+        return pa.array([None if v is None else decimal.Decimal(v).quantize(q) for v in values], arrow)
+    return pa.array([None if v is None else float(v) for v in values], pa.float64())
+
+
+def _cast_numbers(texts: pa.Array, dtype) -> pa.Array:
+    """Vectorised parse of numeric field texts; truncates fractions of
+    integer fields toward zero, raises ``ArrowInvalid`` rather than round
+    or overflow."""
+    if isinstance(dtype, (IntegerType, LongType)):
+        whole = pc.cast(
+            pc.cast(texts, pa.decimal128(38, 10)),
+            options=pc.CastOptions(pa.int64(), allow_decimal_truncate=True),
+        )
+        return pc.cast(whole, pa.int32()) if isinstance(dtype, IntegerType) else whole
+    if isinstance(dtype, DecimalType):
+        return pc.cast(texts, pa.decimal128(dtype.precision, dtype.scale))
+    return pc.cast(texts, pa.float64())
+
+
+def _decode_date(v: str | None) -> datetime.date | None:
+    if v is None or not v.isdigit() or int(v) == 0:
+        return None
+    try:
+        return datetime.date(int(v[:4]), int(v[4:6]), int(v[6:8]))
+    except ValueError:
+        return None
+
+
+def _decode_column(raw: np.ndarray, dtype, encoding: str) -> pa.Array:
+    """Decode one fixed-width field for a batch of records.  ASCII fields
+    are trimmed and parsed inside Arrow; other bytes are decoded with the
+    file's encoding by numpy.  NUL bytes count as padding, like spaces."""
+    raw = _nul_as_space(raw)
+    texts = _ascii_texts(raw) if _ascii_compatible(encoding) else None
+    if texts is None:
+        decoded = np.char.decode(raw, encoding)
+        kept = pa.array(np.char.rstrip(decoded), pa.string())
+        stripped = pa.array(np.char.strip(decoded), pa.string())
+    else:
+        kept = pc.utf8_rtrim(texts, characters=ASCII_WHITESPACE)
+        stripped = pc.utf8_trim(texts, characters=ASCII_WHITESPACE)
+    if isinstance(dtype, StringType):
+        # Text keeps leading spaces; only the right padding is removed.
+        return _null_where_empty(kept)
+    values = _null_where_empty(stripped)
+    if isinstance(dtype, (IntegerType, LongType, DecimalType, DoubleType)):
+        try:
+            return _cast_numbers(values, dtype)
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+            return _decode_values(values.to_pylist(), dtype)
     if isinstance(dtype, DateType):
-        out = []
-        for v, b in zip(values, blank):
-            if b or not v.isdigit() or int(v) == 0:
-                out.append(None)
-            else:
-                try:
-                    out.append(datetime.date(int(v[:4]), int(v[4:6]), int(v[6:8])))
-                except ValueError:
-                    out.append(None)
-        return pa.array(out, pa.date32())
+        return pa.array([_decode_date(v) for v in values.to_pylist()], pa.date32())
     if isinstance(dtype, BooleanType):
-        return pa.array([{"T": True, "Y": True, "F": False, "N": False}.get(v.upper()) for v in values], pa.bool_())
+        flags = {"T": True, "Y": True, "F": False, "N": False}
+        return pa.array([None if v is None else flags.get(v.upper()) for v in values.to_pylist()], pa.bool_())
     raise TypeError(f"unsupported dBase column type {dtype}")
 
 
