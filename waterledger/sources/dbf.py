@@ -16,10 +16,9 @@ Options: ``encoding`` of text fields (default ``cp1252``),
 ``recordsPerPartition`` (default 100000).  Field names match schema
 columns case-insensitively; a schema column missing from a file is null.
 Blank fields (spaces or NUL bytes) read as null, as dBase has no null
-marker.  Paths are
-local paths or URIs of any file system Arrow reaches (``file://``,
-``hdfs://``, ``s3://``, ``gs://``); glob characters match within one path
-component, as in a shell.  The driver lists files and reads headers; each
+marker.  Paths are local paths or URIs of any file system Arrow reaches
+(``file://``, ``hdfs://``, ``s3://``, ``gs://``); glob characters match
+within one path component, as in a shell.  The driver lists files and reads headers; each
 executor reads only its own byte range.
 """
 
