@@ -116,3 +116,17 @@ def test_aggregates(spark):
     ).collect()}
     assert (out["a"]["m"], out["a"]["d"], out["a"]["v_1"], out["a"]["v_2"]) == (None, 2, 5, 7)
     assert (out["b"]["m"], out["b"]["d"], out["b"]["v_1"], out["b"]["v_2"]) == ("y", 2, None, None)
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from waterledger.operators.broadcast import broadcast_if_small
+
+    rows = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "k int, v string")
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(broadcast_if_small(rows))
+    assert not hinted(broadcast_if_small(rows, max_rows=49))
+    assert not hinted(broadcast_if_small(rows, max_bytes=50 * 104 - 1))
+    assert hinted(broadcast_if_small(rows, max_bytes=50 * 104))
