@@ -144,3 +144,16 @@ def test_retrofit_stage_plan_has_no_pairs_or_python(spark, small_dir):
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text
     assert "Window" in text and "ReadSchema: struct<prm:bigint,srvcid:bigint,utl:string" in text
+
+
+def test_billing_gaps_across_year_ends_and_repeats(spark):
+    from waterledger.plans.profiles import billing_gaps
+
+    rows = (
+        [(1, 201911), (1, 202002), (1, 202002), (1, 202003), (1, 202007)]  # two gaps, one repeated month
+        + [(2, 201913), (2, 201801)]  # an invalid month is not a billed month
+        + [(3, 202001)] * 5000  # a hot service billed in one month only
+    )
+    ledger = spark.createDataFrame(rows, "srvcid long, rym int")
+    got = sorted(map(tuple, billing_gaps(ledger).collect()))
+    assert got == [(1, 201912, 202001, 2), (1, 202004, 202006, 3)]

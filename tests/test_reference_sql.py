@@ -37,6 +37,7 @@ CASES = [
     (retrofit.meter_history, retrofit.METER_HISTORY_SQL),
     (retrofit.service_meter_changes, retrofit.SERVICE_METER_CHANGES_SQL),
     (profiles.premise_usage_anomalies, profiles.PREMISE_USAGE_ANOMALIES_SQL),
+    (profiles.billing_gaps, profiles.BILLING_GAPS_SQL),
     (classification.residential_split, classification.RESIDENTIAL_SPLIT_SQL),
     (classification.archive_presence_status, classification.ARCHIVE_PRESENCE_STATUS_SQL),
     (classification.date_history_status, classification.DATE_HISTORY_STATUS_SQL),

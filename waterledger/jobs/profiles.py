@@ -91,6 +91,11 @@ def ledger_period(spark: SparkSession, base_dir: str, first: int = 202101, last:
     return usage.ledger_period(Tables(spark, base_dir).ledger, first, last)
 
 
+def billing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of unbilled months inside each service's billing span."""
+    return profiles.billing_gaps(Tables(spark, base_dir).ledger)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 RCLASS_DOMAIN_SQL = f"""
@@ -200,3 +205,16 @@ SELECT prm, rym, use, baseline, n_history,
        coalesce(n_history >= 6 AND (use > baseline * 3 OR use * 3 < baseline), false) AS anomaly
 FROM b
 """
+
+BILLING_GAPS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT srvcid, (rym // 100) * 12 + rym % 100 - 1 AS m
+  FROM ledger WHERE {_sql.valid_month('rym')}
+),
+s AS (SELECT srvcid, m, lag(m) OVER (PARTITION BY srvcid ORDER BY m) AS prev FROM m)
+SELECT srvcid,
+       CAST(((prev + 1) // 12) * 100 + (prev + 1) % 12 + 1 AS INTEGER) AS gap_start,
+       CAST(((m - 1) // 12) * 100 + (m - 1) % 12 + 1 AS INTEGER) AS gap_end,
+       CAST(m - prev - 1 AS INTEGER) AS missing_months
+FROM s WHERE m - prev > 1
+"""

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterledger.config import BILL_CODE, CUTOVER_MONTH, METERED_CLASSES
-from waterledger.functions.dates import day_key_to_date
+from waterledger.functions.dates import day_key_to_date, month_is_valid
 from waterledger.operators.quality import column_profile, duplicate_groups, key_frequency, key_uniqueness
 
 
@@ -116,3 +116,34 @@ def month_grid(spark, first: int, last: int) -> DataFrame:
     stop = F.to_date(F.lit(str(last)), "yyyyMM")
     days = spark.range(1).select(F.explode(F.sequence(start, stop, F.expr("interval 1 month"))).alias("d"))
     return days.select(F.date_format("d", "yyyyMM").cast("int").alias("month"))
+
+
+def _month_number(month_key: str) -> Column:
+    """Months since year 0 of a ``yyyyMM`` key, so consecutive months differ by one."""
+    return (F.floor(F.col(month_key) / 100) * 12 + F.col(month_key) % 100 - 1).cast("int")
+
+
+def _month_key(number: Column) -> Column:
+    return (F.floor(number / 12) * 100 + number % 12 + 1).cast("int")
+
+
+def billing_gaps(ledger: DataFrame) -> DataFrame:
+    """Runs of months a service went unbilled between its first and last
+    billed month: one row per run with its first and last missing month
+    (``yyyyMM``) and its length.  A break in a service's billing series
+    distorts usage studies and the dating of meter changes.
+
+    The ledger is reduced to distinct (service, month) pairs, partially on
+    every map task, before one shuffle by service; each service's window
+    then holds at most one row per calendar month, however many ledger rows
+    the service has.
+    """
+    months = ledger.where(month_is_valid("rym")).select("srvcid", _month_number("rym").alias("_m")).distinct()
+    previous = F.lag("_m").over(Window.partitionBy("srvcid").orderBy("_m"))
+    breaks = months.withColumn("_prev", previous).where(F.col("_m") - F.col("_prev") > 1)
+    return breaks.select(
+        "srvcid",
+        _month_key(F.col("_prev") + 1).alias("gap_start"),
+        _month_key(F.col("_m") - 1).alias("gap_end"),
+        (F.col("_m") - F.col("_prev") - 1).cast("int").alias("missing_months"),
+    )
