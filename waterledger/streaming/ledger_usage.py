@@ -50,24 +50,25 @@ def row_fingerprint(columns: list[str]) -> list[F.Column]:
     ]
 
 
-def _first_of_each_key(batches, keys: list[str]):
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if table.num_rows < 2:
-            yield batch
-            continue
-        index = table.append_column("_i", pa.array(range(table.num_rows), pa.int64()))
-        firsts = index.group_by(keys, use_threads=False).aggregate([("_i", "min")])
-        for out in table.take(firsts["_i_min"]).to_batches():
-            yield out
-
-
 def drop_repeats_within_batches(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the first row of each ``keys`` value within every Arrow batch of
     every partition.  Stateless and shuffle-free, it is a combiner for a
     later exact deduplication: repeats in different batches or partitions
     remain for it to drop."""
-    return rows.mapInArrow(lambda batches: _first_of_each_key(batches, keys), rows.schema)
+
+    # Defined here so that it travels with the task by value: Python
+    # workers need pyarrow, not this package.
+    def first_of_each_key(batches):
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if table.num_rows < 2:
+                yield batch
+                continue
+            index = table.append_column("_i", pa.array(range(table.num_rows), pa.int64()))
+            firsts = index.group_by(keys, use_threads=False).aggregate([("_i", "min")])
+            yield from table.take(firsts["_i_min"]).to_batches()
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)
 
 
 def monthly_usage(rows: DataFrame) -> DataFrame:
