@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from waterledger.operators.relational import normalize_names
 
 
+# Rows per round trip; some drivers default to ten, which makes large reads
+# latency-bound.
+DEFAULT_FETCH_SIZE = 10_000
+
+
 def read_query(
     spark: SparkSession,
     url: str,
@@ -24,17 +29,28 @@ def read_query(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Run ``query`` in the database and read its result; with a partition
-    column and bounds, ``num_partitions`` range queries run in parallel."""
+    column, ``num_partitions`` range queries run in parallel.  Bounds not
+    given are taken from the column's minimum and maximum, computed by the
+    database."""
+    options = {"fetchsize": str(DEFAULT_FETCH_SIZE), **(properties or {})}
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) q")
-    for k, v in (properties or {}).items():
+    for k, v in options.items():
         reader = reader.option(k, v)
     if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower)
-            .option("upperBound", upper)
-            .option("numPartitions", num_partitions)
-        )
+        if lower is None or upper is None:
+            bounds = read_query(
+                spark, url, f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM ({query}) b",
+                properties=properties,
+            ).first()
+            lower = bounds["lo"] if lower is None else lower
+            upper = bounds["hi"] if upper is None else upper
+        if lower is not None and upper is not None:
+            reader = (
+                reader.option("partitionColumn", partition_column)
+                .option("lowerBound", lower)
+                .option("upperBound", upper)
+                .option("numPartitions", num_partitions)
+            )
     return normalize_names(reader.load(), "lower")
 
 
