@@ -186,3 +186,13 @@ def test_file_listing_matches_shell_globs(scratch):
     assert list_files(f"file://{scratch}/?.dbf") == [f"file://{scratch}/a.dbf", f"file://{scratch}/b.dbf"]
     assert list_files(f"file:{scratch}/sub/d.dbf") == [f"file:{scratch}/sub/d.dbf"]
     assert list_files(f"{scratch}/missing/*.dbf") == []
+
+
+def test_month_partitioned_ledger_reads_like_a_flat_one(spark, small_dir, scratch):
+    flat = read_table(spark, small_dir, "ledger")
+    flat.write.partitionBy("rym").parquet(f"{scratch}/ledger.parquet")
+    folders = read_table(spark, scratch, "ledger")
+    assert folders.schema == flat.schema
+    assert sorted(map(tuple, folders.collect()), key=str) == sorted(map(tuple, flat.collect()), key=str)
+    plan = folders.where(F.col("rym") >= 201601)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(rym" in plan

@@ -18,9 +18,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
     Parquet readers prune columns and push filters into the scan, so plans
-    can take the whole table and select what they need.
+    can take the whole table and select what they need.  A table stored in
+    partition folders (the ledger by ``rym``, as the month load writes it)
+    reads the same, in declared column order, and filters on the partition
+    column skip whole folders.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.fieldNames())
 
 
 class Tables:
