@@ -196,3 +196,21 @@ def test_month_partitioned_ledger_reads_like_a_flat_one(spark, small_dir, scratc
     assert sorted(map(tuple, folders.collect()), key=str) == sorted(map(tuple, flat.collect()), key=str)
     plan = folders.where(F.col("rym") >= 201601)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(rym" in plan
+
+
+def test_command_line_runs_a_job_and_keeps_existing_output(spark, small_dir, scratch):
+    from waterledger.__main__ import find_job, main
+    from waterledger.jobs import profiles
+
+    out = f"{scratch}/gaps"
+    main(["profiles.billing_gaps", small_dir, out])
+    expected = profiles.billing_gaps(spark, small_dir)
+    written = spark.read.parquet(out)
+    assert written.columns == expected.columns
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
+    with pytest.raises(Exception, match="already exists"):
+        main(["profiles.billing_gaps", small_dir, out])
+    main(["profiles.billing_gaps", small_dir, out, "--mode", "overwrite"])
+    for bad in ("billing_gaps", "profiles._private", "profiles.no_such_job"):
+        with pytest.raises(ValueError):
+            find_job(bad)
