@@ -130,3 +130,19 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert not hinted(broadcast_if_small(rows, max_rows=49))
     assert not hinted(broadcast_if_small(rows, max_bytes=50 * 104 - 1))
     assert hinted(broadcast_if_small(rows, max_bytes=50 * 104))
+
+
+def test_broadcast_bound_counts_nested_values(spark):
+    from waterledger.operators.broadcast import broadcast_if_small
+
+    rows = spark.createDataFrame(
+        [(1, ["a" * 50, None], {"k": 2.5}, (3, "x")), (2, None, None, None)],
+        "k int, tags array<string>, m map<string,double>, s struct<n:int,t:string>",
+    )
+
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(broadcast_if_small(rows))
+    # The 50-character tag alone exceeds a 50-byte bound.
+    assert not hinted(broadcast_if_small(rows, max_bytes=50))
