@@ -36,8 +36,8 @@ class _Model:
         self.vocabulary = vocabulary
         self.last = np.zeros(lanes, np.int64)
         self.before_last = np.zeros(lanes, np.int64)
-        self.guess = np.full(vocabulary, -1, np.int64), np.full(_PAIRS, -1, np.int64)
-        self.age = np.zeros(vocabulary, np.int64), np.zeros(_PAIRS, np.int64)
+        # By context: the id that followed it last, plus 1, times 16, plus how often in a row.
+        self.followed = np.zeros(vocabulary, np.int32), np.zeros(_PAIRS, np.int32)
         self.held = np.ones((2, _AGES), np.int64)
         self.failed = np.full((2, _AGES), 4, np.int64)
         self.counts = np.zeros(vocabulary, np.int64)
@@ -58,8 +58,9 @@ class _Model:
         """Set each lane's guesses and the widths of their intervals."""
         contexts = self.last, (self.last * 0x9E3B + self.before_last * 0x5BD1E995 >> 7) & (_PAIRS - 1)
         self.contexts = contexts
-        self.one, self.two = self.guess[0][contexts[0]], self.guess[1][contexts[1]]
-        self.ages = self.age[0][contexts[0]], self.age[1][contexts[1]]
+        found = [table[at] for table, at in zip(self.followed, contexts)]
+        self.one, self.two = [(f >> 4) - 1 for f in found]
+        self.ages = [f & (_AGES - 1) for f in found]
         odds = np.minimum((self.held << 16) // self.failed, 1 << 21)
         self.single = int(self.start[-1])
         self.width_one = (self.single * odds[0] >> 16)[self.ages[0]] * ((self.one >= 0) & (self.one != self.two))
@@ -86,12 +87,12 @@ class _Model:
         for order, guess in enumerate((self.one, self.two)):
             right = guess == ids
             context, age = self.contexts[order], self.ages[order]
-            tries = np.bincount(age[guess >= 0], minlength=_AGES)
-            held = np.bincount(age[right], minlength=_AGES)
-            self.held[order] += held
-            self.failed[order] += tries - held
-            self.guess[order][context] = ids
-            self.age[order][context] = np.where(right, np.minimum(age + 1, _AGES - 1), 0)
+            if self.step % 4 == 0 or self.step < 16:
+                tries = np.bincount(age[guess >= 0], minlength=_AGES)
+                held = np.bincount(age[right], minlength=_AGES)
+                self.held[order] += held
+                self.failed[order] += tries - held
+            self.followed[order][context] = (ids + 1 << 4) + np.minimum(age + 1, _AGES - 1) * right
         self.before_last, self.last = self.last, ids
         self.seen.append(ids)
         self.step += 1

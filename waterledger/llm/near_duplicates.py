@@ -45,7 +45,7 @@ CHUNK = 1 << 14  # buckets that travel together
 SCAN_COST = 4.0  # scanning one inverted list, in units of storing one key
 
 _PROFILE = "doc_id long, n long, high long, low long, chunk int, counts binary"
-_KEYS = "doc_id long, n long, keys array<long>"
+_KEYS = "doc_id long, n int, common int, keys array<struct<key: long, rest: int>>"
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -130,29 +130,37 @@ def changeover(sizes: dict[int, int], percent: int = SIMILAR_PERCENT) -> int:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int, limit: int, levels) -> Iterator[pa.RecordBatch]:
-    """The keys under which each document's set is looked up."""
+    """The keys under which each document's set is looked up, with the largest
+    overlap (``rest``) that it can have with a set whose first match is there,
+    and how common its shingles are on the whole."""
     for batch in batches:
-        ids, sizes, keys = [], [], []
+        ids, sizes, common, keys, rests = [], [], [], [], []
         for doc_id, found in _shingle_sets(batch, width):
             n = len(found)
             if not n or doc_id is None:
                 continue
-            ranked = found[np.argsort(levels.value[_bucket(found)], kind="stable")]
+            level = levels.value[_bucket(found)]
+            ranked = found[np.argsort(level, kind="stable")]
             first = n - _needed(n, percent)
-            own = []
+            own, left = [], []
             if n < limit:
-                head = np.sort(ranked[: first + 2])
-                i, j = np.triu_indices(len(head), 1)
-                own.append(mix(head[i] + mix(head[j])))
+                i, j = np.triu_indices(min(n, first + 2), 1)
+                own.append(mix(ranked[i] + mix(ranked[j])))
+                left.append(n - j + 1)
             if n * 100 >= limit * percent:
                 own.append(ranked[: first + 1])
+                left.append(n - np.arange(first + 1))
             ids.append(doc_id)
             sizes.append(n)
+            common.append(int(100 * level.mean()))
             keys.append(np.concatenate(own).view(np.int64))
+            rests.append(np.concatenate(left))
         offsets = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-        values = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                               pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "n", "keys"])
+        found = pa.StructArray.from_arrays([
+            pa.array(np.concatenate(keys) if keys else [], pa.int64()),
+            pa.array(np.concatenate(rests).astype(np.int32) if keys else [], pa.int32())], ["key", "rest"])
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(common, pa.int32()),
+                               pa.ListArray.from_arrays(pa.array(offsets), found)], ["doc_id", "n", "common", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -208,14 +216,21 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     keys = texts.mapInArrow(
         partial(_keys, width=width, percent=percent, limit=changeover(sizes, percent), levels=levels), _KEYS)
     keys = keys.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = keys.select(F.explode("keys").alias("key"), F.struct("n", "doc_id").alias("at"))
-
-    heads = entries.groupBy("key").agg(F.min("at").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    lists = work.write(entries.join(heads, "key"), "lists")
-    fits = f"x.n * 100 >= y.n * {percent}"
-    pairs = lists.where("at != head").select(F.col("head").alias("x"), F.col("at").alias("y")).where(fits)
-    pairs = work.write(pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "to_heads")
-    links = work.write(_verified(pairs, texts, width, percent), "links_to_heads")
+    entries = keys.select("doc_id", "n", "common", F.inline("keys")).select(
+        "key", F.struct("doc_id", "n", "rest").alias("at"), "common")
+
+    # The set with the most common shingles comes first: of edited copies, the one edited least.
+    heads = entries.groupBy("key").agg(
+        F.min_by("at", F.struct(-F.col("common"), "at")).alias("head"), F.count(F.lit(1)).alias("members"))
+    lists = work.write(entries.drop("common").join(heads.where("members > 1"), "key"), "lists")
+    fits = f"least(x.rest, y.rest) * {100 + percent} >= (x.n + y.n) * {percent}"
+
+    def pairs(found: DataFrame) -> DataFrame:
+        return found.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+    to_heads = lists.where("at != head").select(F.col("head").alias("x"), F.col("at").alias("y")).where(fits)
+    to_heads = work.write(pairs(to_heads), "to_heads")
+    links = work.write(_verified(to_heads, texts, width, percent), "links_to_heads")
     found = connected_components(links, work, "near_heads")
 
     # Only members that their list's first set does not reach are compared with the rest.
@@ -226,12 +241,11 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     )
     labelled = work.write(labelled, "labelled")
     of_head = labelled.where("at = head").select("key", F.col("part").alias("head_part"))
-    apart = labelled.where("at != head").join(of_head, "key").where("part != head_part")
-    apart = apart.select("key", F.col("at").alias("x"), F.col("part").alias("x_part"))
-    others = labelled.where("at != head").select("key", F.col("at").alias("y"), F.col("part").alias("y_part"))
-    rest = apart.join(others, "key").where("x_part != y_part").where(fits).where(f"y.n * 100 >= x.n * {percent}")
-    rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    rest = work.write(rest.distinct().join(pairs.union(pairs.select("b", "a")), ["a", "b"], "left_anti"), "apart")
+    others = labelled.where("at != head")
+    apart = others.join(of_head, "key").where("part != head_part").select("key", F.col("at").alias("x"), F.col("part").alias("x_part"))
+    others = others.select("key", F.col("at").alias("y"), F.col("part").alias("y_part"))
+    rest = pairs(apart.join(others, "key").where("x_part != y_part").where(fits))
+    rest = work.write(rest.join(to_heads, ["a", "b"], "left_anti"), "apart")
     more = work.write(_verified(rest, texts, width, percent), "links_apart")
     found = connected_components(links.union(more), work, "all")
 

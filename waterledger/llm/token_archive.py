@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waterledger.llm.idcoder import decode_ids, encode_ids
-from waterledger.llm.tokens import WordSplitter, WordTable, read_tokenizer
+from waterledger.llm.tokens import Column, WordSplitter, WordTable, read_tokenizer
 from waterledger.llm.wordhash import text_bytes, text_slices
 from waterledger.sources.tables import table_path
 from waterledger.sources.workspace import Workspace
@@ -39,32 +39,39 @@ class _Encoder:
     def __init__(self, text: str, end_id: int):
         self.splitter = WordSplitter(text)
         self.model = self.splitter.tokenizer.model
-        self.table = WordTable(self.word)
-        self.end = np.array([end_id], np.uint32).tobytes()
+        self.end_id = end_id
+        self.table = WordTable(self.word, self.clear)
 
-    def word(self, word: bytes) -> bytes:
+    def clear(self) -> None:
+        self.ids = Column()
+        self.ids.extend([self.end_id])
+
+    def word(self, word: bytes) -> int:
+        """Where the word's ids are kept, and how many, in one number."""
         pieces = self.splitter.pieces(word)
         ids = self.splitter.whole(word) if pieces is None else [
             token.id for piece in pieces for token in self.model.tokenize(piece)]
-        return np.array(ids, np.uint32).tobytes()
+        return self.ids.extend(ids) << 32 | len(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in turn, and the number of ids of each text."""
-        values, place, before = self.table.look_up(*text_bytes(texts))
-        place = np.insert(place, before[1:], len(values))
-        values.append(self.end)
-        sizes = np.fromiter(map(len, values), np.int64, len(values)) // 4
-        offsets = np.cumsum(sizes) - sizes
-        each = sizes[place]
+        words, before = self.table.look_up(*text_bytes(texts))
+        words = np.insert(words, before[1:], 1)  # the end id: at 0, of length 1
+        each = words & 0xFFFFFFFF
         running = np.concatenate([[0], np.cumsum(each)])
-        at = np.repeat(offsets[place] - running[:-1], each)
+        at = np.repeat((words >> 32) - running[:-1], each)
         at += np.arange(running[-1])
-        ids = np.frombuffer(b"".join(values), np.uint32)[at]
-        return ids, np.diff(running[before + np.arange(len(before))])
+        return self.ids.held[at].astype(np.uint32), np.diff(running[before + np.arange(len(before))])
+
+
+@lru_cache(maxsize=1)
+def _encoder(text: str, end_id: int) -> _Encoder:
+    """The worker's encoder, which keeps its known words from task to task."""
+    return _Encoder(text, end_id)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer, end_id: int, vocabulary: int) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(tokenizer.value, end_id)
+    encoder = _encoder(tokenizer.value, end_id)
     part, block, held, docs, lengths, waiting = 0, 0, [], [], [], 0
 
     def write() -> pa.RecordBatch:

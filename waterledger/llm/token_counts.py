@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -80,13 +80,19 @@ class MergeCounter:
         return total
 
 
+@lru_cache(maxsize=1)
+def _table(tokenizer: str) -> WordTable:
+    """The worker's counts of known words, kept from task to task."""
+    return WordTable(MergeCounter(tokenizer).word)
+
+
 def _count(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.RecordBatch]:
-    table = WordTable(MergeCounter(tokenizer.value).word)
+    table = _table(tokenizer.value)
     for batch in batches:
         for part in text_slices(batch, "text"):
             data, bounds = text_bytes(part.column("text"))
-            values, place, before = table.look_up(data, bounds)
-            running = np.concatenate([[0], np.cumsum(np.array(values, np.int64)[place])])
+            counts, before = table.look_up(data, bounds)
+            running = np.concatenate([[0], np.cumsum(counts)])
             yield pa.record_batch([part.column("doc_id"), pa.array(np.diff(bounds)),
                                    pa.array(np.diff(running[before]))], ["doc_id", "n_bytes", "n_tokens"])
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from waterledger.llm.wordhash import word_hashes
 
 WORD_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000  # entries a task keeps; the cache starts anew when full
+TABLE_SLOTS = 1 << 22  # of a task's table of known words
 
 _PLAIN = re.compile(r"([a-z]+)([.,;:!?*#$%&|()\"-]*)")  # one run of letters, one of signs
 
@@ -61,25 +61,74 @@ class WordSplitter:
         return self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
 
 
-class WordTable:
-    """A value for every distinct word, worked out by ``value`` once."""
+class Column:
+    """A growing array of integers."""
+
+    def __init__(self) -> None:
+        self.held, self.size = np.zeros(1 << 12, np.int64), 0
 
-    def __init__(self, value: Callable[[bytes], object]):
-        self.value = value
-        self.known: dict[int, object] = {}
+    def extend(self, values: list[int]) -> int:
+        """Add ``values``; returns where they start."""
+        start, self.size = self.size, self.size + len(values)
+        if self.size > len(self.held):
+            self.held = np.concatenate([self.held, np.zeros(self.size, np.int64)])
+        self.held[start : self.size] = values
+        return start
 
-    def look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
-        """For texts as ``wordhash.text_bytes`` gives them: the distinct words'
-        values, each word's place among them, and the words before each text."""
+
+class WordTable:
+    """An integer for every distinct word, worked out by ``value`` once.
+
+    Words are found by their hashes in an open-addressing table, all words of a
+    text at a time.  The table starts anew when it is full, and calls
+    ``cleared``."""
+
+    def __init__(self, value: Callable[[bytes], int], cleared: Callable[[], None] = lambda: None):
+        self.value, self.cleared = value, cleared
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.values, self.used = np.zeros(TABLE_SLOTS, np.uint64), np.zeros(TABLE_SLOTS, np.int64), 0
+        self.cleared()
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """Slot of each hash, or of the free slot where it would go."""
+        last = np.uint64(len(self.keys) - 1)
+        slots = (hashes & last).astype(np.int64)
+        open_rows = np.flatnonzero((self.keys[slots] != hashes) & (self.keys[slots] != 0))
+        while len(open_rows):
+            slots[open_rows] = (slots[open_rows] + 1) & int(last)
+            held = self.keys[slots[open_rows]]
+            open_rows = open_rows[(held != hashes[open_rows]) & (held != 0)]
+        return slots
+
+    def _insert(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        while len(hashes):
+            slots = self._slots(hashes)
+            self.keys[slots] = hashes
+            won = self.keys[slots] == hashes  # of new words that met in a slot, one got it
+            self.values[slots[won]] = values[won]
+            hashes, values = hashes[~won], values[~won]
+
+    def look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For texts as ``wordhash.text_bytes`` gives them: the value of each
+        word, and the number of words before each text."""
         hashes, starts, ends, before = word_hashes(data, bounds, fold_case=False)
-        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known, values = self.known, []
-        text = data.tobytes()
-        for key, start, end in zip(distinct.tolist(), starts[first].tolist(), ends[first].tolist()):
-            found = known.get(key)
-            if found is None:
-                found = known[key] = self.value(text[start:end])
-            values.append(found)
-        return values, place, before
+        hashes |= np.uint64(1 << 63)  # 0 marks a free slot
+        if self.used > TABLE_SLOTS // 2:
+            self._clear()
+        slots = self._slots(hashes)
+        new = np.flatnonzero(self.keys[slots] == 0)
+        if len(new):
+            fresh, first = np.unique(hashes[new], return_index=True)
+            text, first = data.tobytes(), new[first]
+            values = np.array([self.value(text[lo:hi]) for lo, hi in zip(starts[first].tolist(), ends[first].tolist())])
+            self.used += len(fresh)
+            if self.used > len(self.keys) * 3 // 4:  # one very long text with many words
+                held = self.keys != 0
+                fresh, values = np.concatenate([self.keys[held], fresh]), np.concatenate([self.values[held], values])
+                size = 1 << (2 * self.used).bit_length()
+                self.keys, self.values = np.zeros(size, np.uint64), np.zeros(size, np.int64)
+            self._insert(fresh, values)
+            slots = self._slots(hashes)
+        return self.values[slots], before
