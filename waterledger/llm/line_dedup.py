@@ -27,7 +27,7 @@ LEAST_WORDS = 5  # shorter lines repeat by nature and always stay
 
 
 def _words(line: Column) -> Column:
-    words = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    words = F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"[\x20\x09-\x0D]+")
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
@@ -89,11 +89,15 @@ def _earliest_near(texts: DataFrame, docs: DataFrame, work: Workspace) -> DataFr
     halves = texts.select("text", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
     close = halves.join(shared, "half").select("text").distinct()
-    firsts = texts.join(close, "text").select("text", F.col("first").alias("place"))
-    worded = _lines(docs).join(firsts, "place").select("text", "place", _words(F.col("content")).alias("words"))
-    worded = work.write(worded.where(F.xxhash64("words") == F.col("text")).dropDuplicates(["text"]), "worded")
-
-    variants = _variants(worded)
+    firsts = texts.join(close, "text").select("text", "first.doc_id", "first.line").alias("f")
+    # Plain columns sort faster than the struct.
+    lines = _lines(docs).select("place.doc_id", "place.line", "content").alias("l")
+    same = F.col("l.doc_id").eqNullSafe(F.col("f.doc_id")) & (F.col("l.line") == F.col("f.line"))
+    worded = lines.join(firsts, same).select("text", F.struct("l.doc_id", "l.line").alias("place"), _words(F.col("content")).alias("words"))
+    worded = work.write(worded, "candidates").where(F.xxhash64("words") == F.col("text")).dropDuplicates(["text"])
+    worded = work.write(worded, "worded")
+
+    variants = work.write(_variants(worded), "variants")
     # Lines with an equal variant at one position differ in that word alone, so the earliest serves all.
     changed = variants.select("text", "place", F.xxhash64("n", "at", "left").alias("key"))
     groups = changed.groupBy("key").agg(F.min("place").alias("near"), F.count(F.lit(1)).alias("lines")).where("lines > 1")

@@ -106,12 +106,13 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, Data
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
         .withColumn("count", (upper - lower).cast("long"))
         .withColumn("first", F.sum("count").over(Window.partitionBy("source").orderBy("shard")) - F.col("count"))
-        .where("count > 0")
+        .where("count > 0").repartition("source", "shard")  # from a row a source to many tasks
     )
     numbered = drawn.select("shard", "source", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
     numbered = numbered.withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))).where(F.col("pass") < MOST_PASSES)
     block = shuffled(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.coalesce("source", F.lit("")), F.col("pass"))
-    return placed, sources.drop("slots"), numbered.select("shard", "source", "pass", block.alias("block"))
+    slots = work.write(numbered.select("shard", "source", "pass", block.alias("block")), "slots")
+    return placed, sources.drop("slots"), slots
 
 
 def _taken_parts(placed: DataFrame, slots: DataFrame) -> DataFrame:
