@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from waterledger.config import BillingPeriod
 from waterledger.jobs import accounts, ledger
-from waterledger.sources.tables import read_table
+from waterledger.plans import billing
+from waterledger.sources.tables import Tables, read_table
 
 
 def test_unified_ledger_months_come_from_one_system(spark, odd_dir):
@@ -29,3 +32,29 @@ def test_mailing_addresses_keep_every_account(spark, odd_dir):
     acct = read_table(spark, odd_dir, "fwacmas")
     assert out.select("wacm_cust").distinct().count() == acct.select("wacm_cust").distinct().count()
     assert out.where(F.col("city").isNotNull() & (F.col("city") != F.upper("city"))).count() == 0
+
+
+def test_unified_ledger_counts_each_charge_and_read_once(spark, odd_dir, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    current = ledger.unified_ledger(spark, folder).where("source = 'current'")
+    t = Tables(spark, folder)
+    summary = billing.bill_charge_summary(t.fcihistf, t.fcihistv, t.fwacmas, t.ratemaster, BillingPeriod(20210301, 99991231))
+    charged = summary.select(sum(F.coalesce(c, F.lit(0)) for c in ("t0_amt_24", "t_use_amt", "t0_amt_34")).alias("amount"))
+    assert current.agg(F.sum("tot_rev")).first()[0] == charged.agg(F.sum("amount")).first()[0]
+    billed = summary.select("cihis_cust", "cihis_date", "service_seq").distinct()
+    reads = billing.block_usage(t.ciconsumptionhist, t.ciconsumptionhistblock, t.fwacmas)
+    measured = reads.join(billed, (reads.accountnumber == billed.cihis_cust) & (reads.billdate == billed.cihis_date)
+                          & (reads.servicenumbersequence == billed.service_seq))
+    assert current.where("mtr is not null").agg(F.sum("tot_use")).first()[0] == measured.where("device is not null").agg(F.sum("tot_use")).first()[0]
+    assert current.where("srvcid is not null").groupBy("srvcid").agg(F.count_distinct("prm").alias("n")).where("n > 1").count() == 0
+    assert current.where("cus is not null and units is not null").count() > 0
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_usage_stream_reads_a_ledger_folder(spark, odd_dir, tmp_path, by_month):
+    rows = read_table(spark, odd_dir, "ledger")
+    writer = rows.repartition(3).write.partitionBy("rym") if by_month else rows.repartition(3).write
+    writer.parquet(f"{tmp_path}/ledger.parquet")
+    expected = duck(odd_dir).execute(ledger.LEDGER_STREAM_MONTHLY_USAGE_SQL).fetchall()
+    got = ledger.ledger_stream_monthly_usage(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)

@@ -214,3 +214,35 @@ def test_command_line_runs_a_job_and_keeps_existing_output(spark, small_dir, scr
     for bad in ("billing_gaps", "profiles._private", "profiles.no_such_job"):
         with pytest.raises(ValueError):
             find_job(bad)
+
+
+def _failing(spark):
+    return spark.range(3).select(F.raise_error(F.lit("made up to fail")).cast("long").alias("id"))
+
+
+def test_failed_replacement_keeps_the_old_table(spark, scratch):
+    replace_table(spark, spark.range(2), "kept_table", f"{scratch}/kept")
+    with pytest.raises(Exception, match="made up to fail"):
+        replace_table(spark, _failing(spark), "kept_table", f"{scratch}/kept")
+    assert spark.table("kept_table").count() == 2
+    assert replace_table(spark, spark.range(5), "kept_table", f"{scratch}/kept").columns == ["ID"]
+    assert spark.table("kept_table").count() == 5
+
+
+def test_failed_export_leaves_no_readable_bundle(spark, scratch):
+    bundle_export(spark, [("a", spark.range(3))], scratch)
+    with pytest.raises(Exception, match="made up to fail"):
+        bundle_export(spark, [("a", spark.range(9)), ("b", _failing(spark))], scratch)
+    with pytest.raises(KeyError):
+        bundle_read(spark, scratch, "a")
+
+
+def test_csv_keeps_outer_spaces(spark, scratch):
+    rows = spark.createDataFrame([("RFLT ",), (" 100",), ("  ",), ("",), (None,)], "t string")
+    csv_write(rows, f"{scratch}/csv")
+    assert sorted(map(tuple, csv_read(spark, f"{scratch}/csv", rows.schema).collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_empty_table_in_partition_folders(spark, scratch):
+    empty = spark.range(0).selectExpr("id", "cast(id as string) part")
+    assert Workspace(spark, scratch).write(empty, "t", partition_by=["part"]).columns == ["id", "part"]

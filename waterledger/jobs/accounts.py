@@ -23,13 +23,14 @@ def bills_from_headers(headers: DataFrame) -> DataFrame:
 
 
 def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total payments and first and last bill date per customer."""
-    return accounts.customer_revenue(bills_from_headers(Tables(spark, base_dir).fcihistf))
+    """Total payments and first and last bill date per customer, largest total first."""
+    revenue = accounts.customer_revenue(bills_from_headers(Tables(spark, base_dir).fcihistf))
+    return revenue.orderBy(F.desc_nulls_last("total_profit_month"), "customernumber")
 
 
 def top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten customers with the largest payment totals."""
-    return accounts.top_customers(customer_revenue(spark, base_dir), k)
+    return accounts.top_customers(accounts.customer_revenue(bills_from_headers(Tables(spark, base_dir).fcihistf)), k)
 
 
 def premise_start_dates(spark: SparkSession, base_dir: str) -> DataFrame:

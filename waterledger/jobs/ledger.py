@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waterledger.config import CUTOVER_MONTH, BillingPeriod
@@ -13,7 +13,7 @@ from waterledger.jobs import reference_sql as _sql
 from waterledger.plans import billing
 from waterledger.plans.ledger_load import load_ledger_months
 from waterledger.sources.schemas import SCHEMAS
-from waterledger.sources.tables import Tables
+from waterledger.sources.tables import Tables, table_path
 from waterledger.sources.workspace import Workspace
 from waterledger.streaming.ledger_usage import run_monthly_usage_stream
 
@@ -36,10 +36,13 @@ def ledger_stream_monthly_usage(
     """Monthly billed use per utility from the ledger read as a stream of
     extract files, exact repeats counted once."""
     ws = Workspace.for_job(spark, "ledger_stream_monthly_usage", run_id)
+    # A ledger is one file, or a folder of part files, with or without month folders.
+    ledger = table_path(base_dir, "ledger")
+    source, files = (ledger, "*.parquet") if ws.is_folder(ledger) else (base_dir, "ledger.parquet")
     return run_monthly_usage_stream(
         spark,
-        base_dir,
-        "ledger.parquet",
+        source,
+        files,
         SCHEMAS["ledger"],
         ws.path("checkpoint"),
         ws.path("monthly_usage"),
@@ -61,10 +64,13 @@ def current_ledger_rows(
 ) -> DataFrame:
     """Current-system bills from the cutover month on, in the legacy layout.
 
-    Each charge-summary row (bill, service, rate) is matched to the meter
-    reads of the same premise, bill date and service sequence.  Legacy
+    One row per bill and service.  It carries the meter read of the same
+    account, bill date and service sequence; of several bills for one read,
+    the first carries it, so every charge and every read counts once.  Legacy
     columns map as: prm <- legacy premise (current / 10000, when exact),
-    srvcid <- service sequence, act <- account, mtr <- read device,
+    srvcid <- current premise * 10 + service sequence, act <- account,
+    cus <- customer-information number, units <- the account's dwelling
+    units, mtr <- read device,
     utl <- utility type, rate_sch <- schedule, rym/bld <- read bill date
     (the bill's own date without a read), dys <- billed days,
     tot_use <- read total (charged usage without a read), tot_rev <- fixed,
@@ -73,35 +79,48 @@ def current_ledger_rows(
     """
     period = BillingPeriod(start=cutover * 100 + 1, end=99991231)
     summary = billing.bill_charge_summary(headers, lines, accounts, rates, period)
-    usage = billing.block_usage_with_tiers(reads, blocks, accounts).select(
-        F.col("premiseid").alias("_r_prm"), F.col("billdate").alias("_r_date"),
-        F.col("servicenumbersequence").alias("_r_seq"), "device", "numberofdays",
-        F.col("tot_use").alias("_r_use"), "blkuse_1", "blkuse_2", "blkuse_3",
+    service = ["cihis_cust", "cihis_date", "service_seq"]
+    first = F.min(F.struct("rate", "utl_typ", "rsch"))
+    bills = summary.groupBy("acc_rn", "prm", "old_prm", *service).agg(
+        first.alias("rated"), F.sum("t_use").alias("t_use"),
+        F.sum(sum_nulls_as_zero(["t0_amt_24", "t_use_amt", "t0_amt_34"])).alias("amount"),
+    ).withColumn("carrier", F.row_number().over(Window.partitionBy(*service).orderBy("acc_rn")) == 1)
+    usage = billing.block_usage_with_tiers(reads, blocks, accounts).groupBy(
+        F.col("accountnumber").alias("_r_cust"), F.col("billdate").alias("_r_date"),
+        F.col("servicenumbersequence").alias("_r_seq"),
+    ).agg(
+        F.min("device").alias("device"), F.sum("numberofdays").cast("int").alias("numberofdays"),
+        F.sum("tot_use").alias("_r_use"), *[F.sum(f"blkuse_{n}").alias(f"blkuse_{n}") for n in (1, 2, 3)],
     )
-    joined = summary.join(
+    joined = bills.join(
         usage,
-        (summary["prm"] == usage["_r_prm"])
-        & (summary["cihis_date"] == usage["_r_date"])
-        & (summary["service_seq"] == usage["_r_seq"]),
+        (bills["cihis_cust"] == usage["_r_cust"])
+        & (bills["cihis_date"] == usage["_r_date"])
+        & (bills["service_seq"] == usage["_r_seq"])
+        & bills["carrier"],
         "left",
-    )
+    ).join(accounts.select(
+        F.col("wacm_cust").alias("_acct"), F.col("wacm_occupant_cis_no").alias("cus"), F.col("wacm_no_units").alias("units"),
+    ), F.col("cihis_cust") == F.col("_acct"), "left")
+    # A bill whose read another bill carries has no use of its own.
+    elsewhere = F.col("_r_use").isNull() & ~F.col("carrier")
     bill_day = F.coalesce(F.col("_r_date"), F.col("cihis_date"))
     rows = joined.select(
         exact_long("old_prm").alias("prm"),
-        F.col("service_seq").cast("long").alias("srvcid"),
+        (F.col("prm") * 10 + F.col("service_seq")).cast("long").alias("srvcid"),
         F.col("cihis_cust").alias("act"),
-        F.lit(None).cast("long").alias("cus"),
+        F.col("cus").cast("long").alias("cus"),
         F.col("device").alias("mtr"),
-        F.col("utl_typ").alias("utl"),
+        F.col("rated.utl_typ").alias("utl"),
         F.lit(None).cast("string").alias("ssize"),
         F.lit(None).cast("string").alias("rclass"),
-        F.col("rsch").alias("rate_sch"),
+        F.col("rated.rsch").alias("rate_sch"),
         (bill_day / 100).cast("int").alias("rym"),
         bill_day.cast("int").alias("bld"),
         F.col("numberofdays").alias("dys"),
-        F.lit(None).cast("int").alias("units"),
-        F.coalesce(F.col("_r_use"), F.col("t_use")).cast("decimal(18,3)").alias("tot_use"),
-        sum_nulls_as_zero(["t0_amt_24", "t_use_amt", "t0_amt_34"]).cast("decimal(18,2)").alias("tot_rev"),
+        F.col("units").cast("int").alias("units"),
+        F.when(~elsewhere, F.coalesce("_r_use", "t_use")).cast("decimal(18,3)").alias("tot_use"),
+        F.col("amount").cast("decimal(18,2)").alias("tot_rev"),
         F.col("blkuse_1").cast("decimal(18,3)").alias("t1_use"),
         F.col("blkuse_2").cast("decimal(18,3)").alias("t2_use"),
         F.col("blkuse_3").cast("decimal(18,3)").alias("t3_use"),

@@ -2,8 +2,9 @@
 
 A bundle publishes several results together, one dataset per member, plus
 a manifest listing members in order.  The manifest is written last, so a
-reader that finds it knows every member is complete; a bundle stopped
-half-way has no manifest and is not readable.
+reader that finds members in it knows that every member is complete.  A new
+export into the same folder empties the manifest first, so a bundle stopped
+half-way lists nothing and is not readable.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ def csv_write(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -65,6 +68,7 @@ def bundle_export(spark: SparkSession, members: Sequence[tuple[str, DataFrame]],
     if len(set(names)) != len(names) or MANIFEST in names:
         raise ValueError(f"member names must be unique and not {MANIFEST!r}: {names}")
     counts = []
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(f"{path}/{MANIFEST}")
     for position, (name, df) in enumerate(members, start=1):
         target = f"{path}/{name}"
         df.write.mode("overwrite").parquet(target)

@@ -83,6 +83,13 @@ class Workspace:
         """Whether table ``name`` was written completely."""
         return self._fs_exists(f"{self.path(name)}/_SUCCESS")
 
+    def is_folder(self, path: str) -> bool:
+        """Whether ``path`` is a folder rather than one file."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
@@ -103,7 +110,8 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.read(name).select(*(columns or df.columns))
+        # The frame's own schema: an empty table in partition folders has no file to take one from.
+        return self.read(name, df.schema).select(*(columns or df.columns))
 
     def snapshot(
         self,
