@@ -27,8 +27,7 @@ LEAST_WORDS = 5  # shorter lines repeat by nature and always stay
 
 
 def _words(line: Column) -> Column:
-    words = F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"[\x20\x09-\x0D]+")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"[\x20\x09-\x0D]+")
 
 
 def _lines(docs: DataFrame) -> DataFrame:

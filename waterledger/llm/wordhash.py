@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WINDOW = 1 << 18  # bytes hashed at a time, so temporary arrays stay in cache
-SLICE_BYTES = 4 << 20  # text handed out at a time by ``text_slices``
+SLICE_BYTES = 1 << 20  # text handed out at a time by ``text_slices``
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
