@@ -222,7 +222,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     # The set with the most common shingles comes first: of edited copies, the one edited least.
     heads = entries.groupBy("key").agg(
         F.min_by("at", F.struct(-F.col("common"), "at")).alias("head"), F.count(F.lit(1)).alias("members"))
-    lists = work.write(entries.drop("common").join(heads.where("members > 1"), "key"), "lists")
+    # With the same columns on both sides, Spark makes and shuffles the keys once.
+    lists = work.write(entries.join(heads.where("members > 1"), "key"), "lists")
     fits = f"least(x.rest, y.rest) * {100 + percent} >= (x.n + y.n) * {percent}"
 
     def pairs(found: DataFrame) -> DataFrame:
