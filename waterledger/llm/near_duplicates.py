@@ -219,11 +219,15 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     entries = keys.select("doc_id", "n", "common", F.inline("keys")).select(
         "key", F.struct("doc_id", "n", "rest").alias("at"), "common")
 
+    # Most keys belong to one set alone.  They are dropped by a plain count before anything else is known of a key;
+    # the count looks at every column, so that Spark makes and shuffles the sets' keys once for both sides.
+    whole = F.count_if(F.col("at").isNotNull() & (F.col("at.n") + F.col("at.rest") + F.col("common") >= 0))
+    repeated = entries.groupBy("key").agg(whole.alias("members")).where("members > 1")
+    shared = work.write(entries.join(repeated, "key", "left_semi"), "shared")
     # The set with the most common shingles comes first: of edited copies, the one edited least.
-    heads = entries.groupBy("key").agg(
+    heads = shared.groupBy("key").agg(
         F.min_by("at", F.struct(-F.col("common"), "at")).alias("head"), F.count(F.lit(1)).alias("members"))
-    # With the same columns on both sides, Spark makes and shuffles the keys once.
-    lists = work.write(entries.join(heads.where("members > 1"), "key"), "lists")
+    lists = work.write(shared.join(heads, "key"), "lists")
     fits = f"least(x.rest, y.rest) * {100 + percent} >= (x.n + y.n) * {percent}"
 
     def pairs(found: DataFrame) -> DataFrame:
