@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import uuid
 
 import pytest
 
 from tests.compare import duck, rows_of
 from waterledger.jobs import accounts, billing, classification, inventory, profiles, retrofit
 from waterledger.jobs.chain import InventoryChain
+from waterledger.plans import usage
 from waterledger.sources.tables import read_table
+from waterledger.sources.workspace import Workspace
 
 PURE_QUERIES = [
     inventory.service_inventory, inventory.archive_min_dates, inventory.date_history, inventory.join_fanout_report,
@@ -157,3 +160,35 @@ def test_billing_gaps_across_year_ends_and_repeats(spark):
     ledger = spark.createDataFrame(rows, "srvcid long, rym int")
     got = sorted(map(tuple, billing_gaps(ledger).collect()))
     assert got == [(1, 201912, 202001, 2), (1, 202004, 202006, 3)]
+
+
+def test_reports_reuse_a_finished_run(spark, small_dir, monkeypatch):
+    reports = [
+        classification.residential_split, classification.archive_presence_status, classification.date_history_status,
+        classification.inventory_stage_counts, retrofit.inventory_duplicates,
+    ]
+    run = f"reuse-{uuid.uuid4().hex}"
+    classification.lead_inventory(spark, small_dir, run_id=run)
+
+    def rebuilt(self, df, name, *args, **kwargs):
+        raise AssertionError(f"{name} is built again")
+
+    monkeypatch.setattr(Workspace, "write", rebuilt)
+    for report in reports:
+        assert report(spark, small_dir, run_id=run).count() >= 0
+
+
+def test_overlap_months_skip_other_months_in_both_scans(spark, small_dir):
+    plan = plan_text(profiles.system_overlap_months(spark, small_dir))
+    assert "GreaterThanOrEqual(rym,202101)" in plan and "LessThanOrEqual(rym,202112)" in plan
+    assert "GreaterThanOrEqual(cihis_date,20210100)" in plan and "LessThanOrEqual(cihis_date,20211299)" in plan
+
+
+def test_usage_report_scans_the_ledger_twice(spark, small_dir):
+    ledger = read_table(spark, small_dir, "ledger")
+    premises = ledger.selectExpr("prm * 10000 AS enquesta_p", "'a' AS study_group").distinct()
+    cohort = usage.prepare_cohort(premises)
+    plan = plan_text(usage.usage_report(usage.annual_usage(cohort, ledger.alias("l")), cohort, ledger), "simple")
+    # The cohort of this test is itself read from the ledger, with the premise number alone.
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "srvcid" in line]) == 1
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "tot_use" in line]) == 1

@@ -33,8 +33,3 @@ def least_strict(cols: Sequence[Column | str]) -> Column:
     for c in cs[1:]:
         all_set = all_set & c.isNotNull()
     return F.when(all_set, F.least(*cs))
-
-
-def in_codes(col: Column | str, codes: Sequence[str]) -> Column:
-    """Exact membership test (case and spaces count); null stays null."""
-    return col_of(col).isin(list(codes))

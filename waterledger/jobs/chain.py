@@ -28,6 +28,12 @@ class InventoryChain:
         self.tables = Tables(spark, base_dir)
         self.workspace = Workspace.for_job(spark, job, run_id)
 
+    @classmethod
+    def for_report(cls, spark: SparkSession, base_dir: str, report: str, run_id: str | None) -> "InventoryChain":
+        """The stages a report reads: those of the ``lead_inventory`` run
+        ``run_id``, or freshly built ones when none is named."""
+        return cls(spark, base_dir, job="lead_inventory" if run_id else report, run_id=run_id)
+
     # -- stage 1: inventory
     @cached_property
     def inventory(self) -> DataFrame:

@@ -12,21 +12,21 @@ from waterledger.operators.quality import split_counts
 from waterledger.plans import classification, inventory, retrofit
 
 
-def residential_split(spark: SparkSession, base_dir: str) -> DataFrame:
+def residential_split(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Retrofit-history rows grouped into residential and other."""
-    chain = InventoryChain(spark, base_dir, job="residential_split")
+    chain = InventoryChain.for_report(spark, base_dir, "residential_split", run_id)
     return classification.residential_split(chain.retrofit())
 
 
-def archive_presence_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_presence_status(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Residential services counted by whether the archive knows their premise."""
-    chain = InventoryChain(spark, base_dir, job="archive_presence_status")
+    chain = InventoryChain.for_report(spark, base_dir, "archive_presence_status", run_id)
     return classification.archive_presence_status(chain.residential())
 
 
-def date_history_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def date_history_status(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Earliest date evidence per residential service and its status."""
-    chain = InventoryChain(spark, base_dir, job="date_history_status")
+    chain = InventoryChain.for_report(spark, base_dir, "date_history_status", run_id)
     return chain.classified().select("prm", "service_id", "date_history_min", "date_history_status")
 
 
@@ -59,22 +59,20 @@ def lead_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classification_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether every split of the chain accounts for all of its rows."""
+    """Whether every split of the chain accounts for all of its rows.  Ledger
+    rows are counted from the span summary, which covers each of them."""
     chain = InventoryChain(spark, base_dir, job="classification_reconciliation")
-    t = chain.tables
-    svc_inv = inventory.service_inventory(
-        inventory.premise_addresses(inventory.eligible_premises(t.uprm), t.uprmaddr), t.uservice
-    )
+    retrofitted = chain.retrofit()
     return (
-        split_counts(svc_inv, inventory.is_active(), "active_retired")
-        .unionByName(split_counts(chain.retrofit(), classification.is_residential(), "residential"))
-        .unionByName(split_counts(t.ledger, retrofit.is_metered(), "flat_metered"))
+        split_counts(chain.inventory, inventory.is_active(), "active_retired")
+        .unionByName(split_counts(retrofitted, classification.is_residential(), "residential"))
+        .unionByName(split_counts(chain.spans, retrofit.is_metered(), "flat_metered", weight="rcnt_rym"))
     )
 
 
-def inventory_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def inventory_stage_counts(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Rows of each inventory stage, with a thousands-separated figure."""
-    chain = InventoryChain(spark, base_dir, job="inventory_stage_counts")
+    chain = InventoryChain.for_report(spark, base_dir, "inventory_stage_counts", run_id)
     t = chain.tables
     stages = [
         ("premises", t.uprm),

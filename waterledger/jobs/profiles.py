@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waterledger.jobs import reference_sql as _sql
 from waterledger.plans import profiles, usage
@@ -56,9 +57,13 @@ def cycle_billing_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def system_overlap_months(spark: SparkSession, base_dir: str, first: int = 202101, last: int = 202112) -> DataFrame:
-    """Months billed by the legacy ledger and the current system."""
+    """Months billed by the legacy ledger and the current system.  The month
+    range reaches both scans, so months outside it are skipped in the files."""
     t = Tables(spark, base_dir)
-    return profiles.system_overlap_months(profiles.month_grid(spark, first, last), t.ledger, t.fcihistf)
+    headers = t.fcihistf.where(F.col("cihis_date").between(first * 100, last * 100 + 99))
+    return profiles.system_overlap_months(
+        profiles.month_grid(spark, first, last), usage.ledger_period(t.ledger, first, last), headers
+    )
 
 
 def class_usage_trend(spark: SparkSession, base_dir: str) -> DataFrame:

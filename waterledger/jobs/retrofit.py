@@ -79,9 +79,9 @@ def meter_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrofit.meter_history(Tables(spark, base_dir).ledger)
 
 
-def inventory_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+def inventory_duplicates(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
     """Services that appear more than once in the retrofit history."""
-    chain = InventoryChain(spark, base_dir, job="inventory_duplicates")
+    chain = InventoryChain.for_report(spark, base_dir, "inventory_duplicates", run_id)
     return duplicate_groups(chain.retrofit(), ["prm", "service_id"])
 
 

@@ -26,15 +26,22 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     ).withColumn("unique", F.col("n_dup_keys") == 0)
 
 
-def split_counts(df: DataFrame, cond: Column, name: str) -> DataFrame:
+def split_counts(df: DataFrame, cond: Column, name: str, weight: str | None = None) -> DataFrame:
     """One row: how many rows a split sends to each side and how many it
-    loses to a null condition.  ``n_true + n_false + n_null = n_total``."""
+    loses to a null condition.  ``n_true + n_false + n_null = n_total``.
+    ``weight`` names a column with the number of rows that each row of an
+    already counted ``df`` stands for."""
+    rows = F.lit(1) if weight is None else F.col(weight)
+
+    def total(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, rows)), F.lit(0)).cast("long")
+
     return df.agg(
         F.lit(name).alias("split"),
-        F.count_if(cond).alias("n_true"),
-        F.count_if(~cond).alias("n_false"),
-        F.count_if(cond.isNull()).alias("n_null"),
-        F.count(F.lit(1)).alias("n_total"),
+        total(cond).alias("n_true"),
+        total(~cond).alias("n_false"),
+        total(cond.isNull()).alias("n_null"),
+        total(F.lit(True)).alias("n_total"),
     )
 
 

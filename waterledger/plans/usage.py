@@ -71,14 +71,14 @@ def usage_report(annual: DataFrame, cohort: DataFrame, ledger: DataFrame) -> Dat
     premise has had in any month, then the cohort's study group.
 
     The attribute sets are deduplicated before the pairing join and only
-    for premises in the report, so the join never fans out over raw ledger
-    rows.  A meter's totals repeat per attribute set: sum ``annual_usage``,
+    for premises of the cohort, so the join never fans out over raw ledger
+    rows, and the yearly use is computed once.  A meter's totals repeat per attribute set: sum ``annual_usage``,
     never this report.
     """
-    premises = annual.select(F.col("prm").alias("_a_prm")).distinct()
+    members = cohort_premises(cohort).select(F.col("_c_prm").alias("_a_prm"))
     attrs = (
         ledger.select(F.col("prm").alias("_l_prm"), "srvcid", "rclass", "ssize")
-        .join(premises, F.col("_l_prm") == F.col("_a_prm"), "left_semi")
+        .join(members, F.col("_l_prm") == F.col("_a_prm"), "left_semi")
         .distinct()
     )
     paired = annual.join(attrs, annual["prm"] == attrs["_l_prm"], "left").drop("_l_prm")

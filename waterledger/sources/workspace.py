@@ -12,7 +12,6 @@ The workspace lives under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -50,11 +49,6 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def source_key(*parts: str) -> str:
-    """Short stable key naming a run over the given inputs."""
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
-
-
 class Workspace:
     """Tables written by one run of a job, under ``root``."""
 
