@@ -21,7 +21,7 @@ import zlib
 import numpy as np
 
 MAGIC = b"TIDS"
-LANES = 4096
+LANES = 8192
 LEAST_STEPS = 64  # a small block gets fewer lanes, of at least so many ids
 _HEADER = "<4sIIII"  # magic, ids, lanes, vocabulary, CRC-32 of the ids
 
@@ -52,7 +52,7 @@ class _Model:
             self.seen = []
         share = self.counts * max(_SINGLES - self.vocabulary, self.vocabulary) // max(1, int(self.counts.sum()))
         self.start = np.concatenate([[0], np.cumsum(share + 1)])
-        self.at = np.repeat(np.arange(self.vocabulary, dtype=np.int32), share + 1)
+        self.width, self.at = share + 1, None
 
     def predict(self) -> None:
         """Set each lane's guesses and the widths of their intervals."""
@@ -69,24 +69,25 @@ class _Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's id lies in the lane's distribution, and its width."""
-        guessed = self.width_one + self.width_two
-        start = self.start[ids]
-        width = self.start[ids + 1] - start
-        start = start + guessed
-        one, two = (ids == self.one) & (self.width_one > 0), (ids == self.two) & (self.width_two > 0)
-        start = np.where(two, 0, np.where(one, self.width_two, start))
-        return start, np.where(two, self.width_two, np.where(one, self.width_one, width))
+        start = self.start[ids] + self.width_one + self.width_two
+        width = self.width[ids]
+        self.right = ids == self.one, ids == self.two
+        one, two = (np.flatnonzero(right & (guess > 0)) for right, guess in zip(self.right, (self.width_one, self.width_two)))
+        start[one], width[one] = self.width_two[one], self.width_one[one]
+        start[two], width[two] = 0, self.width_two[two]
+        return start, width
 
     def id_at(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds ``value``."""
+        if self.at is None:
+            self.at = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.width)
         single = value - self.width_one - self.width_two
         ids = self.at[np.maximum(single, 0)].astype(np.int64)
         return np.where(value < self.width_two, self.two, np.where(single < 0, self.one, ids))
 
     def learn(self, ids: np.ndarray) -> None:
         for order, guess in enumerate((self.one, self.two)):
-            right = guess == ids
-            context, age = self.contexts[order], self.ages[order]
+            right, context, age = self.right[order], self.contexts[order], self.ages[order]
             if self.step % 4 == 0 or self.step < 16:
                 tries = np.bincount(age[guess >= 0], minlength=_AGES)
                 held = np.bincount(age[right], minlength=_AGES)

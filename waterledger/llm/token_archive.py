@@ -1,6 +1,6 @@
 """Writing a corpus as compressed token ids, and reading it back.
 
-An archive is a Parquet table with one row per block of about two million ids.
+An archive is a Parquet table with one row per block of about four million ids.
 The ids of a block are coded by ``idcoder``; beside them stand the ids and token
 counts of its documents, so a reader can take single blocks, in any order, and
 knows where every document starts.  Documents are in ascending order of
@@ -27,7 +27,7 @@ from waterledger.sources.tables import table_path
 from waterledger.sources.workspace import Workspace
 
 END_ID = 1
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 22
 
 _BLOCK = "part int, block int, n_ids long, doc_ids array<long>, lengths array<long>, ids binary"
 _DOCUMENT = "doc_id long, part int, block int, place long, n_tokens long, ids_crc32 long"
