@@ -29,17 +29,21 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one centre or is a centre, never both."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("leaf")), F.struct(F.col("b").alias("node"), F.lit(0).alias("leaf")))))
+    nodes = ends.groupBy("node").agg(F.sum("leaf").alias("centres"), F.min("leaf").alias("leaf"))
+    return nodes.where("centres > 1 or (centres = 1 and leaf = 0)").count() == 0
+
+
 def connected_components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     """``(node, component)`` of every node of ``edges(a, b)`` that has a
     neighbour, where the component is its least node.  Loops ``a = b`` count
     for nothing; repeated edges and either direction are fine."""
-    current = work.write(edges.select("a", "b").where("a != b").distinct(), f"{name}_0")
-    last, rounds = None, 0
-    while True:
+    down = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current, rounds = work.write(down.distinct(), f"{name}_0"), 0
+    while not _are_stars(current):
         rounds += 1
         current = work.write(_star(_star(current, True), False), f"{name}_{rounds}")
-        fingerprint = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if fingerprint == last:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                current.select("b", "b").distinct())
-        last = fingerprint
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(current.select("b", "b").distinct())

@@ -27,7 +27,9 @@ LEAST_WORDS = 5  # shorter lines repeat by nature and always stay
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"[\x20\x09-\x0D]+")
+    for space in "\t\r\x0b\x0c":  # splitting at one character is much faster than at a pattern
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -252,7 +252,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     rest = pairs(apart.join(others, "key").where("x_part != y_part").where(fits))
     rest = work.write(rest.join(to_heads, ["a", "b"], "left_anti"), "apart")
     more = work.write(_verified(rest, texts, width, percent), "links_apart")
-    found = connected_components(links.union(more), work, "all")
+    found = connected_components(found.toDF("a", "b").union(more), work, "all")
 
     by_class = classes.join(found, classes["first_id"] == found["node"], "left").select(
         "high", "low", F.coalesce("component", "first_id").alias("component_id"))
