@@ -48,6 +48,11 @@ def test_unified_ledger_counts_each_charge_and_read_once(spark, odd_dir, data_di
     assert current.where("mtr is not null").agg(F.sum("tot_use")).first()[0] == measured.where("device is not null").agg(F.sum("tot_use")).first()[0]
     assert current.where("srvcid is not null").groupBy("srvcid").agg(F.count_distinct("prm").alias("n")).where("n > 1").count() == 0
     assert current.where("cus is not null and units is not null").count() > 0
+    read = current.where("mtr is not null and efd is not null")
+    assert read.count() > 0 and read.where("efd > edt").count() == 0
+    assert current.agg(F.sum("t0_amt")).first()[0] == summary.agg(F.sum("t0_amt_24")).first()[0]
+    tiers = read.select(sum(F.coalesce(f"t{n}_use", F.lit(0)) for n in range(1, 6)).alias("tiers"), "tot_use")
+    assert tiers.where("tiers != tot_use").count() == 0
 
 
 @pytest.mark.parametrize("by_month", [False, True])

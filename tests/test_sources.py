@@ -17,7 +17,7 @@ from waterledger.sources.files import bundle_export, bundle_read, csv_read, csv_
 from waterledger.sources.schemas import SCHEMAS
 from waterledger.sources.tables import read_table
 from waterledger.sources.workspace import Workspace
-from waterledger.streaming.ledger_usage import run_monthly_usage_stream
+from waterledger.streaming.ledger_usage import add_batch, monthly_usage, run_monthly_usage_stream
 
 
 def test_csv_round_trip(spark, scratch):
@@ -158,20 +158,17 @@ def test_inventory_chain_resumes_from_snapshots(spark, small_dir):
     assert counts.agg({"n": "sum"}).first()[0] == first.count()
 
 
-def test_repeats_collapse_within_batches_before_dedupe(spark):
-    from waterledger.streaming.ledger_usage import FINGERPRINT, drop_repeats_within_batches, row_fingerprint
-
-    hot = [(201801, "W", Decimal("1.500"))] * 30000
+def test_rows_of_repeated_and_replayed_batches_count_once(spark, scratch):
+    schema = "rym int, utl string, tot_use decimal(12,3)"
+    hot = [(201801, "W", Decimal("1.500"))] * 3000
     odd = [(None, "W", None), (201801, None, Decimal("1.500")), (None, "W", None), (201802, "S", Decimal("0"))]
-    rows = spark.createDataFrame(hot + odd, "rym int, utl string, tot_use decimal(12,3)").coalesce(1)
-    fingerprinted = rows.select("*", *row_fingerprint(rows.columns))
-    thinned = drop_repeats_within_batches(fingerprinted, FINGERPRINT)
-    # One partition: at most one copy of the hot row per Arrow batch.
-    per_batch = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
-    batches = -(-(len(hot) + len(odd)) // per_batch)
-    assert thinned.where(F.col("rym") == 201801).where(F.col("utl") == "W").count() <= batches
-    result = thinned.dropDuplicates(FINGERPRINT).drop(*FINGERPRINT)
-    assert sorted(map(tuple, result.collect()), key=str) == sorted(set(hot + odd), key=str)
+    late = [(201712, "W", Decimal("2.000")), (201801, "W", Decimal("4.000"))]
+    batches = [(0, hot + odd), (1, late + hot[:5]), (1, late + hot[:5]), (2, odd), (3, []), (4, odd[:1])]
+    for batch_id, rows in batches:  # batch 1 comes again, as after a restart
+        add_batch(spark.createDataFrame(rows, schema), batch_id, scratch)
+    assert sorted(map(tuple, monthly_usage(spark, scratch).collect()), key=str) == sorted([
+        (201801, "W", 2, Decimal("5.500")), (201801, None, 1, Decimal("1.500")), (None, "W", 1, None),
+        (201802, "S", 1, Decimal("0.000")), (201712, "W", 1, Decimal("2.000"))], key=str)
 
 
 def test_file_listing_matches_shell_globs(scratch):

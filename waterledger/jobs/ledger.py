@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waterledger.config import CUTOVER_MONTH, BillingPeriod
+from waterledger.config import CUTOVER_MONTH, TIERS, BillingPeriod
 from waterledger.functions.dates import month_is_valid
 from waterledger.functions.logic import sum_nulls_as_zero
 from waterledger.functions.numbers import exact_long
@@ -50,7 +50,9 @@ def ledger_stream_monthly_usage(
     )
 
 
-UNIFIED_COLUMNS = LEDGER_COLUMNS + ["source"]
+# Columns of the full ledger layout that the legacy extract leaves out: service dates, tiers and charges.
+CURRENT_COLUMNS = ["efd", "edt", "t4_use", "t5_use", "t0_amt", *[f"t{n}_amt" for n in TIERS]]
+UNIFIED_COLUMNS = LEDGER_COLUMNS + CURRENT_COLUMNS + ["source"]
 
 
 def current_ledger_rows(
@@ -74,15 +76,16 @@ def current_ledger_rows(
     utl <- utility type, rate_sch <- schedule, rym/bld <- read bill date
     (the bill's own date without a read), dys <- billed days,
     tot_use <- read total (charged usage without a read), tot_rev <- fixed,
-    usage and other charges, t1..t3_use <- first three tiers.  Columns with
-    no counterpart are null.
+    usage and other charges, t1..t5_use and t1..t5_amt <- the read's tiers,
+    efd and edt <- first and last day of the read, t0_amt <- fixed charges.
+    Columns with no counterpart are null.
     """
     period = BillingPeriod(start=cutover * 100 + 1, end=99991231)
     summary = billing.bill_charge_summary(headers, lines, accounts, rates, period)
     service = ["cihis_cust", "cihis_date", "service_seq"]
     first = F.min(F.struct("rate", "utl_typ", "rsch"))
     bills = summary.groupBy("acc_rn", "prm", "old_prm", *service).agg(
-        first.alias("rated"), F.sum("t_use").alias("t_use"),
+        first.alias("rated"), F.sum("t_use").alias("t_use"), F.sum("t0_amt_24").alias("fixed"),
         F.sum(sum_nulls_as_zero(["t0_amt_24", "t_use_amt", "t0_amt_34"])).alias("amount"),
     ).withColumn("carrier", F.row_number().over(Window.partitionBy(*service).orderBy("acc_rn")) == 1)
     usage = billing.block_usage_with_tiers(reads, blocks, accounts).groupBy(
@@ -90,7 +93,8 @@ def current_ledger_rows(
         F.col("servicenumbersequence").alias("_r_seq"),
     ).agg(
         F.min("device").alias("device"), F.sum("numberofdays").cast("int").alias("numberofdays"),
-        F.sum("tot_use").alias("_r_use"), *[F.sum(f"blkuse_{n}").alias(f"blkuse_{n}") for n in (1, 2, 3)],
+        F.min("fromdate").alias("fromdate"), F.max("todate").alias("todate"), F.sum("tot_use").alias("_r_use"),
+        *[F.sum(f"{kind}_{n}").alias(f"{kind}_{n}") for kind in ("blkuse", "blkamt") for n in TIERS],
     )
     joined = bills.join(
         usage,
@@ -121,9 +125,11 @@ def current_ledger_rows(
         F.col("units").cast("int").alias("units"),
         F.when(~elsewhere, F.coalesce("_r_use", "t_use")).cast("decimal(18,3)").alias("tot_use"),
         F.col("amount").cast("decimal(18,2)").alias("tot_rev"),
-        F.col("blkuse_1").cast("decimal(18,3)").alias("t1_use"),
-        F.col("blkuse_2").cast("decimal(18,3)").alias("t2_use"),
-        F.col("blkuse_3").cast("decimal(18,3)").alias("t3_use"),
+        F.col("fromdate").cast("int").alias("efd"),
+        F.col("todate").cast("int").alias("edt"),
+        F.col("fixed").cast("decimal(18,2)").alias("t0_amt"),
+        *[F.col(f"blkuse_{n}").cast("decimal(18,3)").alias(f"t{n}_use") for n in TIERS],
+        *[F.col(f"blkamt_{n}").cast("decimal(18,2)").alias(f"t{n}_amt") for n in TIERS],
     )
     return rows.where(F.col("rym") >= cutover).withColumn("source", F.lit("current"))
 
@@ -131,7 +137,8 @@ def current_ledger_rows(
 def unified_ledger(spark: SparkSession, base_dir: str, cutover: int = CUTOVER_MONTH) -> DataFrame:
     """One ledger across the billing-system migration: distinct legacy rows
     of valid months before ``cutover``, then current-system bills mapped to
-    the legacy layout from ``cutover`` on.  No month comes from both."""
+    the legacy layout from ``cutover`` on.  No month comes from both.  Legacy
+    rows have nulls in the columns that their extract leaves out."""
     t = Tables(spark, base_dir)
     legacy = (
         t.ledger.where(month_is_valid("rym") & (F.col("rym") < cutover))
@@ -141,7 +148,7 @@ def unified_ledger(spark: SparkSession, base_dir: str, cutover: int = CUTOVER_MO
     current = current_ledger_rows(
         t.fcihistf, t.fcihistv, t.fwacmas, t.ratemaster, t.ciconsumptionhist, t.ciconsumptionhistblock, cutover
     )
-    return legacy.select(*UNIFIED_COLUMNS).unionByName(current.select(*UNIFIED_COLUMNS))
+    return legacy.unionByName(current, allowMissingColumns=True).select(*UNIFIED_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,37 +1,29 @@
 """Monthly billed use per utility, kept current as ledger extracts arrive.
 
-Extract files are read as a file stream.  Every row is fingerprinted (128
-bits over its full content) and the stream drops fingerprints it has seen
-before, so a row loaded twice - in the same extract or in a later one -
-counts once.  Exact deduplication across all time needs one state entry per
-distinct row; the fingerprint keeps it at 16 bytes instead of the whole
-row, spread over the state-store partitions of all executors.  For very
-large ledgers use the RocksDB state store so that state lives on local
-disk, not in executor memory, and backfill history with the month load
-rather than the stream.  Months need no watermark: a late month simply updates its group.
-
-Copies of one row all hash to the same state partition.  So that a row
-repeated a billion times does not land whole in one task, each partition
-first drops repeated fingerprints within each of its Arrow batches (a
-stateless pass, no shuffle): the stateful step then sees at most one copy
-per batch.  Only the fingerprint and the columns the aggregate needs cross
-the shuffle.
-
-The aggregate is small (months x utilities), so every micro-batch writes
-it whole with ``foreachBatch``; a batch replayed after a restart rewrites
-the same table, and the checkpoint makes the source and the state resume
-exactly where they stopped.
+Extract files are read as a file stream, and a row loaded twice - in the same
+extract or in a later one - counts once.  What has been counted is kept in a
+table, not in streaming state, so memory does not grow with the ledger: each
+row's 128-bit fingerprint with its month.  A batch is compared only with
+earlier rows of the span of months that it holds; fingerprints are sorted by
+month within files, so Parquet skips the rest.
+
+Each batch writes its new rows, and their rows and use per month and utility,
+to folders of its own.  A batch replayed after a restart replaces these folders
+and is compared with earlier batches only, so it counts once as well.  Monthly
+usage is the sum over all batches.  A late month simply adds to its group.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FINGERPRINT = ["_fp1", "_fp2"]
 
+_COUNTED = "rym int, utl string, tot_use decimal(18,3), _fp1 long, _fp2 long"
+_USAGE = "rym int, utl string, n_rows long, use decimal(28,3)"
+
 
 def row_fingerprint(columns: list[str]) -> list[F.Column]:
     """A 128-bit fingerprint of the row: two differently seeded 64-bit
@@ -50,33 +42,28 @@ def row_fingerprint(columns: list[str]) -> list[F.Column]:
     ]
 
 
-def drop_repeats_within_batches(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the first row of each ``keys`` value within every Arrow batch of
-    every partition.  Stateless and shuffle-free, it is a combiner for a
-    later exact deduplication: repeats in different batches or partitions
-    remain for it to drop."""
-
-    # Defined here so that it travels with the task by value: Python
-    # workers need pyarrow, not this package.
-    def first_of_each_key(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if table.num_rows < 2:
-                yield batch
-                continue
-            index = table.append_column("_i", pa.array(range(table.num_rows), pa.int64()))
-            firsts = index.group_by(keys, use_threads=False).aggregate([("_i", "min")])
-            yield from table.take(firsts["_i_min"]).to_batches()
-
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+def add_batch(rows: DataFrame, batch_id: int, output: str) -> None:
+    """Count the rows of batch ``batch_id`` that no earlier batch held."""
+    spark = rows.sparkSession
+    new = rows.select(
+        "rym", "utl", F.col("tot_use").cast("decimal(18,3)").alias("tot_use"), *row_fingerprint(rows.columns),
+    ).dropDuplicates(FINGERPRINT)
+    if batch_id > 0:
+        first, last = rows.agg(F.min("rym"), F.max("rym")).first()
+        counted = spark.read.schema(f"{_COUNTED}, batch long").parquet(f"{output}/counted")
+        counted = counted.where((F.col("batch") < batch_id) & (F.col("rym").between(first, last) | F.col("rym").isNull()))
+        new = new.join(counted.select(*FINGERPRINT), FINGERPRINT, "left_anti").select(*new.columns)
+    folder = f"{output}/counted/batch={batch_id}"
+    new.sortWithinPartitions("rym").write.mode("overwrite").parquet(folder)
+    usage = spark.read.schema(_COUNTED).parquet(folder).groupBy("rym", "utl").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("tot_use").cast("decimal(28,3)").alias("use"))
+    usage.write.mode("overwrite").parquet(f"{output}/usage/batch={batch_id}")
 
 
-def monthly_usage(rows: DataFrame) -> DataFrame:
-    """Rows and use per (month, utility); nulls are group values."""
-    return rows.groupBy("rym", "utl").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("tot_use").alias("use"),
-    )
+def monthly_usage(spark: SparkSession, output: str) -> DataFrame:
+    """Rows and use per (month, utility) over all batches; nulls are group values."""
+    return spark.read.schema(_USAGE).parquet(f"{output}/usage").groupBy("rym", "utl").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("use").cast("decimal(28,3)").alias("use"))
 
 
 def run_monthly_usage_stream(
@@ -90,32 +77,18 @@ def run_monthly_usage_stream(
 ) -> DataFrame:
     """Process every extract file in ``source_dir`` whose name matches
     ``file_pattern`` (``availableNow`` trigger) and return the monthly
-    usage table at ``output``.  Calling it again with the same
+    usage kept under ``output``.  Calling it again with the same
     ``checkpoint`` only processes files that arrived since."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    columns = [f.name for f in schema.fields]
-    fingerprinted = stream.select("rym", "utl", "tot_use", *row_fingerprint(columns))
-    distinct_rows = (
-        drop_repeats_within_batches(fingerprinted, FINGERPRINT)
-        .dropDuplicates(FINGERPRINT)
-        .drop(*FINGERPRINT)
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
+    # Month folders put their column last; the declared order gives every layout the same fingerprints.
+    stream = reader.parquet(source_dir).select(*schema.names)
     query = (
-        monthly_usage(distinct_rows)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda rows, batch_id: add_batch(rows, batch_id, output))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output).select(
-        F.col("rym").cast("int"), "utl", F.col("n_rows").cast("long"), F.col("use").cast("decimal(28,3)")
-    )
+    return monthly_usage(spark, output)
