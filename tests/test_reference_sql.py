@@ -33,6 +33,7 @@ CASES = [
     (retrofit.latest_retired_service, retrofit.LATEST_RETIRED_SERVICE_SQL),
     (retrofit.retrofit_history, retrofit.RETROFIT_HISTORY_SQL),
     (retrofit.inventory_duplicates, retrofit.INVENTORY_DUPLICATES_SQL),
+    (retrofit.inventory_duplicate_rows, retrofit.INVENTORY_DUPLICATE_ROWS_SQL),
     (retrofit.service_retrofit_month, retrofit.SERVICE_RETROFIT_MONTH_SQL),
     (retrofit.meter_history, retrofit.METER_HISTORY_SQL),
     (retrofit.service_meter_changes, retrofit.SERVICE_METER_CHANGES_SQL),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waterledger.jobs import reference_sql as _sql
 from waterledger.jobs.chain import InventoryChain
 from waterledger.operators.quality import duplicate_groups
+from waterledger.operators.relational import duplicate_rows
 from waterledger.plans import retrofit
 from waterledger.plans.retrofit import FLAT_COLUMNS, HISTORY_COLUMNS, METERED_COLUMNS
 from waterledger.sources.tables import Tables
@@ -85,6 +86,12 @@ def inventory_duplicates(spark: SparkSession, base_dir: str, run_id: str | None
     return duplicate_groups(chain.retrofit(), ["prm", "service_id"])
 
 
+def inventory_duplicate_rows(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The retrofit-history rows of services that appear more than once."""
+    chain = InventoryChain.for_report(spark, base_dir, "inventory_duplicate_rows", run_id)
+    return duplicate_rows(chain.retrofit().select(*RETROFIT_OUTPUT), ["prm", "service_id"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 FLAT_RATE_SPANS_SQL = "WITH" + _sql.SPANS_CTE + """
@@ -133,6 +140,8 @@ INVENTORY_DUPLICATES_SQL = _PICK_CTE + """
 SELECT prm, service_id, count(*) AS n FROM retro GROUP BY prm, service_id HAVING count(*) > 1
 """
 
+INVENTORY_DUPLICATE_ROWS_SQL = RETROFIT_HISTORY_SQL + "QUALIFY count(*) OVER (PARTITION BY prm, service_id) > 1"
+
 SERVICE_RETROFIT_MONTH_SQL = f"""
 WITH m AS (
   SELECT DISTINCT srvcid, rym, rclass IN {_sql.METERED_LIST} AS metered
