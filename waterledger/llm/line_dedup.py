@@ -128,9 +128,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     long_enough = F.filter(F.array(_words(F.col("content"))), lambda words: F.size(words) >= LEAST_WORDS)
     lines = _lines(docs).select("place", F.explode(long_enough).alias("words"))
     lines = work.write(lines.select("place", F.xxhash64("words").alias("text"), _halves(F.col("words")).alias("halves")), "lines")
-    texts = work.write(lines.groupBy("text").agg(F.min("place").alias("first"), F.first("halves").alias("halves")), "texts")
+    texts = work.write(lines.groupBy("text").agg(F.min("place").alias("first"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("copies")),
+                       "texts")
     near = _earliest_near(texts, docs, work)
-    origins = texts.join(near, "text", "left").select("text", F.least("first", F.coalesce("near", "first")).alias("origin"))
+    repeated = texts.join(near, "text", "left").where("copies > 1 or near is not null")
+    origins = repeated.select("text", F.least("first", F.coalesce("near", "first")).alias("origin"))
     return lines.select("place", "text").join(origins, "text").where("place > origin").distinct().select(
         "place.doc_id", "place.line", F.col("origin.doc_id").alias("first_doc_id"), F.col("origin.line").alias("first_line"))
 
