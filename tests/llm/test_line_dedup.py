@@ -8,6 +8,8 @@ SCHEMA = "doc_id long, text string, line string"
 
 
 def near(a, b):
+    if min(len(a), len(b)) < 5:
+        return a == b
     if len(a) > len(b):
         a, b = b, a
     if len(a) == len(b):
@@ -17,7 +19,7 @@ def near(a, b):
 
 def brute_force(docs):
     lines = sorted((doc_id, k, line.split()) for doc_id, text, _ in docs if text is not None
-                   for k, line in enumerate(text.split("\n")) if len(line.split()) >= 5)
+                   for k, line in enumerate(text.split("\n")) if line.split())
     found = {}
     for i, (doc_id, k, own) in enumerate(lines):
         first = next(((d, n) for d, n, other in lines[:i] if near(own, other)), None)
@@ -28,12 +30,12 @@ def brute_force(docs):
 
 def test_equals_brute_force(spark):
     rng = random.Random(6)
-    bases = [[rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(n)] for n in (4, 5, 6, 7, 9, 12, 30) for _ in range(3)]
+    bases = [[rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(n)] for n in (1, 2, 4, 5, 6, 7, 9, 12, 30) for _ in range(3)]
 
     def edited(line):
         line = list(line)
         for _ in range(rng.choice((0, 0, 1, 1, 2))):
-            at = rng.randrange(len(line))
+            at = rng.randrange(len(line) or 1)
             line[at : at + rng.randint(0, 1)] = rng.choice(([], ["new"], ["other"]))
         return rng.choice((" ", "  ", "\t")).join(line)
 
@@ -55,3 +57,10 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(3, line, None), (3, line, None), (None, line, None)]
     assert [tuple(r) for r in repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [(3, 0, None, 0)]
     assert repeated_lines(spark.createDataFrame(rows[:2], SCHEMA)).collect() == []
+
+
+def test_short_lines_repeat_only_when_equal(spark):
+    rows = [(1, "All rights reserved.\n\nHome", None), (2, "All rights  reserved.\n\nHome\nAll rights waived.", None)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert {tuple(r) for r in repeated_lines(frame).collect()} == {(2, 0, 1, 0), (2, 2, 1, 2)}
+    assert {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()} == {1: rows[0][1], 2: "\nAll rights waived."}

@@ -1,7 +1,8 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus.
 
 Two lines are near copies when one changed, added or missing word makes them
-equal.  Such lines are found by their deletion neighbourhoods: a line stands for
+equal and both have at least five words; shorter lines repeat only when they are
+equal.  Near copies are found by their deletion neighbourhoods: a line stands for
 all variants of it with one word left out, and two near copies share a variant.
 Lines are compared by hashed keys:
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from waterledger.sources.tables import table_path
 from waterledger.sources.workspace import Workspace
 
-LEAST_WORDS = 5  # shorter lines repeat by nature and always stay
+LEAST_WORDS = 5  # in a shorter line, one other word often makes another meaning
 
 
 def _words(line: Column) -> Column:
@@ -120,14 +121,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     earliest line that is equal or one word away.
 
     Earlier means in a smaller ``doc_id``, or above in the same document.  Case
-    and signs count, white space does not.  Lines of fewer than five words are
-    never repeats; null and empty texts have no lines.  A null ``doc_id`` comes
+    and signs count, white space does not.  A line of fewer than five words
+    repeats only an equal one; blank lines are never repeats, and null and empty
+    texts have no lines.  A null ``doc_id`` comes
     before all others; rows that repeat a ``doc_id`` are one document."""
     work = Workspace.for_job(docs.sparkSession, "llm/line_dedup")
     # Choosing lines inside an array keeps Spark from splitting each line twice, for the choice and the hash.
-    long_enough = F.filter(F.array(_words(F.col("content"))), lambda words: F.size(words) >= LEAST_WORDS)
-    lines = _lines(docs).select("place", F.explode(long_enough).alias("words"))
-    lines = work.write(lines.select("place", F.xxhash64("words").alias("text"), _halves(F.col("words")).alias("halves")), "lines")
+    written = F.filter(F.array(_words(F.col("content"))), lambda words: F.size(words) > 0)
+    lines = _lines(docs).select("place", F.explode(written).alias("words"))
+    halves = F.when(F.size("words") >= LEAST_WORDS, _halves(F.col("words")))  # none: no near copies
+    lines = work.write(lines.select("place", F.xxhash64("words").alias("text"), halves.alias("halves")), "lines")
     texts = work.write(lines.groupBy("text").agg(F.min("place").alias("first"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("copies")),
                        "texts")
     near = _earliest_near(texts, docs, work)
