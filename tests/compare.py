@@ -11,6 +11,7 @@ import duckdb
 SOURCE_TABLES = (
     "uprm", "uprmaddr", "uservice", "scisban", "bhall", "ledger", "fwacmas", "fcihistf",
     "fcihistv", "ciconsumptionhist", "ciconsumptionhistblock", "ratemaster",
+    "fciaddr", "gisviewnew", "service_locations", "assessor",
 )
 
 

@@ -30,8 +30,9 @@ def test_unified_ledger_months_come_from_one_system(spark, odd_dir):
 def test_mailing_addresses_keep_every_account(spark, odd_dir):
     out = accounts.mailing_addresses(spark, odd_dir)
     acct = read_table(spark, odd_dir, "fwacmas")
-    assert out.select("wacm_cust").distinct().count() == acct.select("wacm_cust").distinct().count()
-    assert out.where(F.col("city").isNotNull() & (F.col("city") != F.upper("city"))).count() == 0
+    used = out.where("wacm_cust is not null")  # addresses of no account have rows too
+    assert used.select("wacm_cust").distinct().count() == acct.select("wacm_cust").distinct().count()
+    assert out.where(F.col("addr_city").isNotNull() & (F.col("addr_city") != F.upper("addr_city"))).count() == 0
 
 
 def test_unified_ledger_counts_each_charge_and_read_once(spark, odd_dir, data_dir):

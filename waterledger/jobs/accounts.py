@@ -55,9 +55,9 @@ def master_account_roots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mailing_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer account and mailing-address dimension of the current system."""
+    """Customer name and mailing-address dimension of the current system."""
     t = Tables(spark, base_dir)
-    return _mailing_addresses(t.uprmaddr, t.fwacmas)
+    return _mailing_addresses(t.fciaddr, t.fwacmas)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

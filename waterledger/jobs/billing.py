@@ -59,6 +59,11 @@ def billing_transactions(
     return ws.write(billing.billing_transactions(summary, usage), "billing_transactions")
 
 
+def premise_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """North and east map coordinates of every premise on the map."""
+    return billing.premise_coordinates(Tables(spark, base_dir).gisviewnew)
+
+
 def charge_line_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-first service dates of every charge line, parsed and checked."""
     return billing.charge_line_dates(Tables(spark, base_dir).fcihistv)

@@ -9,7 +9,7 @@ from waterledger.functions.dates import date_to_day_key
 from waterledger.jobs import reference_sql as _sql
 from waterledger.jobs.chain import InventoryChain, inventory_counts
 from waterledger.operators.quality import join_fanout
-from waterledger.plans import archive, classification, inventory
+from waterledger.plans import archive, classification, inventory, parcels
 from waterledger.plans.masters import archive_date_repair as _archive_date_repair
 from waterledger.plans.masters import large_pipe_flags as _large_pipe_flags
 from waterledger.plans.masters import service_address_dimension as _service_address_dimension
@@ -48,6 +48,13 @@ def base_inventory(spark: SparkSession, base_dir: str, run_id: str | None = None
     return inv
 
 
+def parcel_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active services with parcel number, subdivision and year built, one row per building."""
+    t = Tables(spark, base_dir)
+    active = InventoryChain(spark, base_dir, job="parcel_enrichment").active.drop("split")
+    return parcels.parcel_enrichment(active, t.service_locations, *parcels.assessor_records(t.assessor))
+
+
 def archive_min_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest archive install and service-start codes per active service's premise."""
     t = Tables(spark, base_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waterledger.config import CUTOVER_MONTH, TIERS, BillingPeriod
+from waterledger.config import CUTOVER_MONTH, PREMISE_SCALE, TIERS, BillingPeriod
 from waterledger.functions.dates import month_is_valid
 from waterledger.functions.logic import sum_nulls_as_zero
 from waterledger.functions.numbers import exact_long
@@ -52,7 +52,7 @@ def ledger_stream_monthly_usage(
 
 # Columns of the full ledger layout that the legacy extract leaves out: service dates, tiers and charges.
 CURRENT_COLUMNS = ["efd", "edt", "t4_use", "t5_use", "t0_amt", *[f"t{n}_amt" for n in TIERS]]
-UNIFIED_COLUMNS = LEDGER_COLUMNS + CURRENT_COLUMNS + ["source"]
+UNIFIED_COLUMNS = LEDGER_COLUMNS + CURRENT_COLUMNS + ["lng", "lat", "source"]
 
 
 def current_ledger_rows(
@@ -78,6 +78,7 @@ def current_ledger_rows(
     tot_use <- read total (charged usage without a read), tot_rev <- fixed,
     usage and other charges, t1..t5_use and t1..t5_amt <- the read's tiers,
     efd and edt <- first and last day of the read, t0_amt <- fixed charges.
+    premiseid is the current premise, which map positions go by.
     Columns with no counterpart are null.
     """
     period = BillingPeriod(start=cutover * 100 + 1, end=99991231)
@@ -110,6 +111,7 @@ def current_ledger_rows(
     elsewhere = F.col("_r_use").isNull() & ~F.col("carrier")
     bill_day = F.coalesce(F.col("_r_date"), F.col("cihis_date"))
     rows = joined.select(
+        F.col("prm").cast("long").alias("premiseid"),
         exact_long("old_prm").alias("prm"),
         (F.col("prm") * 10 + F.col("service_seq")).cast("long").alias("srvcid"),
         F.col("cihis_cust").alias("act"),
@@ -138,17 +140,20 @@ def unified_ledger(spark: SparkSession, base_dir: str, cutover: int = CUTOVER_MO
     """One ledger across the billing-system migration: distinct legacy rows
     of valid months before ``cutover``, then current-system bills mapped to
     the legacy layout from ``cutover`` on.  No month comes from both.  Legacy
-    rows have nulls in the columns that their extract leaves out."""
+    rows have nulls in the columns that their extract leaves out.  ``lng`` and
+    ``lat`` are the premise's east and north map coordinates."""
     t = Tables(spark, base_dir)
     legacy = (
         t.ledger.where(month_is_valid("rym") & (F.col("rym") < cutover))
         .distinct()
         .withColumn("source", F.lit("legacy"))
+        .withColumn("premiseid", F.try_multiply("prm", F.lit(PREMISE_SCALE)))
     )
     current = current_ledger_rows(
         t.fcihistf, t.fcihistv, t.fwacmas, t.ratemaster, t.ciconsumptionhist, t.ciconsumptionhistblock, cutover
     )
-    return legacy.unionByName(current, allowMissingColumns=True).select(*UNIFIED_COLUMNS)
+    places = billing.premise_coordinates(t.gisviewnew).withColumnsRenamed({"east": "lng", "north": "lat"})
+    return legacy.unionByName(current, allowMissingColumns=True).join(places, "premiseid", "left").select(*UNIFIED_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

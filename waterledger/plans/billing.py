@@ -288,10 +288,11 @@ def work_order_charges(lines: DataFrame, headers: DataFrame, accounts: DataFrame
 
 def premise_coordinates(gis: DataFrame) -> DataFrame:
     """Premise id with north and east map coordinates, one row per premise
-    (the smallest pair when a premise has several)."""
-    return gis.groupBy("premiseid").agg(
-        F.min(F.struct("mapcoordinatesnorth_cmtr", "mapcoordinateseast_cmtr")).alias("_c")
-    ).select(
+    (the smallest pair when a premise has several).  Both are null for a
+    premise not yet surveyed, which the map records as 0, 0."""
+    north, east = F.col("mapcoordinatesnorth_cmtr"), F.col("mapcoordinateseast_cmtr")
+    surveyed = F.when(north.isNotNull() & east.isNotNull() & ((north != 0) | (east != 0)), F.struct(north, east))
+    return gis.where(F.col("premiseid").isNotNull()).groupBy("premiseid").agg(F.min(surveyed).alias("_c")).select(
         "premiseid",
         F.col("_c.mapcoordinatesnorth_cmtr").alias("north"),
         F.col("_c.mapcoordinateseast_cmtr").alias("east"),

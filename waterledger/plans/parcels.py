@@ -11,11 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waterledger.functions.text import squeeze_space
+
+PARCEL, BUILDING = 1, 2  # record types of the assessor's file
+
 
 def _equal(left: F.Column, right: F.Column, null_keys_match: bool) -> F.Column:
     return left.eqNullSafe(right) if null_keys_match else left == right
 
 
+def assessor_records(assessor: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parcels (``parcelid``, ``apn``, ``subdivision``) and buildings
+    (``parcelid``, ``yearblt``) of the assessor's combined file.  Subdivisions
+    are tidied and upper-cased, an empty one and an unknown year (0) are null,
+    and repeated records count once."""
+    subdivision = F.nullif(F.upper(squeeze_space("subdivision")), F.lit(""))
+    parcels = assessor.where(F.col("rectype") == PARCEL).select("parcelid", "apn", subdivision.alias("subdivision"))
+    buildings = assessor.where(F.col("rectype") == BUILDING).select(
+        "parcelid", F.nullif("yearblt", F.lit(0)).alias("yearblt"))
+    return parcels.distinct(), buildings.distinct()
+
+
 def parcel_enrichment(
     active: DataFrame,
     locations: DataFrame,

@@ -89,6 +89,24 @@ SCHEMAS: dict[str, T.StructType] = {
         ("consumptionhistid", L), ("readsequence", I), ("blocknumber", I),
         ("blockusage", VOLUME), ("blockamount", MONEY), ("blockrate", UNIT_RATE),
     ),
+    # Customer names and mailing addresses of the current system.
+    "fciaddr": _schema(
+        ("acc_rn", L), ("addr_comp", I), ("addr_cis_no", L), ("addr_seq_no", I),
+        ("addr_first_name", S), ("addr_middle_name", S), ("addr_last_name", S),
+        ("addr_mailing_name", S), ("addr_address_1", S), ("addr_city", S),
+        ("addr_state", S), ("addr_zip_code", S),
+    ),
+    # Map position of current-system premises.
+    "gisviewnew": _schema(
+        ("premiseid", L), ("mapcoordinatesnorth_cmtr", T.DoubleType()),
+        ("mapcoordinateseast_cmtr", T.DoubleType()),
+    ),
+    # Parcel of each service line.
+    "service_locations": _schema(("srvcid", L), ("apn", L)),
+    # The assessor's parcel (type 1) and building (type 2) records.
+    "assessor": _schema(
+        ("parcelid", L), ("rectype", I), ("apn", L), ("subdivision", S), ("yearblt", I),
+    ),
     # Rate master with rate schedules.
     "ratemaster": _schema(
         ("ratekindid", I), ("rate", I), ("application", I),

@@ -89,3 +89,19 @@ class Tables:
     @cached_property
     def ratemaster(self) -> DataFrame:
         return self.table("ratemaster")
+
+    @cached_property
+    def fciaddr(self) -> DataFrame:
+        return self.table("fciaddr")
+
+    @cached_property
+    def gisviewnew(self) -> DataFrame:
+        return self.table("gisviewnew")
+
+    @cached_property
+    def service_locations(self) -> DataFrame:
+        return self.table("service_locations")
+
+    @cached_property
+    def assessor(self) -> DataFrame:
+        return self.table("assessor")
