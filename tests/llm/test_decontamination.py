@@ -12,17 +12,22 @@ def words(text):
     return [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
 
 
+def holds(own, item):
+    for at in range(-len(item), len(own)):
+        same = [[0 <= at + k + move < len(own) and own[at + k + move] == word for k, word in enumerate(item)] for move in (0, -1, 1)]
+        least = min(len(item), 13)
+        if sum(same[0]) >= 0.8 * least and any(
+                sum(same[0][a:b]) >= 0.8 * (b - a) for a in range(len(item)) for b in range(a + least, len(item) + 1)):
+            return True
+        if 11 <= len(item) <= 25 and any(
+                sum(same[0][:k] + moved[k:]) >= 0.8 * len(item) for moved in same[1:] for k in range(len(item) + 1)):
+            return True
+    return False
+
+
 def brute_force(docs, items):
-    found = set()
-    for doc_id, text, _ in docs:
-        own = words(text)
-        for item_id, passage, _ in items:
-            item = words(passage)
-            for at in range(-len(item), len(own)):
-                same = sum(0 <= at + k < len(own) and own[at + k] == word for k, word in enumerate(item))
-                if len(item) >= 3 and same >= 0.8 * len(item):
-                    found.add((doc_id, item_id))
-    return found
+    passages = [(item_id, words(text)) for item_id, text, _ in items]
+    return {(doc_id, item_id) for doc_id, text, _ in docs for item_id, item in passages if len(item) >= 3 and holds(words(text), item)}
 
 
 def test_planted_passages(spark):
@@ -56,3 +61,17 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c", None)], DOCS), spark.createDataFrame([(1, "a b c", None)], ITEMS)
     assert passages_found(docs.limit(0), items).collect() == passages_found(docs, items.limit(0)).collect() == []
     assert passages_found(docs, items).count() == 1
+
+
+def test_parts_and_passages_with_a_word_more_or_less(spark):
+    word = lambda n: " ".join(f"w{n}x{k}" for k in range(n)).split()
+    items = {n: word(n) for n in (5, 14, 21, 40, 200)}
+    docs = [(1, items[200][20:170]), (2, items[40][:20] + ["new"] + items[40][20:]), (3, items[14][:7] + ["new"] + items[14][7:]),
+            (4, items[21][:10] + items[21][11:]), (6, items[200][20:30]),
+            (7, [w if k % 5 != 4 and k != 1 else "new" for k, w in enumerate(items[40][:12])]),
+            (8, ["new" if k in (3, 8, 12, 17) else w for k, w in enumerate(items[21])])]
+    docs = [(i, " ".join(["start"] * 3 + text + ["end"] * 3), None) for i, text in docs]
+    frame = spark.createDataFrame([(n, " ".join(item), None) for n, item in items.items()], ITEMS)
+    found = {(r.doc_id, r.item_id): r for r in passages_found(spark.createDataFrame(docs, DOCS), frame).collect()}
+    assert set(found) == {(1, 200), (2, 40), (3, 14), (4, 21), (8, 21)}
+    assert found[3, 14].same_words == 14 and found[1, 200].same_words == 150

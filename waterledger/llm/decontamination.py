@@ -1,25 +1,35 @@
 """Finding benchmark passages in documents, word substitutions included.
 
-Words of both sides become hashes.  At every position, each of three fixed masks
-picks six of ten words and ignores the others; the hash of those is a key, so a
-changed word only costs the keys whose mask picks it.  Documents' keys are joined
-with the keys of the benchmark, and every hit puts a passage at one place in a
-document, where all of its words are compared.  A document holds a passage if at
-least four in five words agree.
+Words of both sides become hashes.  Documents' keys, hashes of a few words at each
+position, are joined with the keys of the benchmark, and every hit puts a passage
+at one place in a document, where all of its words are compared.  A document holds
+a passage if at least four in five words agree
+
+* over any stretch of at least 13 words of the passage, or all of a shorter one, or
+* over all of a passage of 11 to 25 words, with one word added or left out.
+
+In a longer passage with an added or missing word, a stretch on one side of it
+shows.  The keys are chosen so that hardly any such place goes without a hit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waterledger.operators.broadcast import broadcast_if_small
 from waterledger.sources.tables import table_path
 
-MASKS = ((0, 1, 2, 4, 7, 9), (0, 1, 4, 5, 8, 9), (0, 2, 3, 5, 6, 9))
-SHORT_MASK = (0, 1, 2)  # for passages too short for the masks
-SHORTEST = 3
 SHARE = 0.8
+STRETCH = 13  # words that show a leak, however long the passage
+SHIFTED = (11, 2 * STRETCH - 1)  # lengths of passages that are also compared with one word added or left out
+SHORTEST = 3
+# Words of each key, and the shortest and longest passages that need it.  With one in five words
+# changed, four in a row stay in every stretch of 13 words or more, but for one of 15, which the
+# second key finds; three stay in shorter passages, but for those of five words.
+KEYS = (((0, 1, 2, 3), STRETCH, None), ((0, 1, 4, 5, 8, 9), STRETCH, None), ((0, 1, 2), SHORTEST, SHIFTED[1]))
 
 
 def _word_hashes(text: Column) -> Column:
@@ -27,47 +37,101 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def _keys(words: Column, at: Column, masks) -> Column:
-    """The masks' keys at a position; null where a mask goes over the end."""
+def _keys(words: Column, at: Column, needed: Callable[[int, int | None], Column]) -> Column:
+    """The keys at a position; null where one isn't needed or goes over the end."""
     return F.array(*[
-        F.when(at + mask[-1] < F.size(words), F.xxhash64(F.lit(number), *[F.get(words, at + step) for step in mask]))
-        for number, mask in masks])
+        F.when(needed(least, most) & (at + steps[-1] < F.size(words)),
+               F.xxhash64(F.lit(number), *[F.get(words, at + step) for step in steps]))
+        for number, (steps, least, most) in enumerate(KEYS)])
+
+
+def _longest_stretch(agree: Column) -> Column:
+    """Begin and length of the longest stretch of ``agree`` with at least four in
+    five true.
+
+    True counts 1 and false -4, so a stretch is good if the running sum ends no
+    lower than it began; ``lows`` holds where the sum first fell to 0, -1, -2..."""
+    start = F.struct(F.lit(0).alias("sum"), F.lit(0).alias("at"), F.array(F.lit(0)).alias("lows"),
+                     F.lit(0).alias("begin"), F.lit(0).alias("length"))
+
+    def add(x: Column, same: Column) -> Column:
+        total, at = x["sum"] + F.when(same, 1).otherwise(-4), x["at"] + 1
+        more = -total - F.size(x["lows"]) + 1
+        begin = F.when(total >= 0, 0).otherwise(F.coalesce(F.get(x["lows"], -total), at))
+        longer = at - begin > x["length"]
+        return F.struct(
+            total.alias("sum"), at.alias("at"),
+            F.when(more > 0, F.concat(x["lows"], F.array_repeat(at, more))).otherwise(x["lows"]).alias("lows"),
+            F.when(longer, begin).otherwise(x["begin"]).alias("begin"),
+            F.when(longer, at - begin).otherwise(x["length"]).alias("length"))
+
+    return F.aggregate(agree, start, add, lambda x: F.struct(x["begin"], x["length"]))
+
+
+def _same_shifted(agree: Column) -> Column:
+    """The most words that agree if the document's words move by one place, once,
+    from some word of the passage on or up to it."""
+    names = ["here", "before", "after", "to_before", "to_after", "from_before", "from_after"]
+    start = F.struct(*[F.lit(0).alias(name) for name in names])
+
+    def add(x: Column, same: Column) -> Column:
+        count = {name: same[name].cast("int") for name in names[:3]}
+        totals = [x[name] + count[name] for name in names[:3]]
+        totals += [F.greatest(x[f"to_{side}"], x["here"]) + count[side] for side in names[1:3]]
+        totals += [F.greatest(x[f"from_{side}"], x[side]) + count["here"] for side in names[1:3]]
+        return F.struct(*[total.alias(name) for name, total in zip(names, totals)])
+
+    return F.aggregate(agree, start, add, lambda x: F.greatest(*[x[name] for name in names if name not in names[1:3]]))
 
 
-def passages_found(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
+def passages_found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark passages in documents: ``doc_id``, ``item_id``, ``first_word``
-    (where in the document the passage begins, in words from 0), ``same_words``
-    and ``item_words``, one row for each document and passage at its best place.
+    (where in the document the shared words begin, in words from 0),
+    ``same_words`` (how many agree) and ``item_words``, one row for each document
+    and passage at its best place.
 
     ``docs`` holds ``doc_id`` and ``text``, ``benchmark`` holds ``item_id`` and
     ``text``.  Words are runs of letters and digits, in any case.  A passage of
     fewer than three words, a null text and an empty one match nothing.  Rows
     without a ``doc_id`` are searched like others; repeated rows count as one."""
-    masks = list(enumerate(MASKS))
-    span = max(mask[-1] for mask in MASKS) + 1
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("passage"))
     items = broadcast_if_small(items.where(F.size("passage") >= SHORTEST).distinct())
-    short = [(len(masks), SHORT_MASK)]
+    size = F.size("passage")
     places = items.select("item_id", "passage", F.posexplode("passage").alias("item_at", "_"))
-    # A passage with room for only a few masks also gets keys of three words in a row.
-    item_keys = F.when(F.size("passage") < 2 * span, F.concat(
-        _keys(F.col("passage"), F.col("item_at"), masks), _keys(F.col("passage"), F.col("item_at"), short),
-    )).otherwise(_keys(F.col("passage"), F.col("item_at"), masks))
-    seeds = places.select("item_id", "item_at", F.explode(item_keys).alias("key")).where("key is not null").distinct()
-    seeds = broadcast_if_small(seeds)
+    keys = _keys(F.col("passage"), F.col("item_at"), lambda least, most: size >= least if most is None else size.between(least, most))
+    seeds = places.select("item_id", "item_at", F.explode(keys).alias("key")).where("key is not null").distinct()
+    seeds = broadcast_if_small(seeds.withColumnRenamed("item_id", "_item"))
 
     texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
     positions = texts.select("doc_id", "words", F.posexplode("words").alias("at", "_"))
-    keyed = positions.select("doc_id", "words", "at", F.explode(_keys(F.col("words"), F.col("at"), masks + short)).alias("key"))
-    begins = F.col("at") - F.col("item_at")
-    hits = keyed.join(seeds, "key").select("doc_id", "words", begins.alias("first_word"), "item_id").join(items, "item_id")
-    same = F.size(F.filter(
-        F.transform("passage", lambda word, k: F.coalesce(F.when(
-            k + F.col("first_word") >= 0, F.get("words", k + F.col("first_word"))) == word, F.lit(False))),
-        lambda equal: equal))
-    checked = hits.select("doc_id", "item_id", "first_word", same.alias("same_words"), F.size("passage").alias("item_words"))
+    keys = _keys(F.col("words"), F.col("at"), lambda least, most: F.lit(True))
+    keyed = positions.select("doc_id", "words", "at", F.explode(keys).alias("key"))
+    hits = keyed.join(seeds, "key").select("doc_id", "words", (F.col("at") - F.col("item_at")).alias("begin"), "_item")
+    hits = hits.join(items, F.col("_item") == F.col("item_id"))
+
+    def same(word: Column, at: Column) -> Column:
+        return F.coalesce(F.get("words", F.col("begin") + at) == word, F.lit(False))
+
+    agree = F.transform("passage", lambda word, k: F.struct(
+        same(word, k).alias("here"), same(word, k - 1).alias("before"), same(word, k + 1).alias("after")))
+    # Most hits are chance; those with too few words in reach end here, the others are compared once a place.
+    compared = hits.select("doc_id", "item_id", "begin", agree.alias("agree"))
+    near = F.size(F.filter("agree", lambda x: x["here"] | x["before"] | x["after"]))
+    compared = compared.where(near >= SHARE * F.least(F.size("agree"), F.lit(STRETCH))).distinct()
+
+    here = F.transform("agree", lambda x: x["here"])
+    size = F.size("agree")
+    measured = compared.select(
+        "doc_id", "item_id", "begin", size.alias("item_words"), here.alias("here"), _longest_stretch(here).alias("stretch"),
+        F.when(size.between(*SHIFTED), _same_shifted(F.col("agree"))).otherwise(0).alias("shifted"))
+    long_enough = F.col("stretch.length") >= F.least("item_words", F.lit(STRETCH))
+    in_stretch = F.size(F.filter(F.slice("here", F.col("stretch.begin") + 1, F.col("stretch.length")), lambda x: x))
+    whole = F.col("shifted") >= SHARE * F.col("item_words")
+    found = measured.where(long_enough | whole).select(
+        "doc_id", "item_id", "item_words",
+        F.greatest(F.when(whole, F.col("shifted")), F.when(long_enough, in_stretch)).alias("same_words"),
+        F.greatest(F.col("begin") + F.when(whole, 0).otherwise(F.col("stretch.begin")), F.lit(0)).alias("first_word"))
     best = F.struct("same_words", -F.col("first_word"), "item_words")
-    found = checked.where(F.col("same_words") >= share * F.col("item_words"))
     return found.groupBy("doc_id", "item_id").agg(F.max(best).alias("best")).select(
         "doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.same_words", "best.item_words")
 
