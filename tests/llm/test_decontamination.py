@@ -1,9 +1,10 @@
 """Planted benchmark passages, with substitutions, against a direct search."""
 
+import itertools
 import random
 import re
 
-from waterledger.llm.decontamination import drop_contaminated, passages_found
+from waterledger.llm.decontamination import KEYS, drop_contaminated, passages_found
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id string"
 
@@ -67,11 +68,19 @@ def test_parts_and_passages_with_a_word_more_or_less(spark):
     word = lambda n: " ".join(f"w{n}x{k}" for k in range(n)).split()
     items = {n: word(n) for n in (5, 14, 21, 40, 200)}
     docs = [(1, items[200][20:170]), (2, items[40][:20] + ["new"] + items[40][20:]), (3, items[14][:7] + ["new"] + items[14][7:]),
-            (4, items[21][:10] + items[21][11:]), (6, items[200][20:30]),
+            (4, items[21][:10] + items[21][11:]), (5, items[5][:2] + ["new"] + items[5][3:]), (6, items[200][20:30]),
             (7, [w if k % 5 != 4 and k != 1 else "new" for k, w in enumerate(items[40][:12])]),
             (8, ["new" if k in (3, 8, 12, 17) else w for k, w in enumerate(items[21])])]
     docs = [(i, " ".join(["start"] * 3 + text + ["end"] * 3), None) for i, text in docs]
-    frame = spark.createDataFrame([(n, " ".join(item), None) for n, item in items.items()], ITEMS)
+    frame = spark.createDataFrame([(n if n != 21 else None, " ".join(item), None) for n, item in items.items()], ITEMS)
     found = {(r.doc_id, r.item_id): r for r in passages_found(spark.createDataFrame(docs, DOCS), frame).collect()}
-    assert set(found) == {(1, 200), (2, 40), (3, 14), (4, 21), (8, 21)}
+    assert set(found) == {(1, 200), (2, 40), (3, 14), (4, None), (5, 5), (8, None)}
     assert found[3, 14].same_words == 14 and found[1, 200].same_words == 150
+
+
+def test_every_stretch_has_a_key():
+    """Four in five words agree, and the others fall wherever they like."""
+    for n in (*range(3, 21), 25):
+        for changed in itertools.combinations(range(n), n // 5):
+            keys = [steps for steps, least, most in KEYS if least <= n <= (most or n)]
+            assert any(not {at + step for step in steps} & set(changed) for steps in keys for at in range(n - steps[-1])), (n, changed)

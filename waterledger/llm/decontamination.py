@@ -9,7 +9,7 @@ a passage if at least four in five words agree
 * over all of a passage of 11 to 25 words, with one word added or left out.
 
 In a longer passage with an added or missing word, a stretch on one side of it
-shows.  The keys are chosen so that hardly any such place goes without a hit.
+shows.  The keys are chosen so that no such place goes without a hit.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ SHORTEST = 3
 # Words of each key, and the shortest and longest passages that need it.  With one in five words
 # changed, four in a row stay in every stretch of 13 words or more, but for one of 15, which the
 # second key finds; three stay in shorter passages, but for those of five words.
-KEYS = (((0, 1, 2, 3), STRETCH, None), ((0, 1, 4, 5, 8, 9), STRETCH, None), ((0, 1, 2), SHORTEST, SHIFTED[1]))
+KEYS = (((0, 1, 2, 3), STRETCH, None), ((0, 1, 4, 5, 8, 9), STRETCH, None), ((0, 1, 2), SHORTEST, SHIFTED[1]), ((0, 1), 5, 5))
 
 
 def _word_hashes(text: Column) -> Column:
@@ -93,7 +93,8 @@ def passages_found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` holds ``doc_id`` and ``text``, ``benchmark`` holds ``item_id`` and
     ``text``.  Words are runs of letters and digits, in any case.  A passage of
     fewer than three words, a null text and an empty one match nothing.  Rows
-    without a ``doc_id`` are searched like others; repeated rows count as one."""
+    without a ``doc_id`` or an ``item_id`` are searched like others; repeated rows
+    count as one."""
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("passage"))
     items = broadcast_if_small(items.where(F.size("passage") >= SHORTEST).distinct())
     size = F.size("passage")
@@ -107,7 +108,7 @@ def passages_found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keys = _keys(F.col("words"), F.col("at"), lambda least, most: F.lit(True))
     keyed = positions.select("doc_id", "words", "at", F.explode(keys).alias("key"))
     hits = keyed.join(seeds, "key").select("doc_id", "words", (F.col("at") - F.col("item_at")).alias("begin"), "_item")
-    hits = hits.join(items, F.col("_item") == F.col("item_id"))
+    hits = hits.join(items, F.col("_item").eqNullSafe(F.col("item_id")))
 
     def same(word: Column, at: Column) -> Column:
         return F.coalesce(F.get("words", F.col("begin") + at) == word, F.lit(False))
