@@ -53,3 +53,11 @@ def test_each_day_has_its_own_pseudonym(spark):
     pair = _feistel(a, b, F.lit(DAYS[0]), F.lit(DAYS[1]), "k", "date")
     rows = spark.range(DAYS[0] * DAYS[1]).select(pair.alias("p")).select("p.a", "p.b").distinct()
     assert rows.count() == DAYS[0] * DAYS[1]
+
+
+def test_numbers_beside_others(spark):
+    card, phone = "4111 1111 1111 1111", "555-123-4567"
+    new_card, new_phone = (text for text, _ in replaced(spark, [card, phone]))
+    texts = [f"{card} 12/26", f"{card} 123", f"{phone} 100", f"1000 {card}", f"100 {phone} {card} 99", "1000 2000 3000 4001 5"]
+    expected = [text.replace(card, new_card).replace(phone, new_phone) for text in texts]
+    assert replaced(spark, texts) == list(zip(expected, [1, 1, 1, 1, 2, 0]))

@@ -33,7 +33,9 @@ DATE = r"\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}"
 CARD = r"\d(?:[ -]?\d){12,18}"
-FOUND = rf"(?<![\w@.+-])(?:{EMAIL}|{DATE}|{SOCIAL}|{ADDRESS}|{CARD}|{PHONE})(?![\w@]|[.-]\d)"
+CARD_WITHIN = r"\d{16}|3[47]\d{13}|3[0689]\d{12}|4\d{12}|[456]\d{16,18}"  # issuers' lengths, for a card beside other numbers
+NUMBERS = r"\d(?:[ -]?\d){12,400}"  # a card, or several numbers in a row
+FOUND = rf"(?<![\w@.+-])(?:{EMAIL}|{DATE}|{SOCIAL}|{ADDRESS}|{NUMBERS}|{PHONE})(?![\w@]|[.-]\d)"
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -84,6 +86,36 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_check_sum(digits) == 0, _refilled(value, F.concat(body, last)))
 
 
+def _parts(value: Column) -> Column:
+    """``value`` cut into personal numbers and what stands between them.
+
+    Only numbers in a row that are no card as a whole are cut, at their borders:
+    from the left, the longest part that is a date, a card or another number of a
+    known format."""
+    groups = F.regexp_extract_all(value, F.lit(r"[ -]?\d+"), F.lit(0))
+
+    def text(begin: Column, end: Column) -> Column:
+        return F.regexp_replace(F.array_join(F.slice(groups, begin + 1, end - begin + 1), ""), "^[ -]", "")
+
+    def known(part: Column) -> Column:
+        digits = F.regexp_replace(part, r"\D", "")
+        return part.rlike(f"^(?:{DATE}|{SOCIAL}|{PHONE})$") | (digits.rlike(f"^(?:{CARD_WITHIN})$") & (_check_sum(digits) == 0))
+
+    def add(x: Column, at: Column) -> Column:
+        ends = F.sequence(F.least(at + 18, F.size(groups) - 1), at, F.lit(-1))
+        end = F.get(F.filter(ends, lambda end: known(text(at, end))), F.lit(0))
+        group = F.get(groups, at)
+        found = F.transform(F.array(end), lambda end: F.when(end.isNull(), F.struct(F.array(group).alias("parts"), (at + 1).alias("next"))).otherwise(
+            F.struct(F.array(F.regexp_extract(group, "^[ -]?", 0), text(at, end)).alias("parts"), (end + 1).alias("next"))))
+        return F.when(at < x["next"], x).otherwise(F.element_at(F.transform(found, lambda f: F.struct(
+            F.concat(x["parts"], f["parts"]).alias("parts"), f["next"].alias("next"))), 1))
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("next"))
+    cut = F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, add, lambda x: x["parts"])
+    card = value.rlike(f"^{CARD}$") & (_check_sum(F.regexp_replace(value, r"\D", "")) == 0)
+    return F.when(value.rlike(f"^{NUMBERS}$") & ~card, cut).otherwise(F.array(value))
+
+
 def _tail(value: Column, count: int, key: str, kind: str) -> Column:
     """``value`` with its last ``count`` digits replaced."""
     digits = F.regexp_replace(value, r"\D", "")
@@ -136,12 +168,13 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     is; a null text stays null, with 0 replaced."""
     values = F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))
     found = docs.withColumn("_values", F.when(F.col("text").rlike(r"[0-9@]"), values))
-    others = F.transform("_values", lambda value: pseudonym(value, key))
     some = F.size("_values") > 0
+    found = found.withColumn("_parts", F.when(some, F.transform("_values", _parts)))
+    others = F.transform("_parts", lambda parts: F.transform(parts, lambda part: pseudonym(part, key)))
     found = found.withColumn("_others", F.when(some, others))
     between = F.split("text", FOUND, -1)
-    text = F.array_join(F.zip_with(between, F.concat("_others", F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "")
-    changed = F.size(F.filter(F.zip_with("_values", "_others", lambda a, b: a != b), lambda different: different))
+    text = F.array_join(F.zip_with(between, F.concat(F.transform("_others", lambda parts: F.array_join(parts, "")), F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "")
+    changed = F.size(F.filter(F.zip_with(F.flatten("_parts"), F.flatten("_others"), lambda a, b: a != b), lambda different: different))
     names = [name for name in docs.columns if name != "n_replaced"]
     return found.withColumn("n_replaced", F.when(some, changed).otherwise(0)).withColumn(
         "text", F.when(some, text).otherwise(F.col("text"))).select(*names, "n_replaced")
