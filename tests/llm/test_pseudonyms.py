@@ -42,7 +42,7 @@ def test_formats_and_checks(spark):
 def test_texts_keep_all_else(spark):
     value, other = "69.113.115.146", replaced(spark, ["69.113.115.146"])[0][0]
     texts = [f"{value}", f" a {value}, b\n{value}.", "x" * 500_000 + f" {value} ", None, "", "no values 12 3.4.5 2020",
-             "4539148803436468 300.1.1.1 2023-02-30 1812-01-01"]
+             "4539148803436468 300.1.1.1 2023-02-30 1812-13-01"]
     assert replaced(spark, texts) == [(t and t.replace(value, other), t.count(value) if t else 0) for t in texts]
     assert replaced(spark, [value], "another key")[0][0] != other
     assert replaced(spark, []) == []
@@ -61,3 +61,12 @@ def test_numbers_beside_others(spark):
     texts = [f"{card} 12/26", f"{card} 123", f"{phone} 100", f"1000 {card}", f"100 {phone} {card} 99", "1000 2000 3000 4001 5"]
     expected = [text.replace(card, new_card).replace(phone, new_phone) for text in texts]
     assert replaced(spark, texts) == list(zip(expected, [1, 1, 1, 1, 2, 0]))
+
+
+def test_dates_of_all_years_and_day_first(spark):
+    texts = ["31/12/1985", "1925-03-04", "2031-05-06", "1812-01-01", "0001-01-01", "9999-12-31", "9950-06-01", "29.02.1600"]
+    got = replaced(spark, texts)
+    assert all(other != text and count == 1 and len(other) == 10 for text, (other, count) in zip(texts, got))
+    assert datetime.datetime.strptime(got[0][0], "%d/%m/%Y").year in range(1930, 2030)
+    assert datetime.date.fromisoformat(got[1][0]).year in range(1829, 1930)
+    assert all(datetime.date.fromisoformat(other) for other, _ in got[1:7])

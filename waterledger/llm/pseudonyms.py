@@ -11,14 +11,18 @@ card numbers     13 to 19 digits; the issuer's six stay, the check digit fits
 phone numbers    the last seven digits change
 social security  the last six digits change
 IPv4 addresses   all 32 bits change
-dates            of 1930 to 2029, as 2001-12-31, 31.12.2001 or 12/31/2001;
-                 another day of these years
+dates            as 2001-12-31, 31.12.2001, 12/31/2001 or, if that is no date,
+                 31/12/2001; another day of the same hundred years (1930 to
+                 2029, and so on; the ends of the calendar have spans of their own)
 e-mail           the name part gets keyed letters and digits; the domain stays
 ===============  =======================================================
 """
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,18 @@ from waterledger.sources.tables import table_path
 ROUNDS = 8  # an even number, so both halves are back in place
 FIRST_DAY, DAYS = "1930-01-01", (75, 487)  # 36,525 days, as a product
 
+
+def _product(days: int) -> tuple[int, int]:
+    low = next(n for n in range(math.isqrt(days), 0, -1) if days % n == 0)
+    return low, days // low
+
+
+# Days from FIRST_DAY to the ends of the calendar.  The first and last span hold what is left there.
+SPAN = DAYS[0] * DAYS[1]
+LEAST_DAY, MOST_DAY = ((day - date.fromisoformat(FIRST_DAY)).days for day in (date.min, date.max))
+FIRST_SPAN, LAST_SPAN = -(-LEAST_DAY // SPAN) - 1, (MOST_DAY + 1) // SPAN - 1
+FIRST_DAYS, LAST_DAYS = _product((FIRST_SPAN + 1) * SPAN - LEAST_DAY), _product(MOST_DAY + 1 - LAST_SPAN * SPAN)
+
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
@@ -132,9 +148,13 @@ def _address(value: Column, key: str) -> Column:
 
 def _date(value: Column, layout: str, key: str) -> Column:
     day = F.datediff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    pair = _feistel(F.floor(day / DAYS[1]), F.pmod(day, F.lit(DAYS[1])), F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date")
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (pair["a"] * DAYS[1] + pair["b"]).cast("int"))
-    return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(moved, layout))
+    span = F.greatest(F.lit(FIRST_SPAN), F.least(F.lit(LAST_SPAN), F.floor(day / SPAN)))
+    begin = F.when(span == FIRST_SPAN, LEAST_DAY).otherwise(span * SPAN)
+    a_size, b_size = (F.when(span == FIRST_SPAN, first).when(span == LAST_SPAN, last).otherwise(usual)
+                      for first, last, usual in zip(FIRST_DAYS, LAST_DAYS, DAYS))
+    pair = _feistel(F.floor((day - begin) / b_size), F.pmod(day - begin, b_size), a_size, b_size, key, "date")
+    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (begin + pair["a"] * b_size + pair["b"]).cast("int"))
+    return F.when(day.isNotNull(), F.date_format(moved, layout))
 
 
 def _email(value: Column, key: str) -> Column:
@@ -152,7 +172,8 @@ def pseudonym(value: Column, key: str) -> Column:
     fails its check."""
     kinds = [
         (EMAIL, _email(value, key)), (r"\d{4}-\d{2}-\d{2}", _date(value, "yyyy-MM-dd", key)),
-        (r"\d{2}\.\d{2}\.\d{4}", _date(value, "dd.MM.yyyy", key)), (r"\d{2}/\d{2}/\d{4}", _date(value, "MM/dd/yyyy", key)),
+        (r"\d{2}\.\d{2}\.\d{4}", _date(value, "dd.MM.yyyy", key)), 
+        (r"\d{2}/\d{2}/\d{4}", F.coalesce(_date(value, "MM/dd/yyyy", key), _date(value, "dd/MM/yyyy", key))),
         (SOCIAL, _tail(value, 6, key, "social")), (ADDRESS, _address(value, key)), (PHONE, _tail(value, 7, key, "phone")),
         (CARD, _card(value, key)),
     ]
