@@ -38,11 +38,11 @@ _POWERS = np.cumprod(np.full(WINDOW, _BASE, np.uint64))
 _INVERSES = np.cumprod(np.full(WINDOW, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` in pieces of about ``SLICE_BYTES`` of text (a longer text is
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of about ``size`` bytes of text (a longer text is
     a piece of its own), so memory follows the text, not the row count."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+    piece = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(cuts, cuts[1:]):
         if hi > lo:
