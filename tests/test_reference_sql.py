@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from waterledger.jobs import accounts, billing, classification, inventory, ledger, profiles, retrofit
+from waterledger.jobs import (
+    accounts, billing, classification, follow_up, inventory, ledger, profiles, reconciliation, retrofit, services,
+)
 
 CASES = [
     (inventory.eligible_premises, inventory.ELIGIBLE_PREMISES_SQL),
@@ -75,6 +77,21 @@ CASES = [
     (profiles.ledger_period, profiles.LEDGER_PERIOD_SQL),
     (ledger.ledger_month_load, ledger.LEDGER_MONTH_LOAD_SQL),
     (ledger.ledger_stream_monthly_usage, ledger.LEDGER_STREAM_MONTHLY_USAGE_SQL),
+    (inventory.inventory_archive_services, inventory.INVENTORY_ARCHIVE_SERVICES_SQL),
+    (inventory.archive_premise_groups, inventory.ARCHIVE_PREMISE_GROUPS_SQL),
+    (inventory.duplicate_service_rows, inventory.DUPLICATE_SERVICE_ROWS_SQL),
+    (follow_up.lead_notice_mailing, follow_up.LEAD_NOTICE_MAILING_SQL),
+    (follow_up.subdivision_lead_summary, follow_up.SUBDIVISION_LEAD_SUMMARY_SQL),
+    (follow_up.nearby_lead_evidence, follow_up.NEARBY_LEAD_EVIDENCE_SQL),
+    (follow_up.service_replacements, follow_up.SERVICE_REPLACEMENTS_SQL),
+    (reconciliation.billed_read_reconciliation, reconciliation.BILLED_READ_RECONCILIATION_SQL),
+    (reconciliation.charge_read_periods, reconciliation.CHARGE_READ_PERIODS_SQL),
+    (reconciliation.premise_billing_continuity, reconciliation.PREMISE_BILLING_CONTINUITY_SQL),
+    (reconciliation.meter_read_sessions, reconciliation.METER_READ_SESSIONS_SQL),
+    (services.active_services_by_period, services.ACTIVE_SERVICES_BY_PERIOD_SQL),
+    (services.retrofit_survival, services.RETROFIT_SURVIVAL_SQL),
+    (services.subdivision_water_use, services.SUBDIVISION_WATER_USE_SQL),
+    (services.usage_trend_refresh, services.USAGE_TREND_REFRESH_SQL),
 ]
 
 

@@ -158,7 +158,7 @@ SELECT consumptionhistid, readsequence, {_TIER_COLUMNS}
 FROM ciconsumptionhistblock GROUP BY consumptionhistid, readsequence
 """
 
-_BLOCK_USAGE_CTE = f"""
+BLOCK_USAGE_CTE = f"""
 tiers AS ({TIER_PIVOT_SQL}),
 usage AS (
   SELECT c.consumptionhistid, a.wacm_premise_no AS premiseid, c.accountnumber, c.servicenumbersequence, c.device,
@@ -174,9 +174,9 @@ usage AS (
   WHERE c.transactioncode = 102
 )"""
 
-BLOCK_USAGE_SQL = "WITH" + _BLOCK_USAGE_CTE + "\nSELECT * FROM usage"
+BLOCK_USAGE_SQL = "WITH" + BLOCK_USAGE_CTE + "\nSELECT * FROM usage"
 
-BILLING_TRANSACTIONS_SQL = _SUMMARY_CTE + "," + _BLOCK_USAGE_CTE + """
+BILLING_TRANSACTIONS_SQL = _SUMMARY_CTE + "," + BLOCK_USAGE_CTE + """
 SELECT s.acc_rn, s.prm, s.cihis_date, s.service_seq, s.rate, s.utl_typ, s.t0_amt_24, s.t_use,
        u.consumptionhistid, u.servicenumbersequence, u.tot_use AS read_use, u.tot_amt AS read_amt
 FROM summary s LEFT JOIN usage u ON s.prm = u.premiseid AND s.cihis_date = u.billdate

@@ -9,6 +9,7 @@ from waterledger.functions.dates import date_to_day_key
 from waterledger.jobs import reference_sql as _sql
 from waterledger.jobs.chain import InventoryChain, inventory_counts
 from waterledger.operators.quality import join_fanout
+from waterledger.operators.relational import partition_count
 from waterledger.plans import archive, classification, inventory, parcels
 from waterledger.plans.masters import archive_date_repair as _archive_date_repair
 from waterledger.plans.masters import large_pipe_flags as _large_pipe_flags
@@ -147,6 +148,27 @@ def join_fanout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def inventory_archive_services(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inventory services matched with the archive services of their premise, and
+    what only one side knows."""
+    t = Tables(spark, base_dir)
+    return archive.inventory_archive_services(service_inventory(spark, base_dir), t.scisban, t.bhall)
+
+
+def archive_premise_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of premises that share archive accounts, directly or through others."""
+    return archive.archive_premise_groups(Tables(spark, base_dir).scisban)
+
+
+def duplicate_service_rows(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """The active inventory rows of every service listed more than once, in full, to
+    show what differs between them."""
+    active = InventoryChain.for_report(spark, base_dir, "duplicate_service_rows", run_id).active
+    rest = [name for name in inventory.INVENTORY_COLUMNS if name not in ("prm", "service_id")]
+    counted = partition_count(active, ["prm", "service_id"], "n_rows")
+    return counted.where(F.col("n_rows") > 1).select("prm", "service_id", "n_rows", *rest)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 ELIGIBLE_PREMISES_SQL = "WITH" + _sql.ELIGIBLE_CTE + "\nSELECT * FROM eligible"
@@ -286,3 +308,32 @@ SELECT {_sql.text_id('premises_id')} AS prm, address_id,
        substr(postal_code, 1, 5) AS zip5
 FROM uprmaddr WHERE end_date IS NULL AND premises_address = 1
 """
+
+INVENTORY_ARCHIVE_SERVICES_SQL = "WITH" + _sql.INVENTORY_CTE + """,
+a AS (
+  SELECT DISTINCT x.premid, b.scis_an, b.meterseq, true AS found FROM bhall b LEFT JOIN scisban x ON b.scis_an = x.scis_an
+)
+SELECT coalesce(i.prm, a.premid) AS prm, i.service_id, a.scis_an, a.meterseq,
+       CASE WHEN a.found IS NULL THEN 'inventory' WHEN i.found IS NULL THEN 'archive' ELSE 'both' END AS side
+FROM (SELECT *, true AS found FROM inv) i FULL JOIN a ON i.prm = a.premid
+"""
+
+ARCHIVE_PREMISE_GROUPS_SQL = """
+WITH RECURSIVE links AS (SELECT DISTINCT premid, scis_an FROM scisban WHERE premid IS NOT NULL),
+reached AS (
+  SELECT premid, premid AS other FROM links
+  UNION SELECT r.premid, b.premid FROM reached r JOIN links a ON a.premid = r.other JOIN links b ON a.scis_an = b.scis_an
+),
+groups AS (SELECT premid, min(other) AS group_id FROM reached GROUP BY premid)
+SELECT premid, group_id, n_premises, n_accounts
+FROM groups JOIN (
+  SELECT group_id, count(DISTINCT premid) AS n_premises, count(DISTINCT scis_an) AS n_accounts
+  FROM groups JOIN links USING (premid) GROUP BY group_id
+) USING (group_id)
+"""
+
+DUPLICATE_SERVICE_ROWS_SQL = "WITH" + _sql.INVENTORY_CTE + """
+SELECT prm, service_id, count(*) OVER (PARTITION BY prm, service_id) AS n_rows, init_srv_dt, prm_status, prm_typ,
+       address_line_1, city, state, postal_code, service_type, service_size_type, physical_connect_date, physical_disconnect_date
+FROM active QUALIFY n_rows > 1
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waterledger.functions.dates import repair_archive_date
+from waterledger.operators.components import full_join, linked_groups
 
 
 def crosswalk_premises(crosswalk: DataFrame) -> DataFrame:
@@ -86,3 +87,29 @@ def archive_min_dates(active: DataFrame, crosswalk: DataFrame, archive: DataFram
     )
     joined = active.join(per_premise, active["prm"] == per_premise["premid"], "left")
     return joined.select("prm", "service_id", "min_dteinst", "min_ssdat")
+
+
+def inventory_archive_services(inventory: DataFrame, crosswalk: DataFrame, archive: DataFrame) -> DataFrame:
+    """Every inventory row with every archive service of its premise, and what only
+    one of the two knows.
+
+    An archive service is an account and meter position.  There is no common service
+    key, so all of a premise's services meet.  Accounts without a premise match nothing."""
+    services = archive.select("scis_an", "meterseq").distinct().join(crosswalk.select("scis_an", "premid").distinct(), "scis_an", "left")
+    known = inventory.select("prm", "service_id", F.lit(True).alias("_inventory"))
+    both = full_join(known, services.withColumn("_archive", F.lit(True)), "prm", "premid")
+    side = F.when(F.col("_archive").isNull(), "inventory").when(F.col("_inventory").isNull(), "archive").otherwise("both")
+    return both.select(F.coalesce("prm", "premid").alias("prm"), "service_id", "scis_an", "meterseq", side.alias("side"))
+
+
+def archive_premise_groups(crosswalk: DataFrame) -> DataFrame:
+    """Premises that archive accounts tie together, directly or through others: each
+    with its group's least premise, and the group's premises and accounts."""
+    links = crosswalk_premises(crosswalk)
+    groups = linked_groups(links, "premid", "scis_an")
+    # All premises of an account are in one group, so any of them tells the account's group.
+    accounts = links.groupBy("scis_an").agg(F.min("premid").alias("premid")).join(groups, "premid").groupBy("group").agg(
+        F.count("scis_an").alias("n_accounts"))
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n_premises")).join(accounts, "group", "left")
+    return groups.join(sizes, "group").select(
+        "premid", F.col("group").alias("group_id"), "n_premises", F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"))

@@ -35,6 +35,12 @@ def load_reason(cutover: int = CUTOVER_MONTH) -> F.Column:
     )
 
 
+def loaded_rows(ledger: DataFrame, cutover: int = CUTOVER_MONTH) -> DataFrame:
+    """The rows that a load of ``ledger`` keeps: distinct rows of valid months up to
+    the cutover."""
+    return ledger.where(load_reason(cutover).isNull()).distinct()
+
+
 def write_month_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Dynamic partition overwrite: only the partitions present in ``df`` are replaced."""
     (
