@@ -167,7 +167,8 @@ usage AS (
          CAST(coalesce(t.blkuse_1, 0) + coalesce(t.blkuse_2, 0) + coalesce(t.blkuse_3, 0)
               + coalesce(t.blkuse_4, 0) + coalesce(t.blkuse_5, 0) AS DECIMAL(28,3)) AS tot_use,
          CAST(coalesce(t.blkamt_1, 0) + coalesce(t.blkamt_2, 0) + coalesce(t.blkamt_3, 0)
-              + coalesce(t.blkamt_4, 0) + coalesce(t.blkamt_5, 0) AS DECIMAL(28,2)) AS tot_amt
+              + coalesce(t.blkamt_4, 0) + coalesce(t.blkamt_5, 0) AS DECIMAL(28,2)) AS tot_amt,
+         t.blkuse_1, t.blkuse_2, t.blkuse_3, t.blkuse_4, t.blkuse_5, t.blkamt_1, t.blkamt_2, t.blkamt_3, t.blkamt_4, t.blkamt_5
   FROM ciconsumptionhist c
   LEFT JOIN tiers t ON c.consumptionhistid = t.consumptionhistid AND c.readsequence = t.readsequence
   LEFT JOIN fwacmas a ON c.accountnumber = a.wacm_cust

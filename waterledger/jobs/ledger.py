@@ -89,7 +89,7 @@ def current_ledger_rows(
         first.alias("rated"), F.sum("t_use").alias("t_use"), F.sum("t0_amt_24").alias("fixed"),
         F.sum(sum_nulls_as_zero(["t0_amt_24", "t_use_amt", "t0_amt_34"])).alias("amount"),
     ).withColumn("carrier", F.row_number().over(Window.partitionBy(*service).orderBy("acc_rn")) == 1)
-    usage = billing.block_usage_with_tiers(reads, blocks, accounts).groupBy(
+    usage = billing.block_usage(reads, blocks, accounts).groupBy(
         F.col("accountnumber").alias("_r_cust"), F.col("billdate").alias("_r_date"),
         F.col("servicenumbersequence").alias("_r_seq"),
     ).agg(

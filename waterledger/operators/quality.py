@@ -73,8 +73,8 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str], count_name: str = "n")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: rows, non-null values and distinct values (null
-    one value when present).  Columns are unpivoted to text once, then
+    """One row per column, also of an empty table: rows, non-null values and
+    distinct values (null one value when present).  Columns are unpivoted to text once, then
     reduced per (column, value) with partial aggregation, which scales
     better than one distinct aggregate per column."""
     as_text = df.select(
@@ -88,8 +88,10 @@ def column_profile(df: DataFrame) -> DataFrame:
         ).alias("cell")
     ).select("cell.column_name", "cell.value")
     per_value = as_text.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.groupBy("column_name").agg(
+    figures = per_value.groupBy("column_name").agg(
         F.sum("_n").cast("long").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_non_null"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))).cast("long").alias("n_non_null"),
         F.count(F.lit(1)).alias("n_distinct"),
     )
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
+    return names.join(figures, "column_name", "left").na.fill(0)

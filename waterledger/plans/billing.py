@@ -182,13 +182,7 @@ def tier_pivot(blocks: DataFrame, tiers: Sequence[int] = TIERS) -> DataFrame:
     )
 
 
-READ_COLUMNS = (
-    "consumptionhistid", "premiseid", "accountnumber", "servicenumbersequence", "device",
-    "billdate", "numberofdays", "fromdate", "todate", "rate1", "tot_use", "tot_amt",
-)
-
-
-def block_usage_with_tiers(
+def block_usage(
     reads: DataFrame, blocks: DataFrame, accounts: DataFrame, tiers: Sequence[int] = TIERS
 ) -> DataFrame:
     """Billed reads (transaction 102) with premise, day keys, tier columns
@@ -217,10 +211,6 @@ def block_usage_with_tiers(
     )
 
 
-def block_usage(reads: DataFrame, blocks: DataFrame, accounts: DataFrame) -> DataFrame:
-    return block_usage_with_tiers(reads, blocks, accounts).select(*READ_COLUMNS)
-
-
 TRANSACTION_COLUMNS = (
     "acc_rn", "prm", "cihis_date", "service_seq", "rate", "utl_typ", "t0_amt_24", "t_use",
     "consumptionhistid", "servicenumbersequence", "read_use", "read_amt",
