@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +64,15 @@ class _Encoder:
         return self.ids.held[at].astype(np.uint32), np.diff(running[before + np.arange(len(before))])
 
 
-@lru_cache(maxsize=1)
+_ENCODERS: dict[tuple[str, int], _Encoder] = {}  # a plain dictionary, which travels with the functions that use it
+
+
 def _encoder(text: str, end_id: int) -> _Encoder:
     """The worker's encoder, which keeps its known words from task to task."""
-    return _Encoder(text, end_id)
+    if (text, end_id) not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[text, end_id] = _Encoder(text, end_id)
+    return _ENCODERS[text, end_id]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer, end_id: int, vocabulary: int) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -80,10 +80,15 @@ class MergeCounter:
         return total
 
 
-@lru_cache(maxsize=1)
+_TABLES: dict[str, WordTable] = {}  # a plain dictionary, which travels with the functions that use it
+
+
 def _table(tokenizer: str) -> WordTable:
     """The worker's counts of known words, kept from task to task."""
-    return WordTable(MergeCounter(tokenizer).word)
+    if tokenizer not in _TABLES:
+        _TABLES.clear()
+        _TABLES[tokenizer] = WordTable(MergeCounter(tokenizer).word)
+    return _TABLES[tokenizer]
 
 
 def _count(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.RecordBatch]:
