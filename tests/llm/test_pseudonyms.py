@@ -70,3 +70,35 @@ def test_dates_of_all_years_and_day_first(spark):
     assert datetime.datetime.strptime(got[0][0], "%d/%m/%Y").year in range(1930, 2030)
     assert datetime.date.fromisoformat(got[1][0]).year in range(1829, 1930)
     assert all(datetime.date.fromisoformat(other) for other, _ in got[1:7])
+
+
+def test_cards_in_long_runs_of_numbers(spark):
+    """A thousand cards in a row, after numbers that move them to every place."""
+    cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "378282246310005"]
+    others = dict(zip(cards, (text for text, _ in replaced(spark, cards))))
+    texts = [" ".join(["12"] * shift + [cards[k % 3] for k in range(1000)]) for shift in range(5)] + [" ".join(map(str, range(20_000)))]
+    for text, (other, count) in zip(texts[:5], replaced(spark, texts)):
+        assert count >= 1000 and not any(card in other for card in cards)
+        assert sum(other.count(card) for card in others.values()) >= 900  # the others begin within a longer number
+
+
+def test_email_names_stay_apart(spark):
+    names = [a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    got = [text for text, _ in replaced(spark, [f"{name}@x.org" for name in names])]
+    assert len(set(got)) == 400 and all(re.fullmatch(r"[a-z]{2}@x\.org", text) for text in got)
+    long = [f"{'n' * 80}{k}@x.org" for k in range(10)]
+    assert len({text for text, _ in replaced(spark, long)}) == 10
+
+
+def test_accounts_and_foreign_numbers(spark):
+    values = {"DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d", "GB82WEST12345698765432": r"GB\d\d[A-Z]{4}\d{14}",
+              "01 23 45 67 89": r"01 2\d \d\d \d\d \d\d", "+49 30 1234567": r"\+49 30 \d{7}",
+              "2001:db8:0:0:8:800:200c:417a": r"[0-9a-f:]{28}", "2001:db8::8a2e:7334": r"[0-9a-f:]{19}"}
+    for (value, pattern), (other, count) in zip(values.items(), replaced(spark, list(values))):
+        assert other != value and count == 1 and re.fullmatch(pattern, other), (value, other)
+        if value[0] in "DG":
+            turned = other.replace(" ", "")[4:] + other[:4]
+            assert int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
+        if ":" in value:
+            ipaddress.ip_address(other)
+    assert replaced(spark, ["DE89 3704 0044 0532 0130 01", "12:30:45", "a::b"])[1:] == [("12:30:45", 0), ("a::b", 0)]
