@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from waterledger.llm import quality
 from waterledger.llm.quality import quality_scores
 
 DOCS, LABELS = "doc_id long, text string, source string, lang string, label string", "doc_id long, quality int"
@@ -35,3 +37,21 @@ def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], LABELS)
     assert [r.score for r in quality_scores(docs, none).collect()] == [0.5]
     assert quality_scores(docs.limit(0), none).collect() == []
+
+
+def test_models_do_not_depend_on_partitions(spark, data_dir):
+    """The sums of many partitions give the model that one fit over all rows gives."""
+    docs, labels = (spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{name}.parquet")) for name in ("documents", "labels"))
+    features = docs.select("doc_id", "text", "source", "lang").mapInArrow(quality._features, quality._ROW)
+    features = features.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id", "left").withColumn("held", F.lit(False)).cache()
+    one, many = quality.co_train(features.coalesce(1)), quality.co_train(features.repartition(7))
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip([*one[0], one[1]], [*many[0], many[1]]))
+    learned = features.where("label is not null").toArrow().combine_chunks().to_batches()[0]
+    views, known = quality._views(learned), learned.column("label").to_numpy()
+    plain = np.zeros(views[1].shape[1])
+    for _ in range(5):  # Newton's method over all rows at once
+        chance = 1 / (1 + np.exp(-views[1] @ plain))
+        penalty = np.append(np.full(len(plain) - 1, 0.1), 1e-3)
+        curve = (views[1] * (chance * (1 - chance))[:, None]).T @ views[1] + np.diag(penalty)
+        plain -= np.linalg.solve(curve, views[1].T @ (chance - known) + penalty * plain)
+    assert np.allclose(quality.co_train(features.where("label is not null"))[0][1], plain, atol=1e-6)
