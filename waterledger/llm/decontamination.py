@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents, word substitutions included.
 
-Words of both sides become hashes.  Documents' keys, hashes of a few words at each
-position, are joined with the keys of the benchmark, and every hit puts a passage
-at one place in a document, where all of its words are compared.  A document holds
+Words of both sides become hashes.  Documents' keys, hashes of the words that a mask with
+gaps leaves at each position, are joined with the keys of the benchmark, and every hit
+puts a passage at one place in a document, where all of its words are compared.  A document holds
 a passage if at least four in five words agree
 
 * over any stretch of at least 13 words of the passage, or all of a shorter one, or
@@ -26,10 +26,10 @@ SHARE = 0.8
 STRETCH = 13  # words that show a leak, however long the passage
 SHIFTED = (11, 2 * STRETCH - 1)  # lengths of passages that are also compared with one word added or left out
 SHORTEST = 3
-# Words of each key, and the shortest and longest passages that need it.  With one in five words
-# changed, four in a row stay in every stretch of 13 words or more, but for one of 15, which the
-# second key finds; three stay in shorter passages, but for those of five words.
-KEYS = (((0, 1, 2, 3), STRETCH, None), ((0, 1, 4, 5, 8, 9), STRETCH, None), ((0, 1, 2), SHORTEST, SHIFTED[1]), ((0, 1), 5, 5))
+# Masks of word positions that make the keys, and the shortest and longest passages that need them.
+# The first one hits every stretch of 13 words or more with one in five changed; the others hit every
+# shorter passage, and parts of passages with one word added or left out.
+KEYS = (((0, 1, 3, 4), STRETCH, None), ((0, 1, 2), SHORTEST, SHIFTED[1]), ((0, 1, 3), SHORTEST + 1, SHIFTED[1]))
 
 
 def _word_hashes(text: Column) -> Column:
@@ -37,12 +37,15 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def _keys(words: Column, at: Column, needed: Callable[[int, int | None], Column]) -> Column:
-    """The keys at a position; null where one isn't needed or goes over the end."""
-    return F.array(*[
-        F.when(needed(least, most) & (at + steps[-1] < F.size(words)),
-               F.xxhash64(F.lit(number), *[F.get(words, at + step) for step in steps]))
-        for number, (steps, least, most) in enumerate(KEYS)])
+def _keys(words: Column, needed: Callable[[int, int | None], Column]) -> Column:
+    """All keys of a text, each with its position.  None is made where a passage
+    doesn't need it, or where it would go over the end."""
+    def at_each(number: int, steps: tuple[int, ...], least: int, most: int | None) -> Column:
+        places = F.sequence(F.lit(0), F.size(words) - steps[-1] - 1)
+        keys = F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(number), *[F.get(words, at + step) for step in steps]).alias("key")))
+        return F.when(needed(least, most) & (F.size(words) > steps[-1]), keys).otherwise(F.array().cast("array<struct<at: int, key: bigint>>"))
+
+    return F.concat(*[at_each(number, *key) for number, key in enumerate(KEYS)])
 
 
 def _longest_stretch(agree: Column) -> Column:
@@ -96,19 +99,20 @@ def passages_found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     without a ``doc_id`` or an ``item_id`` are searched like others; repeated rows
     count as one."""
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("passage"))
-    items = broadcast_if_small(items.where(F.size("passage") >= SHORTEST).distinct())
+    items = items.where(F.size("passage") >= SHORTEST).distinct()
     size = F.size("passage")
-    places = items.select("item_id", "passage", F.posexplode("passage").alias("item_at", "_"))
-    keys = _keys(F.col("passage"), F.col("item_at"), lambda least, most: size >= least if most is None else size.between(least, most))
-    seeds = places.select("item_id", "item_at", F.explode(keys).alias("key")).where("key is not null").distinct()
-    seeds = broadcast_if_small(seeds.withColumnRenamed("item_id", "_item"))
-
-    texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words"))
-    positions = texts.select("doc_id", "words", F.posexplode("words").alias("at", "_"))
-    keys = _keys(F.col("words"), F.col("at"), lambda least, most: F.lit(True))
-    keyed = positions.select("doc_id", "words", "at", F.explode(keys).alias("key"))
-    hits = keyed.join(seeds, "key").select("doc_id", "words", (F.col("at") - F.col("item_at")).alias("begin"), "_item")
-    hits = hits.join(items, F.col("_item").eqNullSafe(F.col("item_id")))
+    keys = _keys(F.col("passage"), lambda least, most: size >= least if most is None else size.between(least, most))
+    seeds = items.select("item_id", F.xxhash64("passage").alias("_passage"), F.explode(keys).alias("k"))
+    seeds = seeds.select(F.col("item_id").alias("_item"), "_passage", F.col("k.at").alias("item_at"), F.col("k.key").alias("key")).distinct()
+
+    # Only keys and positions meet the benchmark; a text's words are fetched for its hits.
+    texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words")).withColumn("_text", F.xxhash64("words"))
+    keyed = texts.select("doc_id", "_text", F.explode(_keys(F.col("words"), lambda least, most: F.lit(True))).alias("k"))
+    keyed = keyed.select("doc_id", "_text", F.col("k.at").alias("at"), F.col("k.key").alias("key"))
+    hits = keyed.join(broadcast_if_small(seeds), "key").select(
+        F.col("doc_id").alias("_doc"), F.col("_text").alias("_of"), (F.col("at") - F.col("item_at")).alias("begin"), "_item", "_passage").distinct()
+    hits = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_of")))
+    hits = hits.join(broadcast_if_small(items), F.col("_item").eqNullSafe(F.col("item_id")) & (F.col("_passage") == F.xxhash64("passage")))
 
     def same(word: Column, at: Column) -> Column:
         return F.coalesce(F.get("words", F.col("begin") + at) == word, F.lit(False))
