@@ -32,8 +32,8 @@ from waterledger.sources.workspace import Workspace
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 3 << 20
-KNOWN_UNITS = 2_000_000  # of a worker, before it starts anew
+BLOCK_BYTES = 2 << 20
+KNOWN_UNITS = 400_000  # of a worker, before it starts anew
 TOGETHER = 200  # units tokenized in one call
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # of byte-level vocabularies
 
