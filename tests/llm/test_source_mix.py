@@ -56,7 +56,7 @@ def test_taken_words_come_near_targets(spark, data_dir):
 
 
 def test_texts_hold_what_is_taken(spark):
-    rows = [(i, " ".join(f"d{i}w{k}" for k in range(40 + 30 * i)), "ab"[i % 2], None, 0) for i in range(20)]
+    rows = [(i, " ".join(f"d{i}w{k}" for k in range(40 + 90 * i)), "ab"[i % 2], f"own {i}", 0) for i in range(20)]
     rows += [(30, None, "a", None, None), (31, " \n", None, None, 2), (32, "one\n two ", None, None, 9),
              (33, "same row", "b", None, 8), (33, "same row", "b", None, 8), (None, "x y", "b", None, 3),
              (34, "w " * 50_000, "c", None, 100_000)]
@@ -72,6 +72,9 @@ def test_texts_hold_what_is_taken(spark):
         words = r.text.split()
         got[r.doc_id] += len(words)
         assert r.n_chars == len(r.text) and (r.doc_id == 34 or set(words) <= set(originals[r.doc_id]))
+        if r.doc_id is not None and r.doc_id < 20:  # one unbroken run, and the other column as it was
+            first = int(words[0].split("w")[1])
+            assert words == originals[r.doc_id][first : first + len(words)] and r["size"] == f"own {r.doc_id}"
     assert {i: n for i, n in expected.items() if n} == dict(got)
 
 

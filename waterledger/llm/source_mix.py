@@ -145,33 +145,46 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def _runs(spans: Column) -> Column:
+    """Spans in order, with those that follow each other directly made one."""
+    def add(runs: Column, span: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["first"].alias("first"), (last["words"] + span["words"]).alias("words"))
+        return F.when(last["first"] + last["words"] == span["first"], F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(longer))).otherwise(
+            F.concat(runs, F.array(F.struct(span["first"].alias("first"), span["words"].alias("words")))))
+
+    return F.aggregate(spans, F.array().cast("array<struct<first: bigint, words: bigint>>"), add)
+
+
 def mix_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix as documents with the columns of ``docs``: for each of up to
-    three passes over a document, a row with the words that the pass takes, and
-    the white space before them.  A document that the mix leaves out has no row."""
+    """The mix as documents with the columns of ``docs``: for each of up to three
+    passes over a document, a row for every unbroken run of words that the pass takes,
+    with the white space before them.  Distant parts never share a row.  A document that
+    the mix leaves out has no row.  All columns but ``text`` and ``n_chars`` stay as they
+    are, whatever their names."""
     placed, _, slots = mix_plan(docs, seed)
     spans = _taken_parts(placed, slots).where("times > 0").groupBy("doc_id", "source", "size", "start").agg(
         F.collect_list(F.struct("first", "words", "times")).alias("spans"))
     key = ["doc_id", "source", "size"]
     # Repeated rows are told apart by number, which is 1 for all others.
     spans = spans.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy("start"))).alias("m")
-    texts = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    texts = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     texts = texts.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy("text"))).alias("d")
     same = F.lit(True)
     for name in (*key, "copy"):
         same = same & F.col(f"d.{name}").eqNullSafe(F.col(f"m.{name}"))
-    taken = texts.join(spans, same).select("d.*", F.array_sort("spans").alias("spans"))
-    taken = taken.withColumn("pass", F.explode(F.sequence(F.lit(1), F.array_max("spans.times").cast("int"))))
-    now = F.filter("spans", lambda span: span["times"] >= F.col("pass"))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    words = F.flatten(F.transform("now", lambda span: F.slice("pieces", (span["first"] + 1).cast("int"), span["words"].cast("int"))))
-    whole = F.aggregate("now", F.lit(0).cast("long"), lambda total, span: total + span["words"]) == F.col("size")
-    taken = taken.withColumn("now", now).withColumn("whole", whole)
-    taken = taken.withColumn("pieces", F.when(~F.col("whole"), pieces))
-    taken = taken.withColumn("text", F.when(F.col("whole"), F.col("text")).otherwise(F.array_join(words, "")))
-    if "n_chars" in docs.columns:
-        taken = taken.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return taken.select(*docs.columns)
+    taken = texts.join(spans, same).select("d.row", "d.text", "d.size", F.array_sort("spans").alias("spans"))
+    passes = F.sequence(F.lit(1), F.array_max("spans.times").cast("int"))
+    runs = F.flatten(F.transform(passes, lambda number: _runs(F.filter("spans", lambda span: span["times"] >= number))))
+    taken = taken.select("row", "text", "size", runs.alias("runs"))
+    whole = F.forall("runs", lambda run: run["words"] == F.col("size"))
+    taken = taken.withColumn("pieces", F.when(~whole, F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))))
+    parts = F.transform("runs", lambda run: F.when(run["words"] == F.col("size"), F.col("text")).otherwise(
+        F.array_join(F.slice("pieces", (run["first"] + 1).cast("int"), run["words"].cast("int")), "")))
+    taken = taken.select("row", F.explode(parts).alias("part"))
+    new = {"text": F.col("part"), "n_chars": F.char_length("part")}
+    return taken.select(*[new[field.name].cast(field.dataType).alias(field.name) if field.name in new else F.col("row")[field.name].alias(field.name)
+                          for field in docs.schema])
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
