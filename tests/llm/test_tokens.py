@@ -1,6 +1,5 @@
 """Token counts and archives against the tokenizer's own library."""
 
-import os
 import random
 import zlib
 
