@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+from pathlib import Path
 
 import pytest
 
@@ -63,9 +64,9 @@ def test_late_reads_close_gaps_and_count_once(spark, scratch):
     def add(part, name):
         values = [{"consumptionhistid": k, "accountnumber": 1, "device": device, "fromdate": day(a), "todate": day(b), "transactioncode": 102} for k, device, a, b in part]
         spark.createDataFrame([tuple(v.get(f.name) for f in schema.fields) for v in values], schema).coalesce(1).write.parquet(f"{scratch}/new{name}")
-        return next((path for path in __import__("pathlib").Path(f"{scratch}/new{name}").glob("*.parquet")))
+        return next(Path(f"{scratch}/new{name}").glob("*.parquet"))
 
-    arrived = __import__("pathlib").Path(scratch, "arrived")
+    arrived = Path(scratch, "arrived")
     arrived.mkdir()
     run = lambda: run_read_sessions(spark, str(arrived), "*.parquet", schema, f"{scratch}/checkpoint", f"{scratch}/out", files_per_batch=1)
     for name in range(10):
