@@ -5,7 +5,8 @@ fixed length.  The mix is a row of output shards with equally many slots:
 
 1. Each shard draws how many of its slots go to each source: a multinomial draw,
    taken systematically (one random offset a shard), so that every count is
-   within one of its mean.
+   within one of its mean.  The draw is made from the sources' side, so a source
+   meets only the shards that have slots for it, however many sources there are.
 2. A source's slots are numbered over all shards.  A number picks a pass over the
    source and a place in it; a pseudorandom permutation of the pass's block
    numbers (a swap-or-not shuffle, for any number of blocks) turns the place into
@@ -18,6 +19,8 @@ holds a source, or any other group that grows with the data, in one task.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from waterledger.sources.workspace import Workspace
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1024
-MOST_SHARDS = 10_000  # larger corpora get larger shards
+CHUNK_SLOTS = 1 << 16  # slots of a source that are numbered together
 MOST_PASSES = 3  # how often the mix may take a word
 RUN_DOCUMENTS = 4096  # documents whose places are worked out together
 SHUFFLE_ROUNDS = 16
@@ -97,18 +100,19 @@ def mix_plan(docs: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame, Data
     slots = F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)
     sources = work.write(sources.withColumn("slots", slots), "sources")
     total = float(sources.agg(F.sum("slots")).first()[0] or 0)
-    shards = max(1, min(MOST_SHARDS, round(total / SHARD_SLOTS)))
-    up_to = F.sum("slots").over(Window.orderBy(F.col("source").isNull(), "source")) / shards
-    offset = F.pmod(F.xxhash64(F.lit(seed), "shard"), F.lit(1 << 20)) / (1 << 20)
-    upper, lower = F.floor(F.col("up_to") + offset), F.floor(F.col("up_to") - F.col("slots") / shards + offset)
-    drawn = (
-        sources.where("slots > 0").withColumn("up_to", up_to)
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-        .withColumn("count", (upper - lower).cast("long"))
-        .withColumn("first", F.sum("count").over(Window.partitionBy("source").orderBy("shard")) - F.col("count"))
-        .where("count > 0").repartition("source", "shard")  # from a row a source to many tasks
-    )
-    numbered = drawn.select("shard", "source", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("slot"))
+    shards = max(1, round(total / SHARD_SLOTS))
+    # Sources share out the numbers from 0 to the total.  Every shard holds one of ``shards`` numbers in a row, a
+    # different one of each such row, so it draws as if with one random offset.
+    up_to = F.sum("slots").over(Window.orderBy(F.col("source").isNull(), "source")) + random.Random(seed).random()
+    numbers = sources.where("slots > 0").withColumn("up_to", up_to).select(
+        "source", "blocks", F.ceil(F.col("up_to") - F.col("slots")).alias("from"), F.ceil("up_to").alias("end"))
+    chunks = numbers.where(F.col("from") < F.col("end")).select(
+        "*", F.explode(F.sequence("from", F.col("end") - 1, F.lit(CHUNK_SLOTS))).alias("low"))
+    chunks = chunks.repartition("source", "low")  # from a row a source to many tasks
+    last = F.least(F.col("low") + CHUNK_SLOTS, "end") - 1
+    numbered = chunks.select("source", "blocks", "from", F.explode(F.sequence("low", last)).alias("number")).select(
+        "source", "blocks", (F.col("number") - F.col("from")).alias("slot"),
+        shuffled(F.pmod("number", F.lit(shards)), F.lit(shards), F.lit(seed)).alias("shard"))
     numbered = numbered.withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))).where(F.col("pass") < MOST_PASSES)
     block = shuffled(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.coalesce("source", F.lit("")), F.col("pass"))
     slots = work.write(numbered.select("shard", "source", "pass", block.alias("block")), "slots")
