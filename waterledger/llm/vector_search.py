@@ -31,6 +31,7 @@ from waterledger.sources.workspace import Workspace
 SLICES = 2
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
+LANE_BLOCKS = 64  # blocks that meet a group of queries in one task, about
 SCALE = 256
 QUERY_STEP = 50
 BEST = 5
@@ -139,7 +140,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataFr
     wanted = usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
     wanted = work.write(wanted, "queries")
     groups = max(1, -(-wanted.count() // QUERY_ROWS))
-    spread = min(max(1, blocks.count()), 64)
+    held = max(1, blocks.count())
+    spread = max(min(held, LANE_BLOCKS), -(-held // LANE_BLOCKS))
     blocks = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
                            F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int").alias("lane"))
 
