@@ -75,6 +75,8 @@ CASES = [
     (profiles.premise_monthly_usage, profiles.PREMISE_MONTHLY_USAGE_SQL),
     (profiles.ledger_distinct_counts, profiles.LEDGER_DISTINCT_COUNTS_SQL),
     (profiles.ledger_period, profiles.LEDGER_PERIOD_SQL),
+    (retrofit.meter_switches, retrofit.METER_SWITCHES_SQL),
+    (inventory.start_date_agreement, inventory.START_DATE_AGREEMENT_SQL),
     (ledger.ledger_month_load, ledger.LEDGER_MONTH_LOAD_SQL),
     (ledger.ledger_stream_monthly_usage, ledger.LEDGER_STREAM_MONTHLY_USAGE_SQL),
     (inventory.inventory_archive_services, inventory.INVENTORY_ARCHIVE_SERVICES_SQL),

@@ -94,6 +94,13 @@ def early_flag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return classification.early_flag_totals(early_lead_screen(spark, base_dir))
 
 
+def start_date_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The start dates that premise master, connection and archive give each active
+    service, and how far they lie apart: those far apart need a look into the records."""
+    t = Tables(spark, base_dir)
+    return archive.start_date_agreement(_active(spark, base_dir), archive.date_history(t.scisban, t.bhall))
+
+
 def oldest_known_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earliest known start of each active service and where it came from."""
     t = Tables(spark, base_dir)
@@ -259,6 +266,20 @@ SELECT prm, service_id, CAST(least(p, c, h) AS INTEGER) AS oldest_start,
 FROM cands
 """
 
+START_DATE_AGREEMENT_SQL = "WITH" + _sql.INVENTORY_CTE + "," + _sql.HISTORY_CTE + f""",
+d AS (
+  SELECT a.prm, a.service_id, {_sql.key_to_date('a.init_srv_dt')} AS premise_start,
+         CAST(a.physical_connect_date AS DATE) AS connected,
+         {_sql.key_to_date('CAST(h.min_srv_date AS INTEGER)')} AS archive_start
+  FROM active a LEFT JOIN hist h ON a.prm = h.prm
+)
+SELECT *, CAST((premise_start IS NOT NULL)::INT + (connected IS NOT NULL)::INT + (archive_start IS NOT NULL)::INT AS INTEGER) AS n_known,
+       CASE WHEN premise_start IS NOT NULL AND connected IS NOT NULL AND archive_start IS NOT NULL
+            THEN least(premise_start, connected, archive_start) END AS start_if_complete,
+       CAST(greatest(premise_start, connected, archive_start) - least(premise_start, connected, archive_start) AS INTEGER) AS spread_days
+FROM d
+"""
+
 PREMISE_KEY_VALIDATION_SQL = """
 WITH parsed AS (
   SELECT CASE WHEN regexp_matches(regexp_replace(prm, '^\\s+|\\s+$', '', 'g'), '^[0-9]+$')

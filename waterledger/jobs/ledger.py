@@ -10,6 +10,7 @@ from waterledger.functions.dates import month_is_valid
 from waterledger.functions.logic import sum_nulls_as_zero
 from waterledger.functions.numbers import exact_long
 from waterledger.jobs import reference_sql as _sql
+from waterledger.operators.broadcast import broadcast_if_small
 from waterledger.plans import billing
 from waterledger.plans.ledger_load import load_ledger_months
 from waterledger.sources.schemas import SCHEMAS
@@ -153,6 +154,7 @@ def unified_ledger(spark: SparkSession, base_dir: str, cutover: int = CUTOVER_MO
         t.fcihistf, t.fcihistv, t.fwacmas, t.ratemaster, t.ciconsumptionhist, t.ciconsumptionhistblock, cutover
     )
     places = billing.premise_coordinates(t.gisviewnew).withColumnsRenamed({"east": "lng", "north": "lat"})
+    places = broadcast_if_small(places)
     return legacy.unionByName(current, allowMissingColumns=True).join(places, "premiseid", "left").select(*UNIFIED_COLUMNS)
 
 

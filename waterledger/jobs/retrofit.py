@@ -75,6 +75,11 @@ def service_retrofit_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return retrofit.service_retrofit_month(Tables(spark, base_dir).ledger)
 
 
+def meter_switches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class, schedule and pipe size of each service before and after it got its meter."""
+    return retrofit.meter_switches(Tables(spark, base_dir).ledger)
+
+
 def meter_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every meter a service has had, with its billed months, in order."""
     return retrofit.meter_history(Tables(spark, base_dir).ledger)
@@ -166,6 +171,30 @@ SELECT s.srvcid, s.last_flat_rym, s.first_metered_rym, r.retrofit_rym,
 FROM s LEFT JOIN r ON s.srvcid = r.srvcid
 """
 
+METER_SWITCHES_SQL = f"""
+WITH s AS (
+  SELECT prm, srvcid, utl, ssize, rclass, rate_sch, min(rym) AS a, max(rym) AS z
+  FROM ledger WHERE rclass IS NOT NULL AND {_sql.valid_month('rym')}
+  GROUP BY prm, srvcid, utl, ssize, rclass, rate_sch
+),
+f AS (
+  SELECT *, make_date(z // 100, z % 100, 1) AS month FROM s WHERE rclass NOT IN {_sql.METERED_LIST}
+  QUALIFY row_number() OVER (PARTITION BY prm, srvcid
+    ORDER BY z DESC, rclass, utl NULLS FIRST, ssize NULLS FIRST, rate_sch NULLS FIRST, a) = 1
+),
+m AS (
+  SELECT *, make_date(a // 100, a % 100, 1) AS month FROM s WHERE rclass IN {_sql.METERED_LIST}
+  QUALIFY row_number() OVER (PARTITION BY prm, srvcid
+    ORDER BY a, rclass, utl NULLS FIRST, ssize NULLS FIRST, rate_sch NULLS FIRST, z) = 1
+)
+SELECT f.prm, f.srvcid, f.utl AS utl_before, m.utl AS utl_after, f.rclass AS rclass_before, m.rclass AS rclass_after,
+       f.ssize AS ssize_before, m.ssize AS ssize_after, f.rate_sch AS rate_sch_before, m.rate_sch AS rate_sch_after,
+       f.month AS last_flat_month, m.month AS first_metered_month,
+       CAST(date_diff('month', f.month, m.month) - 1 AS INTEGER) AS gap_months,
+       f.ssize IS DISTINCT FROM m.ssize AS size_changed
+FROM f JOIN m ON f.prm = m.prm AND f.srvcid = m.srvcid
+"""
+
 METER_HISTORY_SQL = f"""
 WITH g AS (
   SELECT srvcid, mtr, min(rym) AS first_rym, max(rym) AS last_rym, count(DISTINCT rym) AS n_months

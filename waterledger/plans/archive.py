@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waterledger.functions.dates import repair_archive_date
+from waterledger.functions.dates import day_key_to_date, repair_archive_date
+from waterledger.functions.logic import least_strict, sum_nulls_as_zero
 from waterledger.operators.components import full_join, linked_groups
+from waterledger.operators.relational import cast_across
 
 
 def crosswalk_premises(crosswalk: DataFrame) -> DataFrame:
@@ -113,3 +115,25 @@ def archive_premise_groups(crosswalk: DataFrame) -> DataFrame:
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("n_premises")).join(accounts, "group", "left")
     return groups.join(sizes, "group").select(
         "premid", F.col("group").alias("group_id"), "n_premises", F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"))
+
+
+START_SOURCES = ("premise_start", "connected", "archive_start")
+
+
+def start_date_agreement(active: DataFrame, history: DataFrame) -> DataFrame:
+    """How far the sources of a service's start date agree.
+
+    One row per active service with the date by the premise master, by the service's
+    connection and by the archive (null where a source has no real date), how many are
+    known, the earliest one if all are known (``start_if_complete``), and the days between
+    the earliest and the latest known date."""
+    first = history.select(F.col("prm").alias("_h_prm"), F.col("min_srv_date").cast("int").alias("archive_start"))
+    rows = active.join(first, active["prm"] == first["_h_prm"], "left").select(
+        "prm", "service_id", F.col("init_srv_dt").alias("premise_start"),
+        F.col("physical_connect_date").alias("connected"), "archive_start")
+    dates = cast_across(rows, ["premise_start", "archive_start"], day_key_to_date)
+    return dates.withColumns({
+        "n_known": sum_nulls_as_zero([F.col(c).isNotNull().cast("int") for c in START_SOURCES]),
+        "start_if_complete": least_strict(START_SOURCES),
+        "spread_days": F.date_diff(F.greatest(*START_SOURCES), F.least(*START_SOURCES)),
+    })

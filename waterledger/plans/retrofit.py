@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waterledger.config import METERED_CLASSES, RESIDENTIAL_TYPES, UNMETERED_UTILITY
-from waterledger.functions.dates import date_to_day_key, month_is_valid, month_key_to_day_key
+from waterledger.functions.dates import date_to_day_key, month_is_valid, month_key_to_date, month_key_to_day_key
 from waterledger.operators.picks import By, first_per_group, unique_latest
+from waterledger.operators.relational import suffix_join
 
 SPAN_KEYS = ("prm", "srvcid", "utl", "ssize", "rclass", "rate_sch")
 
@@ -154,6 +155,29 @@ def latest_retired_service(
     )
 
 
+def meter_switches(ledger: DataFrame, metered: Sequence[str] = METERED_CLASSES) -> DataFrame:
+    """How each service was billed before and after it got its meter.
+
+    One row per premise and service with both kinds of billing: the flat-rate span that
+    ends last (columns ``_before``) beside the metered span that starts first
+    (``_after``); ties go to the smallest class.  ``gap_months`` counts the months between
+    them without a bill; it is negative where both kinds were billed at once.
+    ``size_changed`` tells whether the pipe sizes differ (null a size).  Rows of invalid
+    months or without a class take no part."""
+    spans = ledger_spans(ledger.where(month_is_valid("rym") & F.col("rclass").isNotNull()))
+    keys, values = ["prm", "srvcid"], ["utl", "rclass", "ssize", "rate_sch", "min_rym", "max_rym"]
+    flat = first_per_group(spans.where(~is_metered(metered=metered)), keys, [By("max_rym", descending=True), By("rclass")], values)
+    meter = first_per_group(spans.where(is_metered(metered=metered)), keys, [By("min_rym"), By("rclass")], values)
+    both = suffix_join(flat, meter, keys, "inner", ("_before", "_after")).withColumns({
+        "last_flat_month": month_key_to_date("max_rym_before"), "first_metered_month": month_key_to_date("min_rym_after")})
+    return both.select(
+        *keys, *[f"{name}_{side}" for name in ("utl", "rclass", "ssize", "rate_sch") for side in ("before", "after")],
+        "last_flat_month", "first_metered_month",
+        (F.months_between("first_metered_month", "last_flat_month") - 1).cast("int").alias("gap_months"),
+        (~F.col("ssize_before").eqNullSafe(F.col("ssize_after"))).alias("size_changed"),
+    )
+
+
 HISTORY_COLUMNS = ("scis", "min_billyr", "max_billyr", "min_srv_date", "max_srv_date")
 FLAT_COLUMNS = ("rclass_f", "min_rym_f", "max_rym_f")
 METERED_COLUMNS = ("rclass_m", "min_rym_m", "max_rym_m")
