@@ -122,12 +122,13 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     ids = np.ascontiguousarray(ids, np.uint32)
     lanes = max(1, min(LANES, len(ids) // LEAST_STEPS))
     steps = -(-len(ids) // lanes)
-    table = np.zeros(lanes * steps, np.int64)
+    table = np.zeros(lanes * steps, np.uint32)
     table[: len(ids)] = ids
     model = _Model(lanes, vocabulary)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
     lane_log, word_log = [], []
     for now in np.ascontiguousarray(table.reshape(lanes, steps).T):
+        now = now.astype(np.int64)
         model.predict()
         low, span = _narrow(low, span, *model.interval(now), model.total)
         model.learn(now)

@@ -80,8 +80,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer, end_id: int, vocabular
     part, block, held, docs, lengths, waiting = 0, 0, [], [], [], 0
 
     def write() -> pa.RecordBatch:
+        ids = np.concatenate(held)
+        held.clear()  # or the block would be in memory twice while it is coded
         row = {"part": part, "block": block, "n_ids": waiting, "doc_ids": docs, "lengths": lengths,
-               "ids": encode_ids(np.concatenate(held), vocabulary)}
+               "ids": encode_ids(ids, vocabulary)}
         return pa.RecordBatch.from_pylist([row], pa.schema([
             ("part", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
             ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())]))
