@@ -163,10 +163,11 @@ def test_rows_of_repeated_and_replayed_batches_count_once(spark, scratch):
     hot = [(201801, "W", Decimal("1.500"))] * 3000
     odd = [(None, "W", None), (201801, None, Decimal("1.500")), (None, "W", None), (201802, "S", Decimal("0"))]
     late = [(201712, "W", Decimal("2.000")), (201801, "W", Decimal("4.000"))]
-    batches = [(0, hot + odd), (1, late + hot[:5]), (1, late + hot[:5]), (2, odd), (3, []), (4, odd[:1])]
+    batches = [(0, hot + odd), (1, late + hot[:5]), (1, late + hot[:5]), (2, odd), (3, []), (4, odd[:1]), (5, late), (6, []),
+               (7, hot), (7, hot), (8, odd + late)]  # the first eight are merged, twice
     for batch_id, rows in batches:  # batch 1 comes again, as after a restart
         add_batch(spark.createDataFrame(rows, schema), batch_id, scratch)
-    assert sorted(map(tuple, monthly_usage(spark, scratch).collect()), key=str) == sorted([
+    assert sorted(map(tuple, monthly_usage(spark, scratch, 9).collect()), key=str) == sorted([
         (201801, "W", 2, Decimal("5.500")), (201801, None, 1, Decimal("1.500")), (None, "W", 1, None),
         (201802, "S", 1, Decimal("0.000")), (201712, "W", 1, Decimal("2.000"))], key=str)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MERGED = 8
 
@@ -48,3 +49,10 @@ def read_blocks(spark: SparkSession, output: str, batches: int, schema: str, mer
     if not batches:
         return merge(spark.createDataFrame([], schema))
     return merge(spark.read.schema(schema).parquet(*[folder(output, block) for block in covering(batches)]))
+
+
+def committed_batches(spark: SparkSession, checkpoint: str) -> int:
+    """How many batches a stream has finished.  Each of them has written its folder,
+    empty ones too."""
+    last = spark.read.text(f"{checkpoint}/commits").agg(F.max(F.col("_metadata.file_name").cast("int"))).first()[0]
+    return 0 if last is None else last + 1

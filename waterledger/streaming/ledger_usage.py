@@ -8,7 +8,8 @@ earlier rows of the span of months that it holds; fingerprints are sorted by
 month within files, so Parquet skips the rest.
 
 Each batch writes its new rows, and their rows and use per month and utility,
-to folders of its own.  A batch replayed after a restart replaces these folders
+to folders of its own, which are merged as batches add up (see
+``batch_blocks``).  A batch replayed after a restart replaces these folders
 and is compared with earlier batches only, so it counts once as well.  Monthly
 usage is the sum over all batches.  A late month simply adds to its group.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waterledger.streaming.batch_blocks import add_block, committed_batches, folder, read_blocks
+
 FINGERPRINT = ["_fp1", "_fp2"]
 
 _COUNTED = "rym int, utl string, tot_use decimal(18,3), _fp1 long, _fp2 long"
@@ -42,6 +45,15 @@ def row_fingerprint(columns: list[str]) -> list[F.Column]:
     ]
 
 
+def _by_month(counted: DataFrame) -> DataFrame:
+    return counted.sortWithinPartitions("rym")
+
+
+def _summed(usage: DataFrame) -> DataFrame:
+    return usage.groupBy("rym", "utl").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("use").cast("decimal(28,3)").alias("use"))
+
+
 def add_batch(rows: DataFrame, batch_id: int, output: str) -> None:
     """Count the rows of batch ``batch_id`` that no earlier batch held."""
     spark = rows.sparkSession
@@ -50,20 +62,19 @@ def add_batch(rows: DataFrame, batch_id: int, output: str) -> None:
     ).dropDuplicates(FINGERPRINT)
     if batch_id > 0:
         first, last = rows.agg(F.min("rym"), F.max("rym")).first()
-        counted = spark.read.schema(f"{_COUNTED}, batch long").parquet(f"{output}/counted")
-        counted = counted.where((F.col("batch") < batch_id) & (F.col("rym").between(first, last) | F.col("rym").isNull()))
-        new = new.join(counted.select(*FINGERPRINT), FINGERPRINT, "left_anti").select(*new.columns)
-    folder = f"{output}/counted/batch={batch_id}"
-    new.sortWithinPartitions("rym").write.mode("overwrite").parquet(folder)
-    usage = spark.read.schema(_COUNTED).parquet(folder).groupBy("rym", "utl").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("tot_use").cast("decimal(28,3)").alias("use"))
-    usage.write.mode("overwrite").parquet(f"{output}/usage/batch={batch_id}")
-
-
-def monthly_usage(spark: SparkSession, output: str) -> DataFrame:
-    """Rows and use per (month, utility) over all batches; nulls are group values."""
-    return spark.read.schema(_USAGE).parquet(f"{output}/usage").groupBy("rym", "utl").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("use").cast("decimal(28,3)").alias("use"))
+        counted = read_blocks(spark, f"{output}/counted", batch_id, _COUNTED, lambda blocks: blocks)
+        counted = counted.where(F.col("rym").between(first, last) | F.col("rym").isNull())
+        new = new.join(counted.select(*FINGERPRINT), FINGERPRINT, "left_anti").select("rym", "utl", "tot_use", *FINGERPRINT)
+    add_block(new, batch_id, f"{output}/counted", _by_month)
+    written = spark.read.schema(_COUNTED).parquet(folder(f"{output}/counted", (batch_id, 1)))
+    add_block(written.select("rym", "utl", F.lit(1).cast("long").alias("n_rows"), F.col("tot_use").cast("decimal(28,3)").alias("use")),
+              batch_id, f"{output}/usage", _summed)
+
+
+def monthly_usage(spark: SparkSession, output: str, batches: int) -> DataFrame:
+    """Rows and use per (month, utility) over the first ``batches`` batches; nulls are
+    group values."""
+    return read_blocks(spark, f"{output}/usage", batches, _USAGE, _summed)
 
 
 def run_monthly_usage_stream(
@@ -91,4 +102,4 @@ def run_monthly_usage_stream(
         .start()
     )
     query.awaitTermination()
-    return monthly_usage(spark, output)
+    return monthly_usage(spark, output, committed_batches(spark, checkpoint))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waterledger.config import BILLED_READ_CODE
-from waterledger.streaming.batch_blocks import add_block, read_blocks
+from waterledger.streaming.batch_blocks import add_block, committed_batches, read_blocks
 
 _STRETCHES = "device string, first_date date, last_date date, n_reads long"
 
@@ -50,6 +50,4 @@ def run_read_sessions(spark: SparkSession, source_dir: str, file_pattern: str, s
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    # Every batch up to the last committed one has written its folder, empty ones too.
-    commits = spark.read.text(f"{checkpoint}/commits").agg(F.max(F.col("_metadata.file_name").cast("int"))).first()[0]
-    return read_blocks(spark, output, 0 if commits is None else commits + 1, _STRETCHES, merge_stretches)
+    return read_blocks(spark, output, committed_batches(spark, checkpoint), _STRETCHES, merge_stretches)
