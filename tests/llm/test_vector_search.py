@@ -42,3 +42,12 @@ def test_few_and_no_vectors(spark):
     assert sorted(tuple(r) for r in top_matches(vectors, vectors).collect()) == [(1, 1, 2, -65536), (2, 1, 1, -65536)]
     assert top_matches(vectors.limit(0), vectors).collect() == []
     assert top_matches(vectors, vectors.limit(0)).collect() == []
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0], None) for i in range(100)], SCHEMA)
+    found = top_matches(vectors, vectors.where("vec_id % 10 = 0"))
+    assert found.count() == 50
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "lane" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

@@ -31,7 +31,8 @@ from waterledger.sources.workspace import Workspace
 SLICES = 2
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
-LANE_BLOCKS = 64  # blocks that meet a group of queries in one task, about
+LANE_BLOCKS = 64  # blocks that meet a tile of queries in one task, about
+TILE_GROUPS = 16  # groups of queries that meet a block in one task, about
 SCALE = 256
 QUERY_STEP = 50
 BEST = 5
@@ -142,14 +143,20 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = BEST) -> DataFr
     groups = max(1, -(-wanted.count() // QUERY_ROWS))
     held = max(1, blocks.count())
     spread = max(min(held, LANE_BLOCKS), -(-held // LANE_BLOCKS))
-    blocks = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
+    tiles = -(-groups // TILE_GROUPS)
+    tasks = spread * tiles
+    blocks = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"),
                            F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int").alias("lane"))
+    blocks = blocks.repartition(tasks, "tile", "lane")
 
     def meet(asked: DataFrame) -> DataFrame:
         packed = asked.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("group")).agg(
             F.collect_list(F.struct("query_id", "vector", "cutoff")).alias("queries"))
-        packed = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("lane"))
-        return blocks.join(packed, ["group", "lane"]).select("ids", "vectors", "queries")
+        packed = packed.select("queries", F.pmod("group", F.lit(tiles)).alias("tile"),
+                               F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("lane"))
+        # Every lane has its copy of the queries: a broadcast, chosen by the size of one, would fill the driver.
+        packed = packed.repartition(tasks, "tile", "lane").hint("merge")
+        return blocks.join(packed, ["tile", "lane"]).select("ids", "vectors", "queries")
 
     first = meet(wanted.withColumn("cutoff", F.lit(None).cast("long")))
     cutoffs = first.mapInArrow(partial(_cutoffs, k=k), "query_id long, cutoff long")
