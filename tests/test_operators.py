@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waterledger.operators.aggregates import count_distinct_with_null, pivot_sums, strict_min
 from waterledger.operators.links import follow_links
 from waterledger.operators.picks import By, first_per_group, unique_latest
-from waterledger.operators.quality import column_profile, join_fanout, key_uniqueness, split_counts
+from waterledger.operators.quality import column_profile, join_fanout, key_uniqueness, repeated_rows, split_counts
 
 
 def test_first_per_group_orders_and_nulls(spark):
@@ -146,3 +146,13 @@ def test_broadcast_bound_counts_nested_values(spark):
     assert hinted(broadcast_if_small(rows))
     # The 50-character tag alone exceeds a 50-byte bound.
     assert not hinted(broadcast_if_small(rows, max_bytes=50))
+
+
+def test_repeated_rows_compares_whole_rows_of_repeated_hashes_only(spark):
+    # A hash passes over nulls, so (1, null) and (null, 1) share one without being equal.
+    rows = [(1, None), (None, 1), (2, 2), (2, 2), (None, None), (None, None), (None, None), (3, None), (3, None), (None, 3)]
+    found = repeated_rows(spark.createDataFrame(rows, "a int, b int"), "copies")
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 2, 2), (3, None, 2), (None, None, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined, grouped = (next(i for i, line in enumerate(plan) if node in line) for node in ("Join LeftSemi", "Aggregate ["))
+    assert grouped < joined  # whole rows are grouped only once the join has left few of them

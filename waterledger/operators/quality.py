@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waterledger.sources.workspace import Workspace
+
 
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
     """Rows per key value; the null key reports 0 (it counts non-null
@@ -72,6 +74,19 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str], count_name: str = "n")
     )
 
 
+def repeated_rows(df: DataFrame, count_name: str = "n") -> DataFrame:
+    """Distinct rows of ``df`` that occur more than once (nulls equal), with their number.
+
+    Counting whole rows would hold every one of them in memory.  Hashes are counted
+    first, and only rows whose hash repeats are then compared in all columns.  The
+    repeated hashes are written, so that Spark knows their size when it plans the
+    join: few of them spare a shuffle of the whole rows."""
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    work = Workspace.for_job(df.sparkSession, "repeated_rows")
+    repeated = work.write(duplicate_groups(hashed, ["_hash"]).select("_hash"), "hashes")
+    return duplicate_groups(hashed.join(repeated, "_hash", "left_semi"), df.columns, count_name)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column, also of an empty table: rows, non-null values and
     distinct values (null one value when present).  Columns are unpivoted to text once, then

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waterledger.config import BILL_CODE, CUTOVER_MONTH, METERED_CLASSES
 from waterledger.functions.dates import day_key_to_date, month_is_valid
-from waterledger.operators.quality import column_profile, duplicate_groups, key_frequency, key_uniqueness
+from waterledger.operators.quality import column_profile, key_frequency, key_uniqueness, repeated_rows
 
 
 def rclass_domain(ledger: DataFrame, metered: Sequence[str] = METERED_CLASSES) -> DataFrame:
@@ -22,8 +22,7 @@ def rclass_domain(ledger: DataFrame, metered: Sequence[str] = METERED_CLASSES) -
 
 def ledger_duplicates(ledger: DataFrame) -> DataFrame:
     """Ledger rows loaded more than once (equal in every column, nulls equal)."""
-    dups = duplicate_groups(ledger, ledger.columns, "copies")
-    return dups.select("prm", "srvcid", "rym", "bld", "copies")
+    return repeated_rows(ledger, "copies").select("prm", "srvcid", "rym", "bld", "copies")
 
 
 def header_cis_frequency(headers: DataFrame) -> DataFrame:
