@@ -4,8 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+
 from waterledger.llm.components import connected_components
-from waterledger.llm.near_duplicates import changeover, keep_first, near_duplicate_classes
+from waterledger.llm.near_duplicates import _least_difference, _outline, changeover, keep_first, near_duplicate_classes
 from waterledger.sources.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -76,6 +78,19 @@ def test_keep_first_leaves_one_of_each_group(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 7, 8, 9]
 
 
+def test_outlines_tell_unlike_sets_apart_and_never_similar_ones():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 7, 8, 9, 60, 500, 3000):
+        for other in (size, size + size // 5, 3 * size):
+            for shared in {0, size // 2, size - size // 10, size}:
+                found = np.unique(rng.integers(0, 1 << 63, size + other, np.uint64))
+                x, y = found[:size], found[size - shared : size - shared + other]
+                least = _least_difference(_outline(x), _outline(y))
+                assert least == _least_difference(_outline(y), _outline(x)) <= len(np.setxor1d(x, y))
+                if not shared and size >= 60:
+                    assert least > (size + other) / 9  # less than 80 % similar
+
+
 def test_changeover_grows_with_small_sets():
     assert changeover({}) == 4
     assert 4 < changeover({10: 1000}) < 130

@@ -18,7 +18,9 @@ rare in common:
    comparison a member, however large a group of copies is.  What those links
    connect needs no further comparison; only members of a list that are still
    apart from its first set are then compared with the rest of the list.
-5. Candidate pairs are verified on the whole sets.
+5. Candidate pairs are first held against short outlines of their sets, one or two
+   bits a shingle, which prove most unlike pairs unlike.  The chance matches of a
+   growing corpus end there; only the rest are verified on the whole sets.
 
 Shingles are 64-bit hashes of the words (see ``wordhash``).
 """
@@ -44,7 +46,7 @@ ORDER_BUCKETS = 1 << 20  # hashed shingle counts kept for the rare-first order
 CHUNK = 1 << 14  # buckets that travel together
 SCAN_COST = 4.0  # scanning one inverted list, in units of storing one key
 
-_PROFILE = "doc_id long, n long, high long, low long, chunk int, counts binary"
+_PROFILE = "doc_id long, n long, high long, low long, outline binary, chunk int, counts binary"
 _KEYS = "doc_id long, n int, common int, keys array<struct<key: long, rest: int>>"
 
 
@@ -61,12 +63,30 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def _outline(found: np.ndarray) -> bytes:
+    """Whether each of as many hash bins as the set has shingles, rounded up to
+    a power of two, holds an odd number of them."""
+    bins = max(8, 1 << (len(found) - 1).bit_length())
+    held = np.bincount((found & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return np.packbits(held & 1 == 1, bitorder="little").tobytes()
+
+
+def _least_difference(left: bytes, right: bytes) -> int:
+    """A number of shingles that at least are in only one of the two sets with
+    these outlines: a bin differs only if such a shingle is in it."""
+    x, y = sorted((left, right), key=len)
+    short, long = int.from_bytes(x, "little"), int.from_bytes(y, "little")
+    for bits in (8 * len(x) << k for k in reversed(range((len(y) // len(x)).bit_length() - 1))):
+        long = (long >> bits) ^ (long & ((1 << bits) - 1))  # the outline with half as many bins
+    return (short ^ long).bit_count()
+
+
 def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row with size and fingerprint of each document's set, and at the end
+    """A row with size, fingerprint and outline of each document's set, and at the end
     the task's counts of hashed shingles in chunks."""
     counts = np.zeros(ORDER_BUCKETS, np.int64)
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("high", pa.int64()), ("low", pa.int64()),
-                        ("chunk", pa.int32()), ("counts", pa.binary())])
+                        ("outline", pa.binary()), ("chunk", pa.int32()), ("counts", pa.binary())])
     for batch in batches:
         rows = []
         for doc_id, found in _shingle_sets(batch, width):
@@ -75,15 +95,17 @@ def _profile(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
                 marks = int(found.sum()), int(mix(found ^ np.uint64(SHINGLE_WORDS)).sum())
             else:  # an empty set equals no other
                 marks = (doc_id or 0) % (1 << 64), 0
-            rows.append((doc_id, len(found), *(m - (1 << 64) if m >> 63 else m for m in marks)))
-        ids, sizes, high, low = zip(*rows) if rows else ((), (), (), ())
+            outline = _outline(found) if len(found) else None
+            rows.append((doc_id, len(found), *(m - (1 << 64) if m >> 63 else m for m in marks), outline))
+        ids, sizes, high, low, outlines = zip(*rows) if rows else ((), (), (), (), ())
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(high, pa.int64()),
-                               pa.array(low, pa.int64()), pa.nulls(len(ids), pa.int32()),
-                               pa.nulls(len(ids), pa.binary())], schema=schema)
+                               pa.array(low, pa.int64()), pa.array(outlines, pa.binary()),
+                               pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], schema=schema)
     if counts.any():
         chunks = counts.reshape(-1, CHUNK).astype(np.uint32)
         none = pa.nulls(len(chunks), pa.int64())
-        yield pa.record_batch([none, none, none, none, pa.array(range(len(chunks)), pa.int32()),
+        yield pa.record_batch([none, none, none, none, pa.nulls(len(chunks), pa.binary()),
+                               pa.array(range(len(chunks)), pa.int32()),
                                pa.array([c.tobytes() for c in chunks], pa.binary())], schema=schema)
 
 
@@ -183,6 +205,24 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _perhaps_similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("n", "left", "right")))
+        keep = [(100 + percent) * _least_difference(left, right) <= (100 - percent) * n for n, left, right in rows]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _not_unlike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` without those that the outlines of their sets prove
+    less similar than asked."""
+    outlines = sets.where("n > 0").select("doc_id", "n", "outline")
+    return (
+        pairs.join(outlines.toDF("a", "n_a", "left"), "a").join(outlines.toDF("b", "n_b", "right"), "b")
+        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "left", "right")
+        .mapInArrow(partial(_perhaps_similar, percent=percent), "a long, b long").distinct()
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -235,7 +275,8 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
 
     to_heads = lists.where("at != head").select(F.col("head").alias("x"), F.col("at").alias("y")).where(fits)
     to_heads = work.write(pairs(to_heads), "to_heads")
-    links = work.write(_verified(to_heads, texts, width, percent), "links_to_heads")
+    close = work.write(_not_unlike(to_heads, sets, percent), "close_to_heads")
+    links = work.write(_verified(close, texts, width, percent), "links_to_heads")
     found = connected_components(links, work, "near_heads")
 
     # Only members that their list's first set does not reach are compared with the rest.
@@ -250,7 +291,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     apart = others.join(of_head, "key").where("part != head_part").select("key", F.col("at").alias("x"), F.col("part").alias("x_part"))
     others = others.select("key", F.col("at").alias("y"), F.col("part").alias("y_part"))
     rest = pairs(apart.join(others, "key").where("x_part != y_part").where(fits))
-    rest = work.write(rest.join(to_heads, ["a", "b"], "left_anti"), "apart")
+    rest = work.write(_not_unlike(rest.join(to_heads, ["a", "b"], "left_anti"), sets, percent), "close_apart")
     more = work.write(_verified(rest, texts, width, percent), "links_apart")
     found = connected_components(found.toDF("a", "b").union(more), work, "all")
 
