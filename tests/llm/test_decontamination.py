@@ -4,6 +4,10 @@ import itertools
 import random
 import re
 
+import pytest
+
+from tests.test_plans import plan_text
+from waterledger.llm import decontamination
 from waterledger.llm.decontamination import KEYS, drop_contaminated, passages_found
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id string"
@@ -78,6 +82,23 @@ def test_parts_and_passages_with_a_word_more_or_less(spark):
     assert found[3, 14].same_words == 14 and found[1, 200].same_words == 150
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_no_text_is_shuffled_for_a_small_benchmark(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df: df)
+    items = [(1, "a a a a a a", None), (2, " ".join(f"w{k}" for k in range(40)), None), (None, "x y z", None), (2, "x y z", None)]
+    docs = [(1, "a a a a a a a b", None), (1, "x y z", None), (1, "x y z", None), (None, "start " + items[1][1], None),
+            (None, None, None), (3, "w0 w1 w2 " + items[1][1][3:], None), (4, "", None), (5, items[1][1][:-4] + " x y z", None)]
+    found = passages_found(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 1, 0, 6, 6), (1, 2, 0, 3, 3), (1, None, 0, 3, 3), (None, 2, 1, 40, 40), (3, 2, 2, 39, 40),
+        (5, 2, 0, 39, 40), (5, None, 39, 3, 3)], key=str)
+    # An exchange lists its columns in the line below its name.
+    lines = plan_text(found).splitlines()
+    moved = [after for line, after in zip(lines, lines[1:]) if line.endswith(") Exchange")]
+    assert moved and any("words#" in columns for columns in moved) != small
+
+
 def test_every_stretch_has_a_key():
     """Four in five words agree, and the others fall wherever they like."""
     for n in (*range(3, 21), 25):

op10_decontamination: find hits where the text is, instead of shuffling every text

Symptom: the hashed words of every document were shuffled, to be compared for the few that share a key with the benchmark: 764 MB for 0.51 GB of documents.
Evidence: one stage wrote 760 MB to fetch words for 37,649 hits, and each text was hashed twice; another spent 220 CPU seconds on building arrays of keys.
Fix: when the keys of the benchmark are small enough to broadcast, hits take along just the words in reach of the passage; keys are made one position at a time. With a larger benchmark, words are fetched for hits as before.
Effect: at 0.6 GB of input CPU 649 -> 312 s, shuffle 0.85 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 4973 -> 1534 s, shuffle 8.54 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 94 -> 42 s, peak JVM execution memory of a task 169 -> 102 MB; with hot keys, at 0.6 GB of input CPU 322 -> 204 s, shuffle 0.27 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -37,15 +37,18 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def _keys(words: Column, needed: Callable[[int, int | None], Column]) -> Column:
-    """All keys of a text, each with its position.  None is made where a passage
-    doesn't need it, or where it would go over the end."""
-    def at_each(number: int, steps: tuple[int, ...], least: int, most: int | None) -> Column:
-        places = F.sequence(F.lit(0), F.size(words) - steps[-1] - 1)
-        keys = F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(number), *[F.get(words, at + step) for step in steps]).alias("key")))
-        return F.when(needed(least, most) & (F.size(words) > steps[-1]), keys).otherwise(F.array().cast("array<struct<at: int, key: bigint>>"))
+def _keys(words: Column, at: Column, needed: Callable[[int, int | None], Column]) -> Column:
+    """The keys at a position; null where a passage doesn't need one, or where it would
+    go over the end."""
+    return F.array(*[
+        F.when(needed(least, most) & (at + steps[-1] < F.size(words)),
+               F.xxhash64(F.lit(number), *[F.get(words, at + step) for step in steps]))
+        for number, (steps, least, most) in enumerate(KEYS)])
 
-    return F.concat(*[at_each(number, *key) for number, key in enumerate(KEYS)])
+
+def _covered(words: Column, at: Column) -> Column:
+    """A hash of all words that the keys at a position cover; null before the first word."""
+    return F.when(at >= 0, F.xxhash64(*[F.get(words, at + step) for step in range(max(steps[-1] for steps, *_ in KEYS) + 1)]))
 
 
 def _longest_stretch(agree: Column) -> Column:
@@ -101,21 +104,34 @@ def passages_found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", _word_hashes(F.col("text")).alias("passage"))
     items = items.where(F.size("passage") >= SHORTEST).distinct()
     size = F.size("passage")
-    keys = _keys(F.col("passage"), lambda least, most: size >= least if most is None else size.between(least, most))
-    seeds = items.select("item_id", F.xxhash64("passage").alias("_passage"), F.explode(keys).alias("k"))
-    seeds = seeds.select(F.col("item_id").alias("_item"), "_passage", F.col("k.at").alias("item_at"), F.col("k.key").alias("key")).distinct()
+    places = items.select("item_id", "passage", F.posexplode("passage").alias("item_at", "_"))
+    keys = _keys(F.col("passage"), F.col("item_at"), lambda least, most: size >= least if most is None else size.between(least, most))
+    seeds = places.select(
+        F.col("item_id").alias("_item"), F.xxhash64("passage").alias("_passage"), size.alias("_size"), "item_at",
+        _covered(F.col("passage"), F.col("item_at") - 1).alias("_before"), F.explode(keys).alias("key")).where("key is not null").distinct()
 
-    # Only keys and positions meet the benchmark; a text's words are fetched for its hits.
     texts = docs.select("doc_id", _word_hashes(F.col("text")).alias("words")).withColumn("_text", F.xxhash64("words"))
-    keyed = texts.select("doc_id", "_text", F.explode(_keys(F.col("words"), lambda least, most: F.lit(True))).alias("k"))
-    keyed = keyed.select("doc_id", "_text", F.col("k.at").alias("at"), F.col("k.key").alias("key"))
-    hits = keyed.join(broadcast_if_small(seeds), "key").select(
-        F.col("doc_id").alias("_doc"), F.col("_text").alias("_of"), (F.col("at") - F.col("item_at")).alias("begin"), "_item", "_passage").distinct()
-    hits = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_of")))
+    positions = texts.select("doc_id", "_text", "words", F.posexplode("words").alias("at", "_"))
+    keyed = positions.select("doc_id", "_text", "words", "at", F.explode(_keys(F.col("words"), F.col("at"), lambda least, most: F.lit(True))).alias("key"))
+    begin = (F.col("at") - F.col("item_at")).alias("begin")
+    # Only the words in reach of the passage go on: its own, one before and one after.
+    reach = F.slice("words", F.greatest("begin", F.lit(1)), F.col("_size") + 2).alias("reach")
+    known = broadcast_if_small(seeds)
+    if known is seeds:
+        # The keys are shuffled, so they go without words; a text's words are fetched for its hits.
+        hits = keyed.drop("words").join(seeds, "key").select(
+            F.col("doc_id").alias("_doc"), F.col("_text").alias("_of"), begin, "_item", "_passage", "_size").distinct()
+        hits = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_of")))
+        hits = hits.select("doc_id", "begin", "_item", "_passage", reach)
+    else:
+        # Hits are found where the text is.  One that follows another of the same place tells nothing new.
+        follows = F.coalesce(_covered(F.col("words"), F.col("at") - 1) == F.col("_before"), F.lit(False))
+        hits = keyed.join(known, "key").where(~follows).withColumn("begin", begin)
+        hits = hits.select("doc_id", "begin", "_item", "_passage", reach).distinct()
     hits = hits.join(broadcast_if_small(items), F.col("_item").eqNullSafe(F.col("item_id")) & (F.col("_passage") == F.xxhash64("passage")))
 
     def same(word: Column, at: Column) -> Column:
-        return F.coalesce(F.get("words", F.col("begin") + at) == word, F.lit(False))
+        return F.coalesce(F.get("reach", F.least("begin", F.lit(1)) + at) == word, F.lit(False))
 
     agree = F.transform("passage", lambda word, k: F.struct(
         same(word, k).alias("here"), same(word, k - 1).alias("before"), same(word, k + 1).alias("after")))
