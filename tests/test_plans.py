@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from tests.compare import duck, rows_of
-from waterledger.jobs import accounts, billing, classification, inventory, profiles, retrofit
+from waterledger.jobs import accounts, billing, classification, inventory, profiles, retrofit, services
 from waterledger.jobs.chain import InventoryChain
 from waterledger.plans import usage
 from waterledger.sources.tables import read_table
@@ -45,6 +45,15 @@ def test_month_range_and_columns_reach_the_scan(spark, small_dir):
     assert scan.strip() == "ReadSchema: struct<prm:bigint,mtr:string,rym:int,tot_use:decimal(18,3)>"
 
 
+@pytest.mark.parametrize("job", [services.subdivision_water_use])
+def test_ledger_rows_are_told_apart_without_shuffling_all_columns(spark, small_dir, job):
+    lines = plan_text(job(spark, small_dir)).splitlines()
+    # An exchange lists its columns in the line below its name.
+    moved = [after for line, after in zip(lines, lines[1:]) if line.endswith(") Exchange")]
+    assert any("_fp1#" in columns for columns in moved)
+    assert not any(f"{unused}#" in columns for columns in moved for unused in ("act", "cus", "mtr", "bld", "t1_use"))
+
+
 def test_charge_summary_filters_reach_both_scans(spark, small_dir):
     text = plan_text(billing.bill_charge_summary(spark, small_dir))
     assert "EqualTo(cihis_code,99)" in text

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from waterledger.config import AS_DOCUMENTED, AS_WRITTEN
-from waterledger.plans import classification, retrofit
+from waterledger.plans import classification, retrofit, service_periods
+from waterledger.plans.ledger_load import loaded_rows
 from waterledger.plans.usage import annual_usage
 
 D = datetime.date
@@ -145,3 +147,19 @@ def test_billing_join_by_premise_or_service(spark):
     assert billing_transactions(summary, reads).count() == 4
     by_service = billing_transactions(summary, reads, match="service").collect()
     assert sorted((r["service_seq"], r["servicenumbersequence"]) for r in by_service) == [(1, 1), (2, 2)]
+
+
+def test_subdivision_water_use_with_repeats_and_nulls(spark):
+    ledger = spark.createDataFrame([
+        (1, 10, None, 5, 202001, Decimal(2)), (1, 10, None, 5, 202001, Decimal(2)),  # loaded twice
+        (1, 10, 5, None, 202001, Decimal(2)), (2, 10, None, 6, 202002, Decimal(3)), (2, 11, None, 5, 202002, None),
+        (None, 12, None, 5, 202003, Decimal(4)), (3, None, None, 5, 202003, Decimal(5)), (3, 11, None, 5, 202013, Decimal(9)),
+        (3, 11, None, 5, 201901, None),
+    ], "prm bigint, srvcid bigint, dys int, units int, rym int, tot_use decimal(18,3)")
+    locations = spark.createDataFrame(
+        [(10, "a"), (10, "a"), (10, "b"), (10, "c"), (11, "b"), (12, None), (None, "a")], "srvcid bigint, apn string")
+    parcels = spark.createDataFrame([("a", "NORTH"), ("b", "SOUTH"), ("c", "NORTH"), (None, "NORTH")], "apn string, subdivision string")
+    expected = {("NORTH", 2020, 2, 1, Decimal(7)), ("SOUTH", 2020, 2, 2, Decimal(7)), ("SOUTH", 2019, 1, 1, None), (None, 2020, 1, 1, Decimal(9))}
+    for rows in (loaded_rows(ledger), loaded_rows(ledger, columns=["srvcid", "prm", "rym", "tot_use"])):
+        found = service_periods.subdivision_water_use(rows, locations, parcels).collect()
+        assert len(found) == 4 and set(map(tuple, found)) == expected

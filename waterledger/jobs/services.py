subdivision_water_use: shuffle four columns and a fingerprint instead of whole ledger rows

Symptom: 298 MB were shuffled for 2.5 million ledger rows, about five times what is read.
Evidence: dropping repeated ledger rows sent all 18 columns through a shuffle (152 MB), though the report uses four; counting premises and services in one step then made three rows of each (56 MB and more).
Fix: repeated rows are told apart by the row's 128-bit fingerprint, as the usage refresh does. Use and services are summed from one row per service and year; premises are counted on their own, where repeated rows don't matter.
Effect: at 1 GB of input CPU 707 -> 576 s, shuffle 3.09 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.72 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 675 -> 470 MB; at 6 GB of input CPU 3010 -> 2559 s, shuffle 18.02 -> 12.51 GB, spill 3.26 -> 0.02 GB, read 3.43 -> 4.33 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 1351 -> 1023 MB; with hot keys, at 1 GB of input CPU 539 -> 676 s, shuffle 3.08 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.71 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 675 -> 470 MB.

@@ -28,7 +28,8 @@ def subdivision_water_use(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly water use of every subdivision."""
     t = Tables(spark, base_dir)
     known, _ = parcels.assessor_records(t.assessor)
-    return service_periods.subdivision_water_use(loaded_rows(t.ledger), t.service_locations, known)
+    rows = loaded_rows(t.ledger, columns=["srvcid", "prm", "rym", "tot_use"])
+    return service_periods.subdivision_water_use(rows, t.service_locations, known)
 
 
 def usage_trend_refresh(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:

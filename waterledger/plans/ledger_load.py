@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waterledger.config import CUTOVER_MONTH
 from waterledger.functions.dates import month_is_valid
+from waterledger.streaming.ledger_usage import row_fingerprint
 
 
 def union_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
@@ -35,10 +36,18 @@ def load_reason(cutover: int = CUTOVER_MONTH) -> F.Column:
     )
 
 
-def loaded_rows(ledger: DataFrame, cutover: int = CUTOVER_MONTH) -> DataFrame:
+def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each distinct row of ``rows``, so two rows that differ elsewhere
+    both count.  The other columns are told apart by the row's fingerprint, which is
+    shuffled in their place."""
+    return rows.select(*columns, *row_fingerprint(rows.columns)).distinct().select(*columns)
+
+
+def loaded_rows(ledger: DataFrame, cutover: int = CUTOVER_MONTH, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows that a load of ``ledger`` keeps: distinct rows of valid months up to
-    the cutover."""
-    return ledger.where(load_reason(cutover).isNull()).distinct()
+    the cutover.  With ``columns`` each of them has only these."""
+    kept = ledger.where(load_reason(cutover).isNull())
+    return kept.distinct() if columns is None else distinct_rows(kept, columns)
 
 
 def write_month_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

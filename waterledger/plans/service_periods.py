@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from waterledger.functions.dates import month_year
 from waterledger.functions.text import upper_trimmed
+from waterledger.operators.relational import null_matching_join
 from waterledger.plans.retrofit import is_metered
 
 
@@ -89,6 +90,13 @@ def subdivision_water_use(ledger: DataFrame, locations: DataFrame, parcels: Data
     A service counts once in each subdivision that it has a parcel in; services without
     a parcel record share the null one with parcels of no subdivision."""
     places = locations.join(parcels, "apn").select("srvcid", "subdivision").distinct()
-    yearly = ledger.groupBy("srvcid", "prm", month_year("rym").alias("year")).agg(F.sum("tot_use").alias("use"))
-    return yearly.join(places, "srvcid", "left").groupBy("subdivision", "year").agg(
-        F.count_distinct("prm").alias("n_premises"), F.count_distinct("srvcid").alias("n_services"), F.sum("use").cast("decimal(28,3)").alias("use"))
+    year, keys = month_year("rym").alias("year"), ["subdivision", "year"]
+    # Once use is summed per service and year, a service has one row per subdivision and year.
+    yearly = ledger.groupBy("srvcid", year).agg(F.sum("tot_use").alias("use"))
+    uses = yearly.join(places, "srvcid", "left").groupBy(*keys).agg(
+        F.count("srvcid").alias("n_services"), F.sum("use").cast("decimal(28,3)").alias("use"))
+    # Repeated rows don't matter to premises, so Spark takes these from the ledger as it is.
+    premises = ledger.select("srvcid", "prm", year).distinct().join(places, "srvcid", "left")
+    premises = premises.select(*keys, "prm").distinct().groupBy(*keys).agg(F.count("prm").alias("n_premises"))
+    both = null_matching_join(uses, premises.withColumnsRenamed({k: f"_{k}" for k in keys}), keys, [f"_{k}" for k in keys], "inner")
+    return both.select(*keys, "n_premises", "n_services", "use")
