@@ -45,7 +45,7 @@ def test_month_range_and_columns_reach_the_scan(spark, small_dir):
     assert scan.strip() == "ReadSchema: struct<prm:bigint,mtr:string,rym:int,tot_use:decimal(18,3)>"
 
 
-@pytest.mark.parametrize("job", [services.subdivision_water_use])
+@pytest.mark.parametrize("job", [services.subdivision_water_use, profiles.class_usage_trend])
 def test_ledger_rows_are_told_apart_without_shuffling_all_columns(spark, small_dir, job):
     lines = plan_text(job(spark, small_dir)).splitlines()
     # An exchange lists its columns in the line below its name.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waterledger.config import AS_DOCUMENTED, AS_WRITTEN
 from waterledger.plans import classification, retrofit, service_periods
 from waterledger.plans.ledger_load import loaded_rows
-from waterledger.plans.usage import annual_usage
+from waterledger.plans.usage import annual_usage, class_usage_trend
 
 D = datetime.date
 
@@ -163,3 +163,15 @@ def test_subdivision_water_use_with_repeats_and_nulls(spark):
     for rows in (loaded_rows(ledger), loaded_rows(ledger, columns=["srvcid", "prm", "rym", "tot_use"])):
         found = service_periods.subdivision_water_use(rows, locations, parcels).collect()
         assert len(found) == 4 and set(map(tuple, found)) == expected
+
+
+def test_class_usage_trend_with_repeats_and_nulls(spark):
+    ledger = spark.createDataFrame([
+        (10, None, 5, 202001, "W", "A", Decimal(2), Decimal(1)), (10, None, 5, 202001, "W", "A", Decimal(2), Decimal(1)),  # loaded twice
+        (10, 5, None, 202001, "W", "A", Decimal(2), Decimal(1)), (11, None, 5, 202012, "W", "A", None, Decimal(3)),
+        (None, None, 5, 202002, None, None, None, None), (12, None, 5, 202002, None, None, None, Decimal(4)),
+        (None, None, 5, 202102, "W", None, None, None), (13, None, 5, 202113, "W", "A", Decimal(2), Decimal(1)),
+    ], "srvcid bigint, dys int, units int, rym int, utl string, rclass string, tot_use decimal(18,3), tot_rev decimal(18,2)")
+    found = class_usage_trend(ledger).collect()
+    assert len(found) == 3 and set(map(tuple, found)) == {
+        (2020, "W", "A", 3, 2, Decimal(4), Decimal(5)), (2020, None, None, 2, 1, None, Decimal(4)), (2021, "W", None, 1, 0, None, None)}

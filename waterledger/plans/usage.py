class_usage_trend: shuffle five columns and a fingerprint instead of whole ledger rows

Symptom: 210 MB were shuffled for 2.5 million ledger rows, more than three times what is read.
Evidence: dropping repeated ledger rows sent all 18 columns through a shuffle (153 MB), and counting services then sent nearly as many rows again with their sums (56 MB).
Fix: repeated rows are told apart by the row's 128-bit fingerprint, as the usage refresh does. Services are counted from the ledger as it is, since repeated rows don't change which ones there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 359 s, shuffle 2.18 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.67 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 1602 -> 1414 s, shuffle 13.28 -> 5.87 GB, spill 0.54 -> 0.00 GB, read 3.38 -> 4.03 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 390 -> 366 s, shuffle 2.17 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -11,7 +11,8 @@ from waterledger.config import METERED_CLASSES, USAGE_YEARS
 from waterledger.functions.dates import month_is_valid, month_year
 from waterledger.functions.numbers import current_to_legacy_premise, exact_long
 from waterledger.operators.aggregates import count_distinct_with_null
-from waterledger.operators.relational import normalize_names
+from waterledger.operators.relational import normalize_names, null_matching_join
+from waterledger.plans.ledger_load import distinct_rows
 
 COHORT_COLUMNS = ("enquesta_p", "prm", "study_group")
 
@@ -99,15 +100,17 @@ def premise_monthly_usage(ledger: DataFrame, years: Sequence[int] = USAGE_YEARS)
 def class_usage_trend(ledger: DataFrame) -> DataFrame:
     """Yearly rows, services, use and revenue per utility and class over
     the distinct ledger rows (a double-loaded row counts once)."""
-    distinct_rows = ledger.where(month_is_valid("rym")).distinct()
-    return distinct_rows.groupBy(
-        month_year("rym").alias("year"), "utl", "rclass"
-    ).agg(
+    valid, keys = ledger.where(month_is_valid("rym")), ["year", "utl", "rclass"]
+    year = month_year("rym").alias("year")
+    sums = distinct_rows(valid, ["rym", "utl", "rclass", "tot_use", "tot_rev"]).groupBy(year, "utl", "rclass").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("srvcid").alias("n_services"),
         F.sum("tot_use").alias("use"),
         F.sum("tot_rev").alias("revenue"),
     )
+    # Repeated rows don't change which services there are, so these are counted from the ledger as it is.
+    services = valid.select(year, "utl", "rclass", "srvcid").distinct().groupBy(*keys).agg(F.count("srvcid").alias("n_services"))
+    both = null_matching_join(sums, services.withColumnsRenamed({k: f"_{k}" for k in keys}), keys, [f"_{k}" for k in keys], "inner")
+    return both.select(*keys, "n_rows", "n_services", "use", "revenue")
 
 
 def ledger_distinct_counts(ledger: DataFrame) -> DataFrame:
